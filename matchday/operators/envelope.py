@@ -33,12 +33,14 @@ ENVELOPE_SCHEMA = T.StructType([
 ])
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
-_NULL = F.lit(None).cast("string")
+
+def _null():
+    return F.lit(None).cast("string")
 
 
 def _lit(value: Column | str | None) -> Column:
     if value is None:
-        return _NULL
+        return _null()
     return value if isinstance(value, Column) else F.lit(value)
 
 
@@ -73,7 +75,7 @@ def to_events(
         F.lit(run.batch_id).alias("batch_id"),
         F.lit(settings.SCHEMA_VERSION).alias("schema_version"),
         F.lit(True).alias("is_valid"),
-        _NULL.alias("error_reason"),
+        _null().alias("error_reason"),
     )
 
 

@@ -18,7 +18,8 @@ from matchday.plans import providers
 from matchday.sources import landing
 from matchday.sources.tables import RawInputs
 
-_NULL = F.lit(None).cast("string")
+def _null():
+    return F.lit(None).cast("string")
 SAMPLE, SCHEDULE, HISTORY = "sample", "openfootball", "history"
 
 SOURCE_NAMES = ("sample", "openfootball", "history", "api_football", "football_data")
@@ -130,7 +131,7 @@ def history_team_events(teams: DataFrame, run: settings.RunParams = settings.DEF
         "team_name": F.col("team_name"),
         "country_code": F.col("team_code"),
         "confederation": F.col("confederation_code"),
-        "group_id": _NULL,
+        "group_id": _null(),
         "is_host": F.lit(False),
         "source_name": F.lit(HISTORY),
     }
@@ -153,11 +154,11 @@ def history_player_events(players: DataFrame, run: settings.RunParams = settings
     payload = {
         "player_id": F.col("player_id"),
         "player_name": name,
-        "team_id": _NULL,
+        "team_id": _null(),
         "position": position,
         "shirt_number": F.lit(None).cast("int"),
         "birth_date": F.col("birth_date"),
-        "club": _NULL,
+        "club": _null(),
         "source_name": F.lit(HISTORY),
     }
     return to_events(players, source_name=HISTORY, event_type="PLAYER_REGISTERED", entity_type="PLAYER",
@@ -229,15 +230,15 @@ def _with_payload(rows: DataFrame, run: settings.RunParams) -> DataFrame:
         ev["entity_type"].alias("entity_type"),
         ev["entity_id"].alias("entity_id"),
         text.clean_ref(F.col("match_id")).alias("match_id"),
-        _NULL.alias("team_id"),
-        _NULL.alias("player_id"),
+        _null().alias("team_id"),
+        _null().alias("player_id"),
         ev["payload"].alias("payload_json"),
         text.clean_ref(F.col("match_date")).alias("source_timestamp"),
         F.lit(run.ingestion_timestamp).alias("ingestion_timestamp"),
         F.lit(run.batch_id).alias("batch_id"),
         F.lit(settings.SCHEMA_VERSION).alias("schema_version"),
         F.lit(True).alias("is_valid"),
-        _NULL.alias("error_reason"),
+        _null().alias("error_reason"),
     )
 
 

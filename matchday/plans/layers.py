@@ -20,13 +20,29 @@ from matchday.sources.tables import RawInputs
 
 @dataclass
 class Layers:
+    """Lazily built layers. With ``materialise`` every layer is checkpointed
+    the first time it is used, so a job that reads a layer several times
+    (the quality report reads six of them) computes each one once and later
+    stages start from the checkpoint, not from the raw tables."""
+
     raw: RawInputs
     run: settings.RunParams = field(default_factory=settings.RunParams)
+    materialise: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str,
-                    run: settings.RunParams | None = None) -> "Layers":
-        return cls(RawInputs(spark, root), run or settings.RunParams())
+                    run: settings.RunParams | None = None, materialise: bool = False) -> "Layers":
+        return cls(RawInputs(spark, root), run or settings.RunParams(), materialise)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialise:
+            return df
+        sc = self.spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            # No shared checkpoint folder configured: use one under the warehouse.
+            sc.setCheckpointDir(self.spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+                                + "/matchday/_checkpoints")
+        return df.checkpoint(eager=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -34,45 +50,45 @@ class Layers:
 
     @cached_property
     def event_log(self) -> DataFrame:
-        return events.event_log(self.raw, self.run)
+        return self._keep(events.event_log(self.raw, self.run))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return canonical.dim_team(self.event_log)
+        return self._keep(canonical.dim_team(self.event_log))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return canonical.dim_player(self.event_log)
+        return self._keep(canonical.dim_player(self.event_log))
 
     @cached_property
     def fact_match(self) -> DataFrame:
-        return canonical.fact_match(self.event_log)
+        return self._keep(canonical.fact_match(self.event_log))
 
     @cached_property
     def fact_match_event(self) -> DataFrame:
-        return canonical.fact_match_event(self.event_log)
+        return self._keep(canonical.fact_match_event(self.event_log))
 
     @cached_property
     def group_standings(self) -> DataFrame:
-        return standings.group_standings(self.fact_match, self.dim_team, self.run.points)
+        return self._keep(standings.group_standings(self.fact_match, self.dim_team, self.run.points))
 
     @cached_property
     def qualification_status(self) -> DataFrame:
-        return standings.qualification_status(self.group_standings, self.run.qualifying_places)
+        return self._keep(standings.qualification_status(self.group_standings, self.run.qualifying_places))
 
     @cached_property
     def mart_group_standings(self) -> DataFrame:
-        return marts.mart_group_standings(self.group_standings)
+        return self._keep(marts.mart_group_standings(self.group_standings))
 
     @cached_property
     def mart_match_center(self) -> DataFrame:
-        return marts.mart_match_center(self.fact_match, self.dim_team)
+        return self._keep(marts.mart_match_center(self.fact_match, self.dim_team))
 
     @cached_property
     def mart_team_performance(self) -> DataFrame:
-        return marts.mart_team_performance(self.group_standings)
+        return self._keep(marts.mart_team_performance(self.group_standings))
 
     @cached_property
     def source_contribution(self) -> DataFrame:
-        return marts.source_contribution(self.event_log, self.dim_team, self.fact_match,
-                                         self.fact_match_event)
+        return self._keep(marts.source_contribution(self.event_log, self.dim_team, self.fact_match,
+                                         self.fact_match_event))
