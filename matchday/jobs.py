@@ -253,7 +253,7 @@ def _check(name: str):
 
 
 def required_columns(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = Layers.from_folder(spark, root)  # schemas only: nothing is computed
     return quality.required_columns(spark, {
         "event_log": layers.event_log, "dim_team": layers.dim_team, "fact_match": layers.fact_match,
         "fact_match_event": layers.fact_match_event,

@@ -51,6 +51,16 @@ def _none_text(c: Column) -> Column:
     return F.coalesce(c, F.lit("None"))
 
 
+def _texts(df: DataFrame, node: str, paths: dict[str, str], keep: list[str]) -> DataFrame:
+    """First projection: the scalar text of each path as its own column, so
+    later expressions refer to small columns instead of re-reading the node."""
+    return df.select(*keep, *[V.scalar_text(F.col(node), p).alias(n) for n, p in paths.items()])
+
+
+def _c(name: str) -> Column:
+    return text.clean_text(F.col(name))
+
+
 # --------------------------------------------------------------------------
 # Provider A
 # --------------------------------------------------------------------------
@@ -87,16 +97,14 @@ def _join_group(teams: DataFrame, lookup: DataFrame) -> DataFrame:
 def provider_a_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     docs = landing.provider_documents(landed, A, "teams")
     el = _elements(docs, V.array_of(F.col("doc"), "response"))
-    e = F.col("e")
-    team_key = V.clean(e, "team.id")
-    teams = el.where(team_key.isNotNull()).select(
+    t = _texts(el, "e", {"t_id": "team.id", "t_name": "team.name", "t_code": "team.code",
+                         "t_country": "team.country"}, ["document_set", "position", "path"])
+    teams = t.select(
         "document_set", "position", F.col("path").alias("raw_source_file"),
-        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, team_key).alias("team_id"),
-        V.clean(e, "team.name").alias("team_name"),
-        V.clean(e, "team.code").alias("country_code"),
-        V.clean(e, "team.country").alias("confederation"),
-        team_key.alias("source_entity_id"),
-    )
+        _c("t_id").alias("source_entity_id"), _c("t_name").alias("team_name"),
+        _c("t_code").alias("country_code"), _c("t_country").alias("confederation"),
+    ).where(F.col("source_entity_id").isNotNull()).withColumn(
+        "team_id", _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, F.col("source_entity_id")))
     joined = _join_group(teams, provider_a_group_lookup(landed))
     return joined.select(
         "team_id", "team_name", "country_code", "confederation", "group_id",
@@ -105,39 +113,49 @@ def provider_a_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAU
     )
 
 
+_A_MATCH_PATHS = {
+    "t_fixture": "fixture.id", "t_league": "league.id", "t_season": "league.season",
+    "t_league_name": "league.name", "t_round": "league.round",
+    "t_home": "teams.home.id", "t_away": "teams.away.id",
+    "t_home_name": "teams.home.name", "t_away_name": "teams.away.name",
+    "t_venue": "fixture.venue.name", "t_city": "fixture.venue.city", "t_date": "fixture.date",
+    "t_short": "fixture.status.short", "t_long": "fixture.status.long",
+    "t_goals_h": "goals.home", "t_goals_a": "goals.away",
+    "t_full_h": "score.fulltime.home", "t_full_a": "score.fulltime.away",
+}
+
+
 def provider_a_matches(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, A, "fixtures")
     el = _elements(docs, V.array_of(F.col("doc"), "response"))
-    e = F.col("e")
-    fixture_key = V.clean(e, "fixture.id")
-    home_key, away_key = V.clean(e, "teams.home.id"), V.clean(e, "teams.away.id")
-    goals_h = text.lenient_int(V.scalar_text(e, "goals.home"))
-    goals_a = text.lenient_int(V.scalar_text(e, "goals.away"))
-    full_h = text.lenient_int(V.scalar_text(e, "score.fulltime.home"))
-    full_a = text.lenient_int(V.scalar_text(e, "score.fulltime.away"))
-    use_full = goals_h.isNull() & goals_a.isNull()
-    group_id, stage = text.split_round(V.clean(e, "league.round"))
-    rows = el.where(fixture_key.isNotNull()).select(
+    t = _texts(el, "e", _A_MATCH_PATHS, ["position", "path"])
+    c = t.select(
         "position", F.col("path").alias("raw_source_file"),
-        _prefixed(settings.API_FOOTBALL_MATCH_PREFIX, fixture_key).alias("match_id"),
-        F.concat(F.lit("API_FOOTBALL-"), _none_text(V.clean(e, "league.id")), F.lit("-"),
-                 _none_text(V.clean(e, "league.season"))).alias("tournament_id"),
-        V.clean(e, "league.name").alias("competition_name"),
-        text.lenient_int(V.scalar_text(e, "league.season")).alias("competition_year"),
-        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, home_key).alias("home_team_id"),
-        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, away_key).alias("away_team_id"),
-        V.clean(e, "teams.home.name").alias("home_team_name"),
-        V.clean(e, "teams.away.name").alias("away_team_name"),
-        V.clean(e, "fixture.venue.name").alias("stadium"),
-        V.clean(e, "fixture.venue.city").alias("host_city"),
-        stage.alias("stage"),
-        group_id.alias("group_id"),
-        V.clean(e, "fixture.date").alias("match_date"),
-        text.canonical_status(V.scalar_text(e, "fixture.status.short"),
-                              V.scalar_text(e, "fixture.status.long")).alias("status"),
-        F.when(use_full, full_h).otherwise(goals_h).alias("home_score"),
-        F.when(use_full, full_a).otherwise(goals_a).alias("away_score"),
-        fixture_key.alias("source_entity_id"),
+        _c("t_fixture").alias("source_entity_id"), _c("t_league").alias("league_id"),
+        _c("t_season").alias("season"), _c("t_league_name").alias("competition_name"),
+        text.lenient_int("t_season").alias("competition_year"),
+        _c("t_round").alias("round"), _c("t_home").alias("home_key"), _c("t_away").alias("away_key"),
+        _c("t_home_name").alias("home_team_name"), _c("t_away_name").alias("away_team_name"),
+        _c("t_venue").alias("stadium"), _c("t_city").alias("host_city"), _c("t_date").alias("match_date"),
+        text.canonical_status("t_short", "t_long").alias("status"),
+        text.lenient_int("t_goals_h").alias("goals_h"), text.lenient_int("t_goals_a").alias("goals_a"),
+        text.lenient_int("t_full_h").alias("full_h"), text.lenient_int("t_full_a").alias("full_a"),
+    ).where(F.col("source_entity_id").isNotNull())
+    use_full = F.col("goals_h").isNull() & F.col("goals_a").isNull()
+    group_id, stage = text.split_round(F.col("round"))
+    rows = c.select(
+        "position", "raw_source_file",
+        _prefixed(settings.API_FOOTBALL_MATCH_PREFIX, F.col("source_entity_id")).alias("match_id"),
+        F.concat(F.lit("API_FOOTBALL-"), _none_text(F.col("league_id")), F.lit("-"),
+                 _none_text(F.col("season"))).alias("tournament_id"),
+        "competition_name", "competition_year",
+        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, F.col("home_key")).alias("home_team_id"),
+        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, F.col("away_key")).alias("away_team_id"),
+        "home_team_name", "away_team_name", "stadium", "host_city",
+        stage.alias("stage"), group_id.alias("group_id"), "match_date", "status",
+        F.when(use_full, F.col("full_h")).otherwise(F.col("goals_h")).alias("home_score"),
+        F.when(use_full, F.col("full_a")).otherwise(F.col("goals_a")).alias("away_score"),
+        "source_entity_id",
     )
     return _finish_matches(rows, A)
 
@@ -176,20 +194,31 @@ def provider_a_events(landed: DataFrame) -> DataFrame:
     arr = V.array_of(F.col("doc"), "response")
     kept = F.filter(arr, lambda x: V.is_object(x) & _event_kept(x))
     el = docs.select("path", F.posexplode(kept).alias("pos", "e"))
-    e = F.col("e")
-    source_key = F.coalesce(V.clean(e, "id"), V.clean(e, "elapsed"), F.lit("unknown"))
-    return el.select(
+    t = _texts(el, "e", {"t_id": "id", "t_elapsed": "elapsed", "t_type": "type", "t_detail": "detail",
+                         "t_fixture": "fixture.id", "t_team": "team.id", "t_player": "player.id",
+                         "t_player_name": "player.name", "t_assist": "assist.id",
+                         "t_assist_name": "assist.name"}, ["path", "pos"])
+    c = t.select("path", "pos", *[_c(n).alias(n) for n in t.columns if n.startswith("t_")],
+                 text.lenient_int("t_elapsed").alias("event_minute"))
+    kind = F.upper(F.coalesce(F.col("t_type"), F.lit("")))
+    detail = F.upper(F.col("t_detail"))
+    event_type = (F.when(kind == "GOAL", F.lit("GOAL_SCORED"))
+                  .when((kind == "CARD") & (detail == "YELLOW CARD"), F.lit("YELLOW_CARD"))
+                  .when((kind == "CARD") & (detail == "RED CARD"), F.lit("RED_CARD"))
+                  .when(kind.isin("SUBST", "SUBSTITUTION") & F.col("t_detail").isNull(), F.lit("SUBSTITUTION")))
+    source_key = F.coalesce(F.col("t_id"), F.col("t_elapsed"), F.lit("unknown"))
+    return c.select(
         F.concat(F.lit(settings.API_FOOTBALL_EVENT_PREFIX), source_key, F.lit("_"),
                  (F.col("pos") + 1).cast("string")).alias("event_id"),
-        _prefixed(settings.API_FOOTBALL_MATCH_PREFIX, V.clean(e, "fixture.id")).alias("match_id"),
-        text.lenient_int(V.scalar_text(e, "elapsed")).alias("event_minute"),
-        _event_type(e).alias("event_type"),
-        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, V.clean(e, "team.id")).alias("team_id"),
-        _prefixed(settings.API_FOOTBALL_PLAYER_PREFIX, V.clean(e, "player.id")).alias("player_id"),
-        V.clean(e, "player.name").alias("player_name"),
-        _prefixed(settings.API_FOOTBALL_PLAYER_PREFIX, V.clean(e, "assist.id")).alias("related_player_id"),
-        V.clean(e, "assist.name").alias("related_player_name"),
-        F.coalesce(V.clean(e, "detail"), V.clean(e, "type")).alias("event_detail"),
+        _prefixed(settings.API_FOOTBALL_MATCH_PREFIX, F.col("t_fixture")).alias("match_id"),
+        "event_minute",
+        event_type.alias("event_type"),
+        _prefixed(settings.API_FOOTBALL_TEAM_PREFIX, F.col("t_team")).alias("team_id"),
+        _prefixed(settings.API_FOOTBALL_PLAYER_PREFIX, F.col("t_player")).alias("player_id"),
+        F.col("t_player_name").alias("player_name"),
+        _prefixed(settings.API_FOOTBALL_PLAYER_PREFIX, F.col("t_assist")).alias("related_player_id"),
+        F.col("t_assist_name").alias("related_player_name"),
+        F.coalesce(F.col("t_detail"), F.col("t_type")).alias("event_detail"),
         F.lit(A).alias("source_name"),
         source_key.alias("source_entity_id"),
         F.col("path").alias("raw_source_file"),
@@ -219,16 +248,15 @@ def provider_b_group_lookup(landed: DataFrame) -> DataFrame:
 def provider_b_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     docs = landing.provider_documents(landed, B, "teams")
     el = _elements(docs, V.array_of(F.col("doc"), "teams"))
-    e = F.col("e")
-    key = V.clean(e, "id")
-    teams = el.where(key.isNotNull()).select(
+    t = _texts(el, "e", {"t_id": "id", "t_name": "name", "t_tla": "tla", "t_area_code": "area.code",
+                         "t_area_name": "area.name"}, ["document_set", "position", "path"])
+    teams = t.select(
         "document_set", "position", F.col("path").alias("raw_source_file"),
-        _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, key).alias("team_id"),
-        V.clean(e, "name").alias("team_name"),
-        F.coalesce(V.clean(e, "tla"), V.clean(e, "area.code")).alias("country_code"),
-        V.clean(e, "area.name").alias("confederation"),
-        key.alias("source_entity_id"),
-    )
+        _c("t_id").alias("source_entity_id"), _c("t_name").alias("team_name"),
+        F.coalesce(_c("t_tla"), _c("t_area_code")).alias("country_code"),
+        _c("t_area_name").alias("confederation"),
+    ).where(F.col("source_entity_id").isNotNull()).withColumn(
+        "team_id", _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, F.col("source_entity_id")))
     joined = _join_group(teams, provider_b_group_lookup(landed))
     return joined.select(
         "team_id", "team_name", "country_code", "confederation", "group_id",
@@ -237,33 +265,44 @@ def provider_b_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAU
     )
 
 
+_B_MATCH_PATHS = {
+    "t_id": "id", "t_start": "season.startDate", "t_date": "utcDate",
+    "t_home": "homeTeam.id", "t_away": "awayTeam.id", "t_home_name": "homeTeam.name",
+    "t_away_name": "awayTeam.name", "t_stage": "stage", "t_group": "group", "t_status": "status",
+    "t_full_h": "score.fullTime.home", "t_full_a": "score.fullTime.away",
+}
+
+
 def provider_b_matches(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, B, "matches")
-    el = _elements(docs, V.array_of(F.col("doc"), "matches"))
-    e, doc = F.col("e"), F.col("doc")
-    key = V.clean(e, "id")
-    year = text.extract_year(V.clean(e, "season.startDate"), V.clean(e, "utcDate"))
-    home_key, away_key = V.clean(e, "homeTeam.id"), V.clean(e, "awayTeam.id")
-    rows = el.where(key.isNotNull()).select(
-        "position", F.col("path").alias("raw_source_file"),
-        _prefixed(settings.FOOTBALL_DATA_MATCH_PREFIX, key).alias("match_id"),
-        F.concat(F.lit("FOOTBALL_DATA-"), _none_text(V.clean(doc, "competition.id")), F.lit("-"),
-                 _none_text(year.cast("string"))).alias("tournament_id"),
-        V.clean(doc, "competition.name").alias("competition_name"),
-        year.alias("competition_year"),
-        _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, home_key).alias("home_team_id"),
-        _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, away_key).alias("away_team_id"),
-        V.clean(e, "homeTeam.name").alias("home_team_name"),
-        V.clean(e, "awayTeam.name").alias("away_team_name"),
-        F.lit(None).cast("string").alias("stadium"),
-        F.lit(None).cast("string").alias("host_city"),
-        V.clean(e, "stage").alias("stage"),
-        V.clean(e, "group").alias("group_id"),
-        V.clean(e, "utcDate").alias("match_date"),
-        text.canonical_status(V.scalar_text(e, "status")).alias("status"),
-        text.lenient_int(V.scalar_text(e, "score.fullTime.home")).alias("home_score"),
-        text.lenient_int(V.scalar_text(e, "score.fullTime.away")).alias("away_score"),
-        key.alias("source_entity_id"),
+    docs = docs.select("path", "document_set", "doc",
+                       V.scalar_text(F.col("doc"), "competition.id").alias("t_comp"),
+                       V.scalar_text(F.col("doc"), "competition.name").alias("t_comp_name"))
+    el = docs.select("path", "t_comp", "t_comp_name",
+                     F.posexplode(V.array_of(F.col("doc"), "matches")).alias("pos", "e"))
+    t = _texts(el, "e", _B_MATCH_PATHS, ["path", "pos", "t_comp", "t_comp_name"])
+    c = t.select(
+        (F.col("pos") + 1).cast("int").alias("position"), F.col("path").alias("raw_source_file"),
+        _c("t_id").alias("source_entity_id"),
+        text.extract_year(_c("t_start"), _c("t_date")).alias("competition_year"),
+        _c("t_comp").alias("comp_id"), _c("t_comp_name").alias("competition_name"),
+        _c("t_home").alias("home_key"), _c("t_away").alias("away_key"),
+        _c("t_home_name").alias("home_team_name"), _c("t_away_name").alias("away_team_name"),
+        _c("t_stage").alias("stage"), _c("t_group").alias("group_id"), _c("t_date").alias("match_date"),
+        text.canonical_status("t_status").alias("status"),
+        text.lenient_int("t_full_h").alias("home_score"), text.lenient_int("t_full_a").alias("away_score"),
+    ).where(F.col("source_entity_id").isNotNull())
+    rows = c.select(
+        "position", "raw_source_file",
+        _prefixed(settings.FOOTBALL_DATA_MATCH_PREFIX, F.col("source_entity_id")).alias("match_id"),
+        F.concat(F.lit("FOOTBALL_DATA-"), _none_text(F.col("comp_id")), F.lit("-"),
+                 _none_text(F.col("competition_year").cast("string"))).alias("tournament_id"),
+        "competition_name", "competition_year",
+        _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, F.col("home_key")).alias("home_team_id"),
+        _prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, F.col("away_key")).alias("away_team_id"),
+        "home_team_name", "away_team_name",
+        F.lit(None).cast("string").alias("stadium"), F.lit(None).cast("string").alias("host_city"),
+        "stage", "group_id", "match_date", "status", "home_score", "away_score", "source_entity_id",
     )
     return _finish_matches(rows, B)
 

@@ -175,18 +175,21 @@ def api_normalization_did_not_fail_run(ledger: DataFrame) -> DataFrame:
 def check_queries(layers, ledger: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every check by report name, as a thunk returning its violations."""
     spark = layers.spark
-    tables = {
-        "event_log": layers.event_log,
-        "dim_team": layers.dim_team,
-        "fact_match": layers.fact_match,
-        "fact_match_event": layers.fact_match_event,
-        "source_contribution_report": layers.source_contribution,
-        "state_group_standings": layers.group_standings,
-    }
+
+    def tables() -> dict[str, DataFrame]:
+        return {
+            "event_log": layers.event_log,
+            "dim_team": layers.dim_team,
+            "fact_match": layers.fact_match,
+            "fact_match_event": layers.fact_match_event,
+            "source_contribution_report": layers.source_contribution,
+            "state_group_standings": layers.group_standings,
+        }
+
     checks: dict[str, Callable[[], DataFrame]] = {}
     for name in REQUIRED_COLUMNS:
         checks[f"required_columns_{name}"] = (
-            lambda n=name: required_columns(spark, tables).where(F.col("table_name") == n))
+            lambda n=name: required_columns(spark, tables()).where(F.col("table_name") == n))
     rules = layers.run.points
     checks.update({
         "event_id_unique": lambda: event_id_unique(layers.event_log),

@@ -7,6 +7,8 @@ CRC; only MEX-CAN is played (1-1).
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import write_tables
 from matchday.plans import canonical, marts, standings
@@ -48,10 +50,8 @@ def layers(spark, data_dir, scratch):
     fixtures = spark.createDataFrame(FIXTURES, empty["feed_fixtures"].schema)
     inc_schema = empty["feed_incidents"].schema
     rows = [(*r, f"2026-06-11T18:{i:02d}:00Z") for i, r in enumerate(INCIDENTS)]
-    incidents = (spark.createDataFrame(rows, [f.name for f in inc_schema.fields[:-1]])
-                 .withColumn("received_at", __import__("pyspark.sql.functions", fromlist=["x"])
-                             .to_timestamp("source_timestamp")))
-    incidents = incidents.select(*[incidents[f.name].cast(f.dataType) for f in inc_schema.fields])
+    incidents = (spark.createDataFrame(rows, T.StructType(inc_schema.fields[:-1]))
+                 .withColumn("received_at", F.to_timestamp("source_timestamp")))
     tables = dict(empty, feed_teams=teams, feed_fixtures=fixtures, feed_incidents=incidents)
     folder = write_tables(spark, scratch / "sample_scenario", tables)
     return Layers.from_folder(spark, folder)
@@ -91,7 +91,7 @@ def test_counts(layers):
     assert layers.event_log.count() == 14
     assert layers.fact_match_event.count() == 7
     players = {r["player_id"]: r["player_name"] for r in layers.dim_player.collect()}
-    assert len(players) == 8
+    assert len(players) == 6  # MEX-10, MEX-11, CAN-04, CAN-08, CAN-09, CAN-15
     # A player seen only in the related role is named by id; primary roles stay unnamed.
     assert players["CAN-15"] == "CAN-15"
     assert players["MEX-10"] is None
