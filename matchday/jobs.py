@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday import settings
-from matchday.plans import cleansing, events, ledger, marts, providers, quality, serving, standings
+from matchday.plans import (analysis, cleansing, events, ledger, marts, providers, quality, refresh,
+                            serving, standings)
 from matchday.plans.layers import Layers
-from matchday.sources import landing
+from matchday.sources import files, landing
+from matchday.streaming import incidents
 from matchday.sources.tables import RawInputs
 
 
@@ -28,6 +30,15 @@ def _raw(spark: SparkSession, root: str) -> RawInputs:
     return RawInputs(spark, root)
 
 
+def _published(layers: Layers, table: str) -> DataFrame:
+    """Write a layer as its published table (replacing it) and return the
+    table read back; later reads of the layer in this run use the table."""
+    attr = refresh.LAYER_OF[table]
+    back = refresh.write_table(getattr(layers, attr), table, refresh.default_target(layers.spark))
+    layers.__dict__[attr] = back
+    return back
+
+
 # ------------------------------------------------------------ cleansing
 
 def clean_strings(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +176,7 @@ def route_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
-    return Layers.from_folder(spark, root).event_log
+    return _published(Layers.from_folder(spark, root), "event_log")
 
 
 def source_ingestion_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -175,19 +186,19 @@ def source_ingestion_ledger(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ canonical and state
 
 def dim_team(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).dim_team
+    return _published(_layers(spark, root), "dim_team")
 
 
 def dim_player(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).dim_player
+    return _published(_layers(spark, root), "dim_player")
 
 
 def fact_match(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).fact_match
+    return _published(_layers(spark, root), "fact_match")
 
 
 def fact_match_event(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).fact_match_event
+    return _published(_layers(spark, root), "fact_match_event")
 
 
 def group_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -204,29 +215,29 @@ def group_participants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_standings(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).group_standings
+    return _published(_layers(spark, root), "state_group_standings")
 
 
 def qualification_status(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).qualification_status
+    return _published(_layers(spark, root), "state_qualification_status")
 
 
 # ------------------------------------------------------------ marts and reports
 
 def mart_group_standings(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).mart_group_standings
+    return _published(_layers(spark, root), "mart_group_standings")
 
 
 def mart_match_center(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).mart_match_center
+    return _published(_layers(spark, root), "mart_match_center")
 
 
 def mart_team_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).mart_team_performance
+    return _published(_layers(spark, root), "mart_team_performance")
 
 
 def source_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).source_contribution
+    return _published(_layers(spark, root), "source_contribution_report")
 
 
 def source_contribution_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -286,11 +297,14 @@ def _report_counts(layers: Layers) -> list[tuple[str, int]]:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(spark, _report_counts(_layers(spark, root)))
+    """Run every check and write the report (also when checks fail)."""
+    report = quality.quality_report(spark, _report_counts(_layers(spark, root)))
+    return refresh.write_table(report, "quality_report", refresh.default_target(spark))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The failed checks; :func:`matchday.plans.quality.enforce_gate` raises on them."""
+    """The failed checks, after the report is written;
+    :func:`matchday.plans.quality.enforce_gate` raises on them."""
     return quality.quality_gate(quality_report(spark, root))
 
 
@@ -364,4 +378,71 @@ def facet_values(spark: SparkSession, root: str) -> DataFrame:
     return serving.facet_values(_layers(spark, root).mart_match_center, "group_id")
 
 
+# ------------------------------------------------------------ files and publishing
+
+def _export(spark: SparkSession, name: str) -> str:
+    return f"{refresh.default_target(spark)}/exports/{name}"
+
+
+def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    return files.scan_csv(_raw(spark, root).history_matches, _export(spark, "history_matches_csv"))
+
+
+def sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    return files.sink_csv(Layers.from_folder(spark, root).event_log, _export(spark, "event_log_csv"))
+
+
+def sink_json(spark: SparkSession, root: str) -> DataFrame:
+    return files.sink_json(quality_report(spark, root), _export(spark, "quality_report_json"))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.full_refresh(spark, root)
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.publish_tables(spark, root)
+
+
+def read_published_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish fact_match, then read it back from the catalog by name."""
+    layers = _layers(spark, root)
+    refresh.write_table(layers.fact_match, "fact_match", refresh.default_target(spark))
+    return refresh.read_published_table(spark, "fact_match")
+
+
+def per_source_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.per_source_refresh(spark, root, "history")
+
+
+def fact_match_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.fact_match_upsert(spark, root)
+
+
+def streaming_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.streaming_event_ingest(spark, root)
+
+
+def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.live_standings_stream(spark, root)
+
+
+# ------------------------------------------------------------ extensions
+
+def head_to_head_standings(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return analysis.head_to_head_standings(layers.fact_match, layers.dim_team, layers.fact_match_event)
+
+
+def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return analysis.team_crosswalk(layers.dim_team, layers.raw.history_teams)
+
+
+def approx_source_contribution(spark: SparkSession, root: str) -> DataFrame:
+    layers = _layers(spark, root)
+    return analysis.approx_source_contribution(layers.event_log, layers.dim_team, layers.fact_match,
+                                               layers.fact_match_event)
+
+
 DEFAULT_RUN = settings.DEFAULT_RUN

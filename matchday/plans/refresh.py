@@ -36,7 +36,7 @@ PUBLISHED_TABLES: dict[str, str] = {
 }
 
 # Layer attribute that produces each published table.
-_LAYER_OF = {
+LAYER_OF = {
     "event_log": "event_log",
     "dim_team": "dim_team",
     "dim_player": "dim_player",
@@ -139,7 +139,7 @@ def run_summary(layers: Layers, counts: list[tuple[str, int]]) -> DataFrame:
 
 
 def _materialise(layers: Layers, table: str, target: str) -> DataFrame:
-    attr = _LAYER_OF[table]
+    attr = LAYER_OF[table]
     df = getattr(layers, attr)
     back = write_table(df, table, target)
     layers.__dict__[attr] = back
@@ -162,7 +162,7 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     run_ledger = spark.read.parquet(f"{target}/ingestion_runs")
 
     counts_by_table: dict[str, DataFrame] = {}
-    for table in _LAYER_OF:
+    for table in LAYER_OF:
         counts_by_table[table] = _materialise(layers, table, target)
 
     counts = quality.violation_counts(quality.check_queries(layers, run_ledger))
