@@ -8,13 +8,14 @@ the lineage, so a lost executor only recomputes from the last written layer.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import settings
-from matchday.operators.envelope import ENVELOPE_COLUMNS
+from matchday.operators.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from matchday.plans import canonical, events, ledger, quality, standings
 from matchday.plans.layers import Layers
 from matchday.sources.tables import RawInputs
@@ -63,6 +64,13 @@ def default_target(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/matchday"
 
 
+def input_target(spark: SparkSession, root: str, name: str) -> str:
+    """A folder under the default target that belongs to one input folder, for
+    state that must not mix inputs (stream progress, a partially rebuilt log)."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{default_target(spark)}/inputs/{digest}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Use the cluster's checkpoint folder; set one only when none is configured."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -191,20 +199,29 @@ def publish_tables(spark: SparkSession, root: str, target: str | None = None,
 
 def per_source_refresh(spark: SparkSession, root: str, source_name: str = "history",
                        target: str | None = None, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
-    """Rebuild one source's events, replacing only its partition of the log."""
-    target = target or default_target(spark)
+    """Rebuild one source's events, replacing only its partition of the log.
+
+    The log is stored partitioned by source_name; a dynamic partition
+    overwrite rewrites just the chosen source's folder and leaves the other
+    sources' files untouched. The first call writes the whole log.
+    """
+    path = target or input_target(spark, root, "event_log")
     raw = RawInputs(spark, root)
-    full = table_name("event_log")
-    if not spark.catalog.tableExists(full):
-        write_table(events.event_log(raw, run), "event_log", target)
+    if not path_exists(spark, path):
+        events.event_log(raw, run).write.mode("overwrite").partitionBy("source_name").parquet(path)
     fresh = events.source_events(raw, source_name, run).where(F.col("source_name") == source_name)
-    table_cols = spark.table(full).columns
-    ensure_checkpoint_dir(spark, f"{target}/_checkpoints")
-    staged = fresh.select(*table_cols).checkpoint(eager=True)
+    ensure_checkpoint_dir(spark, path + "_checkpoints")
+    staged = fresh.select(*ENVELOPE_COLUMNS).checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .insertInto(full, overwrite=True))
-    spark.catalog.refreshTable(full)
-    return spark.table(full).where(F.col("source_name") == source_name).select(*ENVELOPE_COLUMNS)
+     .partitionBy("source_name").parquet(path))
+    stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return stored.where(F.col("source_name") == source_name).select(*ENVELOPE_COLUMNS)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 # -------------------------------------------------------------- incremental fold
@@ -245,8 +262,8 @@ def fact_match_upsert(spark: SparkSession, root: str, cutoff: str = "2026-06-01T
     The stored table is bucketed on match_id; a merge rewrites only the
     buckets that hold touched matches.
     """
-    target = target or default_target(spark)
-    path = f"{target}/upsert/fact_match"
+    target = target or input_target(spark, root, "upsert")
+    path = f"{target}/fact_match"
     raw = RawInputs(spark, root)
     late = F.col("received_at") > F.to_timestamp(F.lit(cutoff))
     before = RawInputs(spark, root)

@@ -27,11 +27,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday import settings
 from matchday.functions import text
 from matchday.plans import canonical, events, standings
-from matchday.plans.refresh import default_target, ensure_checkpoint_dir
+from matchday.plans.refresh import path_exists, ensure_checkpoint_dir, input_target
 
 INCIDENT_COLUMNS = [
     "source_event_id", "match_id", "event_type", "event_minute", "team_id", "player_id",
@@ -70,11 +71,12 @@ def _replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when a table folder has been written (it may hold no rows)."""
+    return path_exists(spark, path)
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
 
 
 class IncidentStream:
@@ -96,13 +98,21 @@ class IncidentStream:
                               .checkpoint(eager=True))
         self.dim_team = canonical.dim_team(self.static_events).checkpoint(eager=True)
         self.schema = raw.feed_incidents.select(*INCIDENT_COLUMNS).schema
+        self.tables = {
+            self.incidents_path: _with_bucket(self.schema),
+            self.fact_path: _with_bucket(canonical.FACT_MATCH_SCHEMA),
+            self.standings_path: _with_bucket(standings.STANDINGS_SCHEMA),
+        }
         self._initialise()
 
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.tables[path]).parquet(path)
+
     def _initialise(self) -> None:
         if self.with_standings and not _exists(self.spark, self.fact_path):
             fm = canonical.fact_match(self.static_events).withColumn("bucket", _bucket("match_id"))
             fm.write.mode("overwrite").partitionBy("bucket").parquet(self.fact_path)
-            st = standings.group_standings(self.spark.read.parquet(self.fact_path).drop("bucket"),
+            st = standings.group_standings(self._read(self.fact_path).drop("bucket"),
                                            self.dim_team, self.run.points)
             (st.withColumn("bucket", _bucket(*standings.GROUP_KEY))
              .write.mode("overwrite").partitionBy("bucket").parquet(self.standings_path))
@@ -116,7 +126,7 @@ class IncidentStream:
             updates.write.mode("overwrite").partitionBy("bucket").parquet(self.incidents_path)
         else:
             buckets = updates.select("bucket").distinct()
-            current = spark.read.parquet(self.incidents_path).join(buckets, "bucket", "left_semi")
+            current = self._read(self.incidents_path).join(buckets, "bucket", "left_semi")
             kept = current.join(updates.select("source_event_id"), "source_event_id", "left_anti")
             _replace_buckets(spark, kept.unionByName(updates.select(*kept.columns)), self.incidents_path)
         if self.with_standings:
@@ -125,7 +135,7 @@ class IncidentStream:
     def _refold(self, touched: DataFrame) -> None:
         spark = self.spark
         ids = touched.select(F.col("match_id").alias("_mid"))
-        incidents = (spark.read.parquet(self.incidents_path).drop("bucket")
+        incidents = (self._read(self.incidents_path).drop("bucket")
                      .join(ids, F.col("match_id").eqNullSafe(F.col("_mid")), "left_semi"))
         log = (self.static_events
                .unionByName(events.feed_incident_events(incidents, self.run)))
@@ -133,28 +143,31 @@ class IncidentStream:
         scoped = log.join(ids, payload_id.eqNullSafe(F.col("_mid")), "left_semi")
         refolded = canonical.fact_match(scoped).withColumn("bucket", _bucket("match_id")).checkpoint(eager=True)
         buckets = refolded.select("bucket").distinct()
-        current = spark.read.parquet(self.fact_path).join(buckets, "bucket", "left_semi")
+        current = self._read(self.fact_path).join(buckets, "bucket", "left_semi")
         kept = current.join(ids, F.col("match_id").eqNullSafe(F.col("_mid")), "left_anti")
         _replace_buckets(spark, kept.unionByName(refolded.select(*kept.columns)), self.fact_path)
 
-        facts = spark.read.parquet(self.fact_path).drop("bucket")
+        facts = self._read(self.fact_path).drop("bucket")
         groups = (standings.group_matches(refolded.drop("bucket")).select(*standings.GROUP_KEY).distinct()
                   .checkpoint(eager=True))
         scoped_facts = facts.join(groups, standings.GROUP_KEY, "left_semi")
         table = (standings.group_standings(scoped_facts, self.dim_team, self.run.points)
                  .withColumn("bucket", _bucket(*standings.GROUP_KEY)).checkpoint(eager=True))
         touched_buckets = groups.select(_bucket(*standings.GROUP_KEY).alias("bucket")).distinct()
-        current = spark.read.parquet(self.standings_path).join(touched_buckets, "bucket", "left_semi")
+        current = self._read(self.standings_path).join(touched_buckets, "bucket", "left_semi")
         kept = current.join(groups, standings.GROUP_KEY, "left_anti")
         _replace_buckets(spark, kept.unionByName(table.select(*kept.columns)), self.standings_path)
 
     # ------------------------------------------------------------ driving
 
-    def run_available(self, source_path: str, max_files_per_trigger: int = 1) -> None:
-        """Consume everything that has landed, then stop (restartable)."""
+    def run_available(self, source_dir: str, file_glob: str = "*.parquet",
+                      max_files_per_trigger: int = 1) -> None:
+        """Consume every file that has landed in ``source_dir`` (matching
+        ``file_glob``), then stop. Rerunning resumes from the saved offsets."""
         stream = (self.spark.readStream.schema(self.schema)
                   .option("maxFilesPerTrigger", max_files_per_trigger)
-                  .parquet(source_path))
+                  .option("pathGlobFilter", file_glob)
+                  .parquet(source_dir))
         query = (latest_versions(stream.select(*INCIDENT_COLUMNS))
                  .writeStream.outputMode("update")
                  .option("checkpointLocation", f"{self.target}/_streams/incidents")
@@ -164,23 +177,23 @@ class IncidentStream:
         query.awaitTermination()
 
     def incidents(self) -> DataFrame:
-        return self.spark.read.parquet(self.incidents_path).select(*INCIDENT_COLUMNS)
+        return self._read(self.incidents_path).select(*INCIDENT_COLUMNS)
 
     def standings(self) -> DataFrame:
-        return self.spark.read.parquet(self.standings_path).select(*standings.STANDINGS_COLUMNS)
+        return self._read(self.standings_path).select(*standings.STANDINGS_COLUMNS)
 
 
 def streaming_event_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest feed_incidents as a stream; the latest version of every event."""
-    target = target or default_target(spark) + "/stream_incidents"
+    target = target or input_target(spark, root, "incident_stream")
     stream = IncidentStream(spark, root, target, with_standings=True)
-    stream.run_available(f"{root.rstrip('/')}/feed_incidents.parquet")
+    stream.run_available(root, "feed_incidents.parquet")
     return stream.incidents()
 
 
 def live_standings_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The flat feed's group tables, kept current as incidents stream in."""
-    target = target or default_target(spark) + "/stream_standings"
+    target = target or input_target(spark, root, "standings_stream")
     stream = IncidentStream(spark, root, target, with_standings=True)
-    stream.run_available(f"{root.rstrip('/')}/feed_incidents.parquet")
+    stream.run_available(root, "feed_incidents.parquet")
     return stream.standings()
