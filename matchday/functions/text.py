@@ -20,13 +20,34 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 _YEAR = r"(19|20)[0-9]{2}"
 
 
+# Helpers accept a Column or a column name. Given a name, they build the
+# expression as one SQL string, which costs the driver a single call into the
+# JVM instead of one per expression node; both forms compute the same value.
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace(CAST({expr} AS STRING), r'{_OUTER_WS}', '')"
+
+
+def _sentinel_sql(expr: str, sentinels: tuple[str, ...]) -> str:
+    s = strip_sql(expr)
+    words = ", ".join(f"'{w}'" for w in sentinels)
+    return f"CASE WHEN {s} = '' OR lower({s}) IN ({words}) THEN NULL ELSE {s} END"
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col_of(c).cast("string"), _OUTER_WS, "")
+    if isinstance(c, str):
+        return F.expr(strip_sql(quoted(c)))
+    return F.regexp_replace(c.cast("string"), _OUTER_WS, "")
 
 
 def null_if_sentinel(c: Column, sentinels: tuple[str, ...]) -> Column:
@@ -36,16 +57,23 @@ def null_if_sentinel(c: Column, sentinels: tuple[str, ...]) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Strip; blank, none, nan or null in any case become null."""
+    if isinstance(c, str):
+        return F.expr(_sentinel_sql(quoted(c), ("none", "nan", "null")))
     return null_if_sentinel(strip(c), ("none", "nan", "null"))
 
 
 def clean_ref(c: Column | str) -> Column:
     """Envelope cleaning of references: strip; blank or nan become null."""
+    if isinstance(c, str):
+        return F.expr(_sentinel_sql(quoted(c), ("nan",)))
     return null_if_sentinel(strip(c), ("nan",))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Integer from text that is an optional sign and ASCII digits, else null."""
+    if isinstance(c, str):
+        s = strip_sql(quoted(c))
+        return F.expr(f"CASE WHEN {s} RLIKE r'{_INT_TEXT}' THEN TRY_CAST({s} AS INT) END")
     s = strip(c)
     return F.when(s.rlike(_INT_TEXT), s.try_cast("int"))
 
@@ -57,6 +85,14 @@ def namespaced(prefix: str, c: Column) -> Column:
 
 def canonical_status(*candidates: Column | str) -> Column:
     """First recognised candidate mapped to its canonical status, else UNKNOWN."""
+    if all(isinstance(c, str) for c in candidates):
+        parts = []
+        for cand in candidates:
+            word = f"upper({strip_sql(quoted(cand))})"
+            whens = " ".join(f"WHEN {word} IN ({', '.join(repr(w) for w in words)}) THEN '{canonical}'"
+                             for canonical, words in settings.STATUS_WORDS.items())
+            parts.append(f"CASE {whens} END")
+        return F.expr(f"coalesce({', '.join(parts)}, 'UNKNOWN')")
     mapped = []
     for cand in candidates:
         word = F.upper(strip(cand))

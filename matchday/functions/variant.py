@@ -34,9 +34,14 @@ def kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def scalar_text(v: Column, path: str) -> Column:
+def scalar_text(v: Column | str, path: str) -> Column:
     """A scalar node as text (numbers as their digits); objects, arrays and
-    JSON null read as null."""
+    JSON null read as null. ``v`` may be a column name (one SQL expression)."""
+    if isinstance(v, str):
+        n = f"try_variant_get({text.quoted(v)}, '{_path(path)}', 'variant')"
+        container = f"(schema_of_variant({n}) LIKE 'OBJECT%' OR schema_of_variant({n}) LIKE 'ARRAY%')"
+        return F.expr(f"CASE WHEN {n} IS NOT NULL AND NOT {container} "
+                      f"THEN try_variant_get({n}, '$', 'string') END")
     n = F.try_variant_get(v, _path(path), "variant")
     schema = F.schema_of_variant(n)
     is_container = schema.startswith("OBJECT") | schema.startswith("ARRAY")

@@ -20,10 +20,11 @@ from matchday.streaming import incidents
 from matchday.sources.tables import RawInputs
 
 
-def _layers(spark: SparkSession, root: str) -> Layers:
-    """Layers checkpointed on first use: downstream jobs read the event log
-    and the canonical tables several times, and start from the checkpoint."""
-    return Layers.from_folder(spark, root, materialise=True)
+def _layers(spark: SparkSession, root: str, reuse: bool = False) -> Layers:
+    """Layers for one job: the event log is checkpointed once and every
+    later layer starts from it; ``reuse`` checkpoints every layer, for jobs
+    that read the same layer many times (quality rules, summaries)."""
+    return Layers.from_folder(spark, root, materialise="all" if reuse else "log")
 
 
 def _raw(spark: SparkSession, root: str) -> RawInputs:
@@ -255,7 +256,7 @@ def tournament_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _check(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        layers = _layers(spark, root)
+        layers = _layers(spark, root, reuse=True)
         checks = quality.check_queries(layers, ledger.source_ingestion_ledger(layers.raw, layers.run))
         return checks[name]()
     job.__name__ = name
@@ -298,7 +299,7 @@ def _report_counts(layers: Layers) -> list[tuple[str, int]]:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run every check and write the report (also when checks fail)."""
-    report = quality.quality_report(spark, _report_counts(_layers(spark, root)))
+    report = quality.quality_report(spark, _report_counts(_layers(spark, root, reuse=True)))
     return refresh.write_table(report, "quality_report", refresh.default_target(spark))
 
 
@@ -309,14 +310,12 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_quality_status(spark: SparkSession, root: str) -> DataFrame:
-    from matchday.plans import refresh
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, reuse=True)
     return refresh.quality_status(layers, _report_counts(layers))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    from matchday.plans import refresh
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, reuse=True)
     return refresh.run_summary(layers, _report_counts(layers))
 
 
@@ -349,7 +348,7 @@ def teams_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tournament_kpis(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, reuse=True)
     failed = sum(1 for _, n in _report_counts(layers) if n > 0)
     return serving.tournament_kpis(layers.mart_match_center, layers.mart_group_standings, failed)
 

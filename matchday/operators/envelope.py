@@ -44,6 +44,13 @@ def _lit(value: Column | str | None) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def _ref(value: Column | str | None) -> Column:
+    """A cleaned reference; a string names a column of the input."""
+    if value is None:
+        return _null()
+    return text.clean_ref(value)
+
+
 def to_events(
     df: DataFrame,
     *,
@@ -58,7 +65,12 @@ def to_events(
     source_timestamp: Column | str | None = None,
     run: settings.RunParams = settings.DEFAULT_RUN,
 ) -> DataFrame:
-    """Project records into envelope rows (one event per input row)."""
+    """Project records into envelope rows (one event per input row).
+
+    ``source_name``, ``event_type``, ``entity_type`` and ``entity_id`` given
+    as strings are literals; the references ``match_id``, ``team_id``,
+    ``player_id`` and ``source_timestamp`` given as strings name columns.
+    """
     src, etype, ent = _lit(source_name), _lit(event_type), _lit(entity_id)
     return df.select(
         F.concat(src, F.lit(":"), etype, F.lit(":"), ent).alias("event_id"),
@@ -66,11 +78,11 @@ def to_events(
         etype.alias("event_type"),
         _lit(entity_type).alias("entity_type"),
         ent.alias("entity_id"),
-        text.clean_ref(_lit(match_id)).alias("match_id"),
-        text.clean_ref(_lit(team_id)).alias("team_id"),
-        text.clean_ref(_lit(player_id)).alias("player_id"),
+        _ref(match_id).alias("match_id"),
+        _ref(team_id).alias("team_id"),
+        _ref(player_id).alias("player_id"),
         text.payload_json(payload).alias("payload_json"),
-        text.clean_ref(_lit(source_timestamp)).alias("source_timestamp"),
+        _ref(source_timestamp).alias("source_timestamp"),
         F.lit(run.ingestion_timestamp).alias("ingestion_timestamp"),
         F.lit(run.batch_id).alias("batch_id"),
         F.lit(settings.SCHEMA_VERSION).alias("schema_version"),

@@ -37,8 +37,8 @@ def feed_team_events(teams: DataFrame, run: settings.RunParams = settings.DEFAUL
     payload = _all_columns(teams)
     payload["source_name"] = F.lit(SAMPLE)
     return to_events(teams, source_name=SAMPLE, event_type="TEAM_REGISTERED", entity_type="TEAM",
-                     entity_id=F.col("team_id"), team_id=F.col("team_id"), payload=payload,
-                     source_timestamp=F.col("source_timestamp"), run=run)
+                     entity_id=F.col("team_id"), team_id="team_id", payload=payload,
+                     source_timestamp="source_timestamp", run=run)
 
 
 def feed_fixture_events(fixtures: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
@@ -50,8 +50,8 @@ def feed_fixture_events(fixtures: DataFrame, run: settings.RunParams = settings.
         "source_name": F.lit(SAMPLE),
     })
     return to_events(fixtures, source_name=SAMPLE, event_type="MATCH_SCHEDULED", entity_type="MATCH",
-                     entity_id=F.col("match_id"), match_id=F.col("match_id"), payload=payload,
-                     source_timestamp=F.col("source_timestamp"), run=run)
+                     entity_id=F.col("match_id"), match_id="match_id", payload=payload,
+                     source_timestamp="source_timestamp", run=run)
 
 
 def feed_incident_events(incidents: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
@@ -59,9 +59,9 @@ def feed_incident_events(incidents: DataFrame, run: settings.RunParams = setting
     payload["source_name"] = F.lit(SAMPLE)
     return to_events(incidents, source_name=SAMPLE, event_type=F.col("event_type"),
                      entity_type="MATCH_EVENT", entity_id=F.col("source_event_id"),
-                     match_id=F.col("match_id"), team_id=F.col("team_id"),
-                     player_id=F.col("player_id"), payload=payload,
-                     source_timestamp=F.col("source_timestamp"), run=run)
+                     match_id="match_id", team_id="team_id",
+                     player_id="player_id", payload=payload,
+                     source_timestamp="source_timestamp", run=run)
 
 
 def flat_feed_events(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
@@ -118,7 +118,7 @@ def schedule_match_events(landed: DataFrame, run: settings.RunParams = settings.
     }
     return to_events(rows, source_name=SCHEDULE, event_type="MATCH_SCHEDULED", entity_type="MATCH",
                      entity_id=match_key, match_id=match_key, payload=payload,
-                     source_timestamp=F.col("date"), run=run)
+                     source_timestamp="date", run=run)
 
 
 # --------------------------------------------------------------------------
@@ -136,7 +136,7 @@ def history_team_events(teams: DataFrame, run: settings.RunParams = settings.DEF
         "source_name": F.lit(HISTORY),
     }
     return to_events(teams, source_name=HISTORY, event_type="TEAM_REGISTERED", entity_type="TEAM",
-                     entity_id=F.col("team_id"), team_id=F.col("team_id"), payload=payload, run=run)
+                     entity_id=F.col("team_id"), team_id="team_id", payload=payload, run=run)
 
 
 # Position named by each flag, in the order the flags are tested.
@@ -162,8 +162,8 @@ def history_player_events(players: DataFrame, run: settings.RunParams = settings
         "source_name": F.lit(HISTORY),
     }
     return to_events(players, source_name=HISTORY, event_type="PLAYER_REGISTERED", entity_type="PLAYER",
-                     entity_id=F.col("player_id"), player_id=F.col("player_id"), payload=payload,
-                     source_timestamp=F.col("birth_date"), run=run)
+                     entity_id=F.col("player_id"), player_id="player_id", payload=payload,
+                     source_timestamp="birth_date", run=run)
 
 
 def history_sides(df: DataFrame) -> DataFrame:
@@ -255,13 +255,13 @@ def history_events(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RU
 def provider_record_events(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     teams = providers.standard_teams(landed, run)
     team_events = to_events(teams, source_name=F.col("source_name"), event_type="TEAM_REGISTERED",
-                            entity_type="TEAM", entity_id=F.col("team_id"), team_id=F.col("team_id"),
+                            entity_type="TEAM", entity_id=F.col("team_id"), team_id="team_id",
                             payload={c: F.col(c) for c in providers.STANDARD_TEAM_COLUMNS}, run=run)
     incidents = providers.standard_events(landed)
     incident_events = to_events(incidents, source_name=F.col("source_name"),
                                 event_type=F.col("event_type"), entity_type="MATCH_EVENT",
-                                entity_id=F.col("event_id"), match_id=F.col("match_id"),
-                                team_id=F.col("team_id"), player_id=F.col("player_id"),
+                                entity_id=F.col("event_id"), match_id="match_id",
+                                team_id="team_id", player_id="player_id",
                                 payload={c: F.col(c) for c in providers.STANDARD_EVENT_COLUMNS}, run=run)
     return team_events.unionByName(incident_events)
 
@@ -273,9 +273,9 @@ def route_lifecycle(landed: DataFrame, run: settings.RunParams = settings.DEFAUL
                   .when(status == "FINISHED", F.lit("MATCH_FINISHED"))
                   .otherwise(F.lit("MATCH_SCHEDULED")))
     return to_events(matches, source_name=F.col("source_name"), event_type=event_type,
-                     entity_type="MATCH", entity_id=F.col("match_id"), match_id=F.col("match_id"),
+                     entity_type="MATCH", entity_id=F.col("match_id"), match_id="match_id",
                      payload={c: F.col(c) for c in providers.STANDARD_MATCH_COLUMNS},
-                     source_timestamp=F.col("match_date"), run=run)
+                     source_timestamp="match_date", run=run)
 
 
 def provider_events(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:

@@ -20,22 +20,27 @@ from matchday.sources.tables import RawInputs
 
 @dataclass
 class Layers:
-    """Lazily built layers. With ``materialise`` every layer is checkpointed
-    the first time it is used, so a job that reads a layer several times
-    (the quality report reads six of them) computes each one once and later
-    stages start from the checkpoint, not from the raw tables."""
+    """Lazily built layers.
+
+    ``materialise`` chooses what is checkpointed on first use: ``"log"``
+    checkpoints the event log only (every later layer starts from it instead
+    of re-planning all the source adapters); ``"all"`` checkpoints every
+    layer, for jobs such as the quality report that read each layer several
+    times; ``None`` keeps everything lazy.
+    """
 
     raw: RawInputs
     run: settings.RunParams = field(default_factory=settings.RunParams)
-    materialise: bool = False
+    materialise: str | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str,
-                    run: settings.RunParams | None = None, materialise: bool = False) -> "Layers":
-        return cls(RawInputs(spark, root), run or settings.RunParams(), materialise)
+    def from_folder(cls, spark: SparkSession, root: str, run: settings.RunParams | None = None,
+                    materialise: str | bool | None = None) -> "Layers":
+        level = "all" if materialise is True else (materialise or None)
+        return cls(RawInputs(spark, root), run or settings.RunParams(), level)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialise:
+    def _keep(self, df: DataFrame, log: bool = False) -> DataFrame:
+        if self.materialise is None or (self.materialise == "log" and not log):
             return df
         sc = self.spark.sparkContext
         if sc.getCheckpointDir() is None:
@@ -50,7 +55,7 @@ class Layers:
 
     @cached_property
     def event_log(self) -> DataFrame:
-        return self._keep(events.event_log(self.raw, self.run))
+        return self._keep(events.event_log(self.raw, self.run), log=True)
 
     @cached_property
     def dim_team(self) -> DataFrame:
@@ -78,7 +83,7 @@ class Layers:
 
     @cached_property
     def mart_group_standings(self) -> DataFrame:
-        return self._keep(marts.mart_group_standings(self.group_standings))
+        return marts.mart_group_standings(self.group_standings)
 
     @cached_property
     def mart_match_center(self) -> DataFrame:

@@ -54,11 +54,11 @@ def _none_text(c: Column) -> Column:
 def _texts(df: DataFrame, node: str, paths: dict[str, str], keep: list[str]) -> DataFrame:
     """First projection: the scalar text of each path as its own column, so
     later expressions refer to small columns instead of re-reading the node."""
-    return df.select(*keep, *[V.scalar_text(F.col(node), p).alias(n) for n, p in paths.items()])
+    return df.select(*keep, *[V.scalar_text(node, p).alias(n) for n, p in paths.items()])
 
 
 def _c(name: str) -> Column:
-    return text.clean_text(F.col(name))
+    return text.clean_text(name)
 
 
 # --------------------------------------------------------------------------
@@ -276,8 +276,8 @@ _B_MATCH_PATHS = {
 def provider_b_matches(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, B, "matches")
     docs = docs.select("path", "document_set", "doc",
-                       V.scalar_text(F.col("doc"), "competition.id").alias("t_comp"),
-                       V.scalar_text(F.col("doc"), "competition.name").alias("t_comp_name"))
+                       V.scalar_text("doc", "competition.id").alias("t_comp"),
+                       V.scalar_text("doc", "competition.name").alias("t_comp_name"))
     el = docs.select("path", "t_comp", "t_comp_name",
                      F.posexplode(V.array_of(F.col("doc"), "matches")).alias("pos", "e"))
     t = _texts(el, "e", _B_MATCH_PATHS, ["path", "pos", "t_comp", "t_comp_name"])
