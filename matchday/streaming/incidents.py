@@ -40,6 +40,7 @@ INCIDENT_COLUMNS = [
     "source_timestamp", "received_at",
 ]
 BUCKETS = 64
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _bucket(*cols: str) -> Column:
@@ -163,7 +164,13 @@ class IncidentStream:
     def run_available(self, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int = 1) -> None:
         """Consume every file that has landed in ``source_dir`` (matching
-        ``file_glob``), then stop. Rerunning resumes from the saved offsets."""
+        ``file_glob``), then stop. Rerunning resumes from the saved offsets.
+
+        The state (one latest version per source event) grows with the number
+        of distinct events, so it is kept in RocksDB on local disk and
+        checkpointed, not held on the executors' heap.
+        """
+        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         stream = (self.spark.readStream.schema(self.schema)
                   .option("maxFilesPerTrigger", max_files_per_trigger)
                   .option("pathGlobFilter", file_glob)
