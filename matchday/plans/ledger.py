@@ -1,7 +1,7 @@
 """The ingestion ledger: one row per source stage with status and count.
 
 All stage counts are computed in a single job (a union of one-row
-aggregates). A stage whose input table is absent is 'skipped'; one whose
+aggregates). A stage whose input is absent or empty is 'skipped'; one whose
 read raises is 'failed'; malformed documents only lose their own rows.
 """
 
@@ -35,12 +35,17 @@ def _count(df: DataFrame) -> DataFrame:
 
 def _stage(name: str, counted: DataFrame, detail, output_path: str, run: settings.RunParams) -> DataFrame:
     return counted.select(
-        F.lit(name).alias("source_name"), F.lit("completed").alias("status"),
+        F.lit(name).alias("source_name"),
+        F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
         F.col("n").alias("record_count"), detail.alias("detail"),
         F.lit(run.batch_id).alias("run_id"), F.lit(output_path).alias("output_path"),
         F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at"))
 
 
+def _is_missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
 def _static(spark, name: str, status: str, detail: str, run: settings.RunParams) -> DataFrame:
     return spark.createDataFrame([(name, status, 0, detail, run.batch_id, None, None, None)], LEDGER_SCHEMA)
 
@@ -55,8 +60,7 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
             detail = detail_fn() if detail_fn else F.concat(F.col("n").cast("string"), F.lit(" records"))
             parts.append(_stage(name, counted, detail, f"{raw.root}", run))
         except AnalysisException as exc:
-            missing = "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-            parts.append(_static(spark, name, "skipped" if missing else "failed",
+            parts.append(_static(spark, name, "skipped" if _is_missing(exc) else "failed",
                                  str(exc).splitlines()[0][:500], run))
 
     stage("sample_teams", lambda: raw.feed_teams)
@@ -82,16 +86,77 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
 
     stage("history", history_records)
 
-    for provider in settings.PROVIDER_SOURCES:
-        def produced(p=provider):
-            landed = raw.landed_files
-            recs = [providers.standard_teams(landed, run), providers.standard_matches(landed),
-                    providers.standard_events(landed)]
-            ones = [r.where(F.col("source_name") == p).select(F.lit(1).alias("x")) for r in recs]
-            return ones[0].unionByName(ones[1]).unionByName(ones[2])
-        stage(f"{provider}_normalization", produced)
+    # Both provider stages from one plan: records produced, counted per provider.
+    try:
+        landed = raw.landed_files
+        produced = (providers.standard_teams(landed, run).select("source_name")
+                    .unionByName(providers.standard_matches(landed).select("source_name"))
+                    .unionByName(providers.standard_events(landed).select("source_name"))
+                    .groupBy("source_name").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
+        expected = spark.createDataFrame([(p,) for p in settings.PROVIDER_SOURCES], "source_name string")
+        counted = expected.join(produced, "source_name", "left").select(
+            F.concat(F.col("source_name"), F.lit("_normalization")).alias("stage"),
+            F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+        parts.append(counted.select(
+            F.col("stage").alias("source_name"),
+            F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
+            F.col("n").alias("record_count"),
+            F.concat(F.col("n").cast("string"), F.lit(" standard records")).alias("detail"),
+            F.lit(run.batch_id).alias("run_id"), F.lit(raw.root).alias("output_path"),
+            F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at")))
+    except AnalysisException as exc:
+        status = "skipped" if _is_missing(exc) else "failed"
+        for provider in settings.PROVIDER_SOURCES:
+            parts.append(_static(spark, f"{provider}_normalization", status, str(exc).splitlines()[0][:500], run))
 
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+
+
+def raw_stages(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+    """Ledger rows of the stages read straight from raw tables (flat feed, history)."""
+    def tables(names: list[str]) -> DataFrame:
+        parts = [raw.table(n).select(F.lit(1).alias("x")) for n in names]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    rows = [_stage(stage, _count(tables(names)), F.concat(F.col("n").cast("string"), F.lit(" records")),
+                   raw.root, run)
+            for stage, names in (("sample_teams", ["feed_teams"]), ("sample_fixtures", ["feed_fixtures"]),
+                                 ("sample_match_events", ["feed_incidents"]),
+                                 ("history", ["history_teams", "history_players", "history_matches"]))]
+    out = rows[0]
+    for p in rows[1:]:
+        out = out.unionByName(p)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+
+
+def log_stages(raw: RawInputs, log: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+    """Ledger rows of the schedule and provider stages, read from an already
+    written event log instead of parsing the landing zone again.
+
+    Every schedule record and every provider standard record (team, match,
+    incident) becomes exactly one event, so counting the log's events per
+    source gives the same record counts in one pass over the log.
+    """
+    spark = raw.spark
+    per_source = (log.where(F.col("source_name").isin("openfootball", *settings.PROVIDER_SOURCES))
+                  .groupBy("source_name").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
+    stages = [("openfootball", "openfootball")] + [(p, f"{p}_normalization") for p in settings.PROVIDER_SOURCES]
+    expected = spark.createDataFrame(stages, "source_name string, stage string")
+    files = landing.file_inventory(raw.landed_files, "landing/schedule").agg(F.count(F.lit(1)).alias("f"))
+    counted = expected.join(per_source, "source_name", "left").select(
+        "stage", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    detail = (F.when(F.col("stage") == "openfootball",
+                     F.concat(files.scalar().cast("string"), F.lit(" files discovered")))
+              .otherwise(F.concat(F.col("n").cast("string"), F.lit(" standard records"))))
+    return counted.select(
+        F.col("stage").alias("source_name"),
+        F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
+        F.col("n").cast("bigint").alias("record_count"), detail.alias("detail"),
+        F.lit(run.batch_id).alias("run_id"), F.lit(raw.root).alias("output_path"),
+        F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at"))

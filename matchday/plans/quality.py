@@ -172,8 +172,9 @@ def api_normalization_did_not_fail_run(ledger: DataFrame) -> DataFrame:
     return joined.select("source_name", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def check_queries(layers, ledger: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every check by report name, as a thunk returning its violations."""
+def check_queries(layers, ledger: DataFrame | Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Every check by report name, as a thunk returning its violations.
+    ``ledger`` may be a thunk, so that only the rule that reads it builds it."""
     spark = layers.spark
 
     def tables() -> dict[str, DataFrame]:
@@ -211,7 +212,8 @@ def check_queries(layers, ledger: DataFrame) -> dict[str, Callable[[], DataFrame
             lambda: api_finished_matches_have_non_negative_scores(layers.fact_match),
         "api_team_ids_are_source_prefixed": lambda: api_team_ids_are_source_prefixed(layers.dim_team),
         "api_match_ids_are_source_prefixed": lambda: api_match_ids_are_source_prefixed(layers.fact_match),
-        "api_normalization_did_not_fail_run": lambda: api_normalization_did_not_fail_run(ledger),
+        "api_normalization_did_not_fail_run":
+            lambda: api_normalization_did_not_fail_run(ledger() if callable(ledger) else ledger),
     })
     return checks
 

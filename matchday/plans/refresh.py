@@ -165,13 +165,16 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     """
     target = target or default_target(spark)
     layers = Layers(RawInputs(spark, root), run)
-    run_ledger = ledger.source_ingestion_ledger(layers.raw, run)
-    run_ledger.write.mode("overwrite").parquet(f"{target}/ingestion_runs")
-    run_ledger = spark.read.parquet(f"{target}/ingestion_runs")
-
+    ledger_path = f"{target}/ingestion_runs"
+    # The ledger starts afresh with every full run; each stage appends its row.
+    ledger.raw_stages(layers.raw, run).write.mode("overwrite").parquet(ledger_path)
     counts_by_table: dict[str, DataFrame] = {}
+    counts_by_table["event_log"] = _materialise(layers, "event_log", target)
+    ledger.log_stages(layers.raw, layers.event_log, run).write.mode("append").parquet(ledger_path)
     for table in LAYER_OF:
-        counts_by_table[table] = _materialise(layers, table, target)
+        if table != "event_log":
+            counts_by_table[table] = _materialise(layers, table, target)
+    run_ledger = spark.read.parquet(ledger_path)
 
     counts = quality.violation_counts(quality.check_queries(layers, run_ledger))
     report = write_table(quality.quality_report(spark, counts), "quality_report", target)
