@@ -298,7 +298,10 @@ def _report_counts(layers: Layers) -> list[tuple[str, int]]:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run every check and write the report (also when checks fail)."""
-    report = quality.quality_report(spark, _report_counts(_layers(spark, root, reuse=True)))
+    layers = _layers(spark, root, reuse=True)
+    checks = quality.check_queries(layers, lambda: ledger.source_ingestion_ledger(layers.raw, layers.run))
+    counts = quality.violation_counts(checks)
+    report = quality.quality_report(spark, counts, quality.violation_details(checks, counts))
     return refresh.write_table(report, "quality_report", refresh.default_target(spark))
 
 

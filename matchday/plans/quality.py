@@ -229,16 +229,42 @@ def violation_counts(checks: dict[str, Callable[[], DataFrame]]) -> list[tuple[s
     return [(name, got[name]) for name in checks]
 
 
-def report_rows(counts: list[tuple[str, int]]) -> list[tuple]:
+# Rules whose report detail names their first offenders (sorted), and the
+# column that names them. A bounded top-k: at most DETAIL_LIMIT values.
+DETAIL_COLUMNS = {
+    "team_id_exists_when_needed": "team_id",
+    "event_type_valid": "event_type",
+    "api_matches_have_canonical_status": "status",
+}
+DETAIL_LIMIT = 10
+
+
+def violation_details(checks: dict[str, Callable[[], DataFrame]],
+                      counts: list[tuple[str, int]]) -> dict[str, str]:
+    """First offenders of the failed rules listed in DETAIL_COLUMNS."""
+    details = {}
+    for name, n in counts:
+        if n > 0 and name in DETAIL_COLUMNS:
+            col = DETAIL_COLUMNS[name]
+            first = (checks[name]().select(F.col(col).cast("string").alias("v"))
+                     .orderBy(F.col("v").asc_nulls_first()).limit(DETAIL_LIMIT).collect())
+            shown = ", ".join("null" if r["v"] is None else r["v"] for r in first)
+            details[name] = f"{n} violating row(s); first: {shown}"
+    return details
+
+
+def report_rows(counts: list[tuple[str, int]], details: dict[str, str] | None = None) -> list[tuple]:
+    details = details or {}
     total = len(counts)
     failed = sum(1 for _, n in counts if n > 0)
     status = "passed" if failed == 0 else "failed"
-    return [(name, n == 0, n, "ok" if n == 0 else f"{n} violating row(s)", status, total,
+    return [(name, n == 0, n, "ok" if n == 0 else details.get(name, f"{n} violating row(s)"), status, total,
              total - failed, failed) for name, n in counts]
 
 
-def quality_report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(report_rows(counts), REPORT_SCHEMA)
+def quality_report(spark: SparkSession, counts: list[tuple[str, int]],
+                   details: dict[str, str] | None = None) -> DataFrame:
+    return spark.createDataFrame(report_rows(counts, details), REPORT_SCHEMA)
 
 
 def quality_gate(report: DataFrame) -> DataFrame:

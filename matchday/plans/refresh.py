@@ -176,8 +176,10 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
             counts_by_table[table] = _materialise(layers, table, target)
     run_ledger = spark.read.parquet(ledger_path)
 
-    counts = quality.violation_counts(quality.check_queries(layers, run_ledger))
-    report = write_table(quality.quality_report(spark, counts), "quality_report", target)
+    checks = quality.check_queries(layers, run_ledger)
+    counts = quality.violation_counts(checks)
+    report = write_table(quality.quality_report(spark, counts, quality.violation_details(checks, counts)),
+                         "quality_report", target)
     counts_by_table["quality_report"] = report
     summary = run_summary(layers, counts)
     summary.write.mode("overwrite").parquet(f"{target}/run_summary")

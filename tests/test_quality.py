@@ -102,3 +102,15 @@ def test_report_and_gate(spark):
     with pytest.raises(quality.QualityGateError, match="b"):
         quality.enforce_gate(counts)
     quality.enforce_gate([("a", 0)])
+
+
+def test_details_name_first_offenders_in_order(spark):
+    teams = spark.createDataFrame([(f"T{i:02d}",) for i in range(15, 0, -1)], "team_id string")
+    checks = {"team_id_exists_when_needed": lambda: teams, "scores_non_negative": lambda: teams}
+    counts = [("team_id_exists_when_needed", 15), ("scores_non_negative", 15)]
+    details = quality.violation_details(checks, counts)
+    assert details["team_id_exists_when_needed"] == \
+        "15 violating row(s); first: " + ", ".join(f"T{i:02d}" for i in range(1, 11))
+    assert "scores_non_negative" not in details
+    row = {r["check_name"]: r for r in quality.quality_report(spark, counts, details).collect()}
+    assert row["team_id_exists_when_needed"]["detail"].endswith("T10")
