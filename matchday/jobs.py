@@ -20,10 +20,11 @@ from matchday.sources.tables import RawInputs
 
 
 def _layers(spark: SparkSession, root: str, reuse: bool = False) -> Layers:
-    """Layers for one job: the event log is checkpointed once and every
-    later layer starts from it; ``reuse`` checkpoints every layer, for jobs
-    that read the same layer many times (quality rules, summaries)."""
-    return Layers.from_folder(spark, root, materialise="all" if reuse else "log")
+    """Layers for one job: each canonical table is built from a log scoped to
+    the event types it reads; ``reuse`` checkpoints the whole log and every
+    layer instead, for jobs that read the same layers many times (quality
+    rules, contribution reports, summaries)."""
+    return Layers.from_folder(spark, root, materialise="all" if reuse else "scoped")
 
 
 def _raw(spark: SparkSession, root: str) -> RawInputs:
@@ -237,12 +238,12 @@ def mart_team_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return _published(_layers(spark, root), "source_contribution_report")
+    return _published(_layers(spark, root, reuse=True), "source_contribution_report")
 
 
 def source_contribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """The contribution report as a view for the dashboard."""
-    df = _layers(spark, root).source_contribution
+    df = _layers(spark, root, reuse=True).source_contribution
     df.createOrReplaceTempView("source_contribution_summary")
     return spark.table("source_contribution_summary")
 
@@ -441,7 +442,7 @@ def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_source_contribution(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, reuse=True)
     return analysis.approx_source_contribution(layers.event_log, layers.dim_team, layers.fact_match,
                                                layers.fact_match_event)
 

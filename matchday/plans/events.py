@@ -303,10 +303,75 @@ def source_events(raw: RawInputs, source_name: str, run: settings.RunParams = se
     raise ValueError(f"unknown source: {source_name}")
 
 
-def event_log(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
-    """Union of every source's events, every row kept."""
-    return (flat_feed_events(raw, run)
-            .unionByName(schedule_events(raw.landed_files, run))
-            .unionByName(history_events(raw, run))
-            .unionByName(provider_events(raw.landed_files, run))
-            .select(*ENVELOPE_COLUMNS))
+# Event types each adapter can emit; a log restricted to some types only
+# plans the adapters that can produce them.
+_ANY = None
+ADAPTER_TYPES = {
+    "feed_teams": {"TEAM_REGISTERED"},
+    "feed_fixtures": {"MATCH_SCHEDULED"},
+    "feed_incidents": _ANY,
+    "schedule_teams": {"TEAM_REGISTERED"},
+    "schedule_matches": {"MATCH_SCHEDULED"},
+    "history_teams": {"TEAM_REGISTERED"},
+    "history_players": {"PLAYER_REGISTERED"},
+    "history_matches": {"MATCH_SCHEDULED", "MATCH_FINISHED"},
+    "provider_teams": {"TEAM_REGISTERED"},
+    "provider_incidents": {"GOAL_SCORED", "YELLOW_CARD", "RED_CARD", "SUBSTITUTION"},
+    "provider_lifecycle": {"MATCH_SCHEDULED", "MATCH_STARTED", "MATCH_FINISHED"},
+}
+
+
+def _adapter(name: str, raw: RawInputs, run: settings.RunParams) -> DataFrame:
+    landed = raw.landed_files if name.startswith(("schedule", "provider")) else None
+    if name == "feed_teams":
+        return feed_team_events(raw.feed_teams, run)
+    if name == "feed_fixtures":
+        return feed_fixture_events(raw.feed_fixtures, run)
+    if name == "feed_incidents":
+        return feed_incident_events(raw.feed_incidents, run)
+    if name == "schedule_teams":
+        return schedule_team_events(landed, run)
+    if name == "schedule_matches":
+        return schedule_match_events(landed, run)
+    if name == "history_teams":
+        return history_team_events(raw.history_teams, run)
+    if name == "history_players":
+        return history_player_events(raw.history_players, run)
+    if name == "history_matches":
+        return history_match_events(raw.history_matches, run)
+    teams = providers.standard_teams(landed, run)
+    if name == "provider_teams":
+        return to_events(teams, source_name=F.col("source_name"), event_type="TEAM_REGISTERED",
+                         entity_type="TEAM", entity_id=F.col("team_id"), team_id="team_id",
+                         payload={c: F.col(c) for c in providers.STANDARD_TEAM_COLUMNS}, run=run)
+    if name == "provider_incidents":
+        incidents = providers.standard_events(landed)
+        return to_events(incidents, source_name=F.col("source_name"), event_type=F.col("event_type"),
+                         entity_type="MATCH_EVENT", entity_id=F.col("event_id"), match_id="match_id",
+                         team_id="team_id", player_id="player_id",
+                         payload={c: F.col(c) for c in providers.STANDARD_EVENT_COLUMNS}, run=run)
+    return route_lifecycle(landed, run)
+
+
+def event_log(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN,
+              types: set[str] | None = None) -> DataFrame:
+    """Union of every source's events, every row kept.
+
+    With ``types`` the log holds only those event types: adapters that cannot
+    emit them are left out of the plan, and the type filter is pushed into
+    the others (down to the incident scan), so a consumer of team
+    registrations never reads the incidents.
+    """
+    if types is None:
+        return (flat_feed_events(raw, run)
+                .unionByName(schedule_events(raw.landed_files, run))
+                .unionByName(history_events(raw, run))
+                .unionByName(provider_events(raw.landed_files, run))
+                .select(*ENVELOPE_COLUMNS))
+    wanted = set(types)
+    parts = [_adapter(name, raw, run) for name, emits in ADAPTER_TYPES.items()
+             if emits is _ANY or emits & wanted]
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    return log.where(F.col("event_type").isin(*sorted(wanted))).select(*ENVELOPE_COLUMNS)

@@ -22,11 +22,13 @@ from matchday.sources.tables import RawInputs
 class Layers:
     """Lazily built layers.
 
-    ``materialise`` chooses what is checkpointed on first use: ``"log"``
-    checkpoints the event log only (every later layer starts from it instead
-    of re-planning all the source adapters); ``"all"`` checkpoints every
-    layer, for jobs such as the quality report that read each layer several
-    times; ``None`` keeps everything lazy.
+    ``materialise`` chooses how layers are built: ``"scoped"`` builds each
+    canonical table from a log holding only the event types it reads (the
+    other sources are not even planned, nothing is checkpointed); ``"log"``
+    checkpoints the whole event log once and builds every layer from it;
+    ``"all"`` checkpoints every layer, for jobs such as the quality report
+    that read each layer several times; ``None`` keeps everything lazy over
+    the whole log.
     """
 
     raw: RawInputs
@@ -40,7 +42,7 @@ class Layers:
         return cls(RawInputs(spark, root), run or settings.RunParams(), level)
 
     def _keep(self, df: DataFrame, log: bool = False) -> DataFrame:
-        if self.materialise is None or (self.materialise == "log" and not log):
+        if self.materialise in (None, "scoped") or (self.materialise == "log" and not log):
             return df
         sc = self.spark.sparkContext
         if sc.getCheckpointDir() is None:
@@ -57,21 +59,28 @@ class Layers:
     def event_log(self) -> DataFrame:
         return self._keep(events.event_log(self.raw, self.run), log=True)
 
+    def log_of(self, types: set[str]) -> DataFrame:
+        """The events of the given types: a scoped plan, or the whole log."""
+        if self.materialise == "scoped" and "event_log" not in self.__dict__:
+            return events.event_log(self.raw, self.run, types)
+        return self.event_log
+
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._keep(canonical.dim_team(self.event_log))
+        return self._keep(canonical.dim_team(self.log_of({"TEAM_REGISTERED"})))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return self._keep(canonical.dim_player(self.event_log))
+        types = {"PLAYER_REGISTERED", *settings.MATCH_EVENT_TYPES}
+        return self._keep(canonical.dim_player(self.log_of(types)))
 
     @cached_property
     def fact_match(self) -> DataFrame:
-        return self._keep(canonical.fact_match(self.event_log))
+        return self._keep(canonical.fact_match(self.log_of(set(settings.LIFECYCLE_STAGE))))
 
     @cached_property
     def fact_match_event(self) -> DataFrame:
-        return self._keep(canonical.fact_match_event(self.event_log))
+        return self._keep(canonical.fact_match_event(self.log_of(set(settings.MATCH_EVENT_TYPES))))
 
     @cached_property
     def group_standings(self) -> DataFrame:

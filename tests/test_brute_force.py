@@ -125,3 +125,51 @@ def test_group_standings(layers):
         order = sorted(rows, key=lambda r: (-r["points"], -r["goal_difference"], -r["goals_for"],
                                             (r["team_name"] is None, r["team_name"] or ""), r["team_id"]))
         assert [r["rank_in_group"] for r in order] == list(range(1, len(rows) + 1))
+
+
+def test_dim_player_candidates_and_order(layers, log_rows):
+    six = {"MATCH_STARTED", "GOAL_SCORED", "YELLOW_CARD", "RED_CARD", "SUBSTITUTION", "MATCH_FINISHED"}
+    best = {}
+
+    def offer(pid, role, r, row):
+        key = (prio(r["source_name"]), role, latest_first(r["source_timestamp"]), r["event_id"],
+               (row["team_id"] is None, row["team_id"] or ""))
+        if pid not in best or key < best[pid][0]:
+            best[pid] = (key, row)
+
+    for r in log_rows:
+        p = json.loads(r["payload_json"])
+        if r["event_type"] == "PLAYER_REGISTERED":
+            row = {c: p.get(c) for c in ("player_name", "team_id", "position", "shirt_number", "birth_date", "club")}
+            row.update(source_name=r["source_name"], source_entity_id=p.get("source_entity_id"))
+            offer(p.get("player_id"), 0, r, row)
+        elif r["event_type"] in six:
+            for role, pid_key, name in ((1, "player_id", p.get("player_name")),
+                                        (2, "related_player_id", p.get("related_player_name"))):
+                pid = p.get(pid_key)
+                if pid is None or pid.strip() == "":
+                    continue
+                if role == 2 and name is None:
+                    name = pid
+                row = {"player_name": name, "team_id": p.get("team_id"), "position": None, "shirt_number": None,
+                       "birth_date": None, "club": None, "source_name": r["source_name"],
+                       "source_entity_id": p.get("source_entity_id")}
+                offer(pid, role, r, row)
+    got = {r["player_id"]: r.asDict() for r in layers.dim_player.collect()}
+    assert set(got) == set(best)
+    for pid, (_, row) in best.items():
+        for c, v in row.items():
+            assert got[pid][c] == v, (pid, c)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scoped_logs_give_the_same_tables(spark, data_dir, scale):
+    folder = data_dir / scale
+    if not folder.exists():
+        folder = data_dir.parent / scale
+    whole = Layers.from_folder(spark, str(folder), materialise="log")
+    scoped = Layers.from_folder(spark, str(folder), materialise="scoped")
+    for name in ("dim_team", "dim_player", "fact_match", "fact_match_event", "group_standings"):
+        a = Counter(tuple(r) for r in getattr(whole, name).collect())
+        b = Counter(tuple(r) for r in getattr(scoped, name).collect())
+        assert a == b, name
