@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday import settings
 from matchday.plans import canonical, events, marts, standings
+from matchday.sources import landing
 from matchday.sources.tables import RawInputs
 
 
@@ -57,6 +58,9 @@ class Layers:
 
     @cached_property
     def event_log(self) -> DataFrame:
+        if self.materialise in ("log", "all"):
+            # The whole log reads the landing zone once per adapter: parse it once.
+            self.raw._cache["landed_files"] = self._keep(landing.parsed(self.raw.landed_files), log=True)
         return self._keep(events.event_log(self.raw, self.run), log=True)
 
     def log_of(self, types: set[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from matchday import settings
 from matchday.operators.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from matchday.plans import canonical, events, ledger, quality, standings
 from matchday.plans.layers import Layers
+from matchday.sources import landing
 from matchday.sources.tables import RawInputs
 
 # Namespace of every published table, in publishing order.
@@ -165,6 +166,9 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     """
     target = target or default_target(spark)
     layers = Layers(RawInputs(spark, root), run)
+    # Parse the landing zone once; every adapter reads the parsed documents.
+    ensure_checkpoint_dir(spark, f"{target}/_checkpoints")
+    layers.raw._cache["landed_files"] = landing.parsed(layers.raw.landed_files).checkpoint(eager=True)
     ledger_path = f"{target}/ingestion_runs"
     # The ledger starts afresh with every full run; each stage appends its row.
     ledger.raw_stages(layers.raw, run).write.mode("overwrite").parquet(ledger_path)

@@ -23,6 +23,23 @@ SCHEDULE_ROOT = "landing/schedule/"
 _MAIN_KEY_A = "response"
 
 
+def parsed(landed: DataFrame) -> DataFrame:
+    """The landing table with each document parsed once into ``doc`` (VARIANT,
+    null when it does not parse) in place of its text.
+
+    Every function here accepts either form. A run that reads the landing
+    zone many times (a full refresh plans about ten adapters over it) parses
+    it once with this and checkpoints the result.
+    """
+    if "doc" in landed.columns:
+        return landed
+    return landed.select("path", "modified_at", "size", F.try_parse_json(F.col("content")).alias("doc"))
+
+
+def _doc(landed: DataFrame) -> Column:
+    return F.col("doc") if "doc" in landed.columns else F.try_parse_json(F.col("content"))
+
+
 def with_path_parts(landed: DataFrame) -> DataFrame:
     """Add provider, document_set, file name and endpoint derived from the path."""
     seg = F.split(F.col("path"), "/")
@@ -42,7 +59,7 @@ def _is_provider_json(path: Column) -> Column:
 def raw_payloads(landed: DataFrame) -> DataFrame:
     """Catalogue of provider documents: provider, set, endpoint, parses, shape."""
     docs = with_path_parts(landed.where(_is_provider_json(F.col("path"))))
-    doc = F.try_parse_json(F.col("content"))
+    doc = _doc(landed)
     k = V.kind(doc)
     top = F.when(k.isin("object", "array"), k).when(k.isNotNull(), F.lit("scalar"))
     return docs.select(
@@ -58,7 +75,7 @@ def provider_documents(landed: DataFrame, provider: str, endpoint: str) -> DataF
     docs = with_path_parts(landed.where(
         F.col("path").startswith(f"landing/{provider}/") & F.lower(F.col("path")).endswith(".json")))
     return (docs.where(F.col("endpoint") == endpoint)
-            .select("path", "document_set", F.try_parse_json(F.col("content")).alias("doc"))
+            .select("path", "document_set", _doc(landed).alias("doc"))
             .where(F.col("doc").isNotNull()))
 
 
@@ -70,8 +87,7 @@ def nested_elements(landed: DataFrame) -> DataFrame:
     give no rows and leave the rest untouched.
     """
     docs = with_path_parts(landed.where(_is_provider_json(F.col("path"))))
-    doc = F.try_parse_json(F.col("content"))
-    parsed = docs.select("path", "provider", "endpoint", doc.alias("doc"))
+    parsed = docs.select("path", "provider", "endpoint", _doc(landed).alias("doc"))
     main_a = V.array_of(F.col("doc"), _MAIN_KEY_A)
     main_b = F.try_variant_get(F.col("doc"), F.concat(F.lit("$."), F.col("endpoint")), "array<variant>")
     arr = F.when(F.col("provider") == "api_football", main_a).otherwise(main_b)
@@ -86,7 +102,7 @@ def nested_elements(landed: DataFrame) -> DataFrame:
 
 def _schedule_docs(landed: DataFrame, suffix: str) -> DataFrame:
     return (landed.where(F.col("path").startswith(SCHEDULE_ROOT) & F.col("path").endswith(suffix))
-            .select("path", F.try_parse_json(F.col("content")).alias("doc")))
+            .select("path", _doc(landed).alias("doc")))
 
 
 SCHEDULE_TEAM_FIELDS = ("name", "name_normalised", "continent", "fifa_code", "group", "confed")
