@@ -256,7 +256,7 @@ def tournament_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _check(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        layers = _layers(spark, root)
+        layers = Layers.from_folder(spark, root, materialise="log")
         checks = quality.check_queries(layers, lambda: ledger.source_ingestion_ledger(layers.raw, layers.run))
         return checks[name]()
     job.__name__ = name

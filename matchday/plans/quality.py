@@ -73,8 +73,14 @@ def match_id_present_for_match_events(events: DataFrame) -> DataFrame:
 
 
 def team_id_exists_when_needed(events: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """Distinct incident team ids absent from dim_team. Written as a left join
+    on the dimension's key (one row per team id) and a null test, which keeps
+    the optimizer from copying the dimension into every source branch of an
+    unmaterialised log, as it does when pushing an anti join down."""
     teams = events.where(F.col("team_id").isNotNull()).select("team_id").distinct()
-    return teams.join(dim_team.select("team_id"), "team_id", "left_anti")
+    known = dim_team.select(F.col("team_id").alias("_known")).where(F.col("_known").isNotNull())
+    return (teams.join(known, F.col("team_id") == F.col("_known"), "left")
+            .where(F.col("_known").isNull()).select("team_id"))
 
 
 def match_has_two_different_teams(matches: DataFrame) -> DataFrame:
