@@ -89,7 +89,10 @@ def enforce_contract(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ landing zone
 
 def scan_json_records(spark: SparkSession, root: str) -> DataFrame:
-    return landing.schedule_team_records(_raw(spark, root).landed_files)
+    """Schedule team records; documents that are not arrays are logged by path."""
+    landed = _raw(spark, root).landed_files
+    landing.report_schedule_team_errors(landed)
+    return landing.schedule_team_records(landed)
 
 
 def scan_json_wrapped(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,16 @@ shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import text
 from matchday.functions import variant as V
 
+_log = logging.getLogger(__name__)
+
 PROVIDER_ROOTS = ("landing/api_football/", "landing/football_data/")
 SCHEDULE_ROOT = "landing/schedule/"
 
@@ -129,6 +133,21 @@ def schedule_team_errors(landed: DataFrame) -> DataFrame:
         "path", F.concat(F.lit("not a JSON array: "), F.col("path")).alias("error"))
 
 
+def report_schedule_team_errors(landed: DataFrame, limit: int = 100) -> int:
+    """Log every schedule teams document that is not a JSON array, by path.
+
+    Returns how many there are. At most ``limit`` paths (the first in path
+    order) are brought to the driver for the log; the count covers all.
+    """
+    errors = schedule_team_errors(landed)
+    count = errors.count()
+    for row in errors.orderBy("path").limit(limit).collect():
+        _log.error("schedule teams document skipped: %s", row["error"])
+    if count > limit:
+        _log.error("... and %d more schedule teams documents skipped", count - limit)
+    return count
+
+
 def schedule_match_records(landed: DataFrame) -> DataFrame:
     """One row per object element of each schedule document's 'matches' array."""
     docs = _schedule_docs(landed, "/matches.json")

@@ -143,3 +143,16 @@ def test_catalogue_and_audit(landed):
 def test_nested_elements_keep_siblings(landed):
     el = landing.nested_elements(landed).where(f"path = '{A_SET}/teams.json'").orderBy("position").collect()
     assert [r["element_kind"] for r in el] == ["object", "string", "object", "object"]
+
+
+def test_schedule_teams_errors_are_reported(spark, caplog):
+    # Made-up schedule documents: one array, one object of the wrong shape.
+    rows = [("landing/schedule/e_1/teams.json", datetime(2026, 7, 1), 10, '[{"name": "A", "fifa_code": 7}, 3]'),
+            ("landing/schedule/e_2/teams.json", datetime(2026, 7, 1), 10, '{"teams": "not an array"}')]
+    landed = spark.createDataFrame(rows, "path string, modified_at timestamp, size bigint, content string")
+    recs = landing.schedule_team_records(landed).collect()
+    assert [(r["path"], r["position"], r["name"], r["fifa_code"]) for r in recs] == \
+        [("landing/schedule/e_1/teams.json", 1, "A", "7")]
+    with caplog.at_level("ERROR"):
+        assert landing.report_schedule_team_errors(landed) == 1
+    assert "landing/schedule/e_2/teams.json" in caplog.text
