@@ -74,6 +74,23 @@ def raw_payloads(landed: DataFrame) -> DataFrame:
     )
 
 
+# The same catalogue in DuckDB SQL over the landed_files table.
+RAW_PAYLOADS_SQL = """
+SELECT path,
+       split_part(path, '/', 2) AS provider,
+       CASE WHEN len(string_split(path, '/')) >= 4 THEN string_split(path, '/')[-2] END AS document_set,
+       lower(regexp_replace(string_split(path, '/')[-1], '\\.[^.]*$', '')) AS endpoint,
+       coalesce(json_valid(content), false) AS parses,
+       CASE WHEN coalesce(json_valid(content), false) THEN
+            CASE json_type(content::JSON) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'scalar' END
+       END AS top_level,
+       size
+FROM landed_files
+WHERE (starts_with(path, 'landing/api_football/') OR starts_with(path, 'landing/football_data/'))
+  AND lower(path) LIKE '%.json'
+"""
+
+
 def provider_documents(landed: DataFrame, provider: str, endpoint: str) -> DataFrame:
     """Parsing documents of one provider endpoint: path, document_set, doc."""
     docs = with_path_parts(landed.where(
