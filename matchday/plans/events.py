@@ -172,11 +172,10 @@ def history_sides(df: DataFrame) -> DataFrame:
         return F.when(F.col(code).isNotNull() & (F.col(code) != ""), F.col(code)).otherwise(F.col(ident))
     hs, as_ = text.lenient_int("home_team_score"), text.lenient_int("away_team_score")
     home, away = side("home_team_code", "home_team_id"), side("away_team_code", "away_team_id")
-    return (df.withColumn("_home", home).withColumn("_away", away)
-            .withColumn("_hs", hs).withColumn("_as", as_)
-            .withColumn("_winner", text.clean_text(
-                text.match_winner(F.col("_hs"), F.col("_as"), F.col("_home"), F.col("_away"))))
-            .withColumn("_year", text.extract_year("tournament_name", "tournament_id")))
+    staged = df.select("*", home.alias("_home"), away.alias("_away"), hs.alias("_hs"), as_.alias("_as"),
+                       text.extract_year("tournament_name", "tournament_id").alias("_year"))
+    winner = text.clean_text(text.match_winner(F.col("_hs"), F.col("_as"), F.col("_home"), F.col("_away")))
+    return staged.select("*", winner.alias("_winner"))
 
 
 def history_match_events(matches: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:

@@ -43,8 +43,8 @@ def _prefixed(prefix: str, value: Column) -> Column:
 
 def _elements(docs: DataFrame, array: Column) -> DataFrame:
     """Explode a per-document array, keeping the 1-based position."""
-    return docs.select("path", "document_set", "doc",
-                       F.posexplode(array).alias("pos", "e")).withColumn("position", (F.col("pos") + 1).cast("int"))
+    exploded = docs.select("path", "document_set", "doc", F.posexplode(array).alias("pos", "e"))
+    return exploded.select("*", (F.col("pos") + 1).cast("int").alias("position"))
 
 
 def _none_text(c: Column) -> Column:

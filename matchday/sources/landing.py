@@ -48,11 +48,12 @@ def with_path_parts(landed: DataFrame) -> DataFrame:
     """Add provider, document_set, file name and endpoint derived from the path."""
     seg = F.split(F.col("path"), "/")
     file_name = F.element_at(seg, -1)
-    return (landed
-            .withColumn("provider", F.element_at(seg, 2))
-            .withColumn("document_set", F.when(F.size(seg) >= 4, F.element_at(seg, -2)))
-            .withColumn("file_name", file_name)
-            .withColumn("endpoint", F.lower(F.regexp_replace(file_name, r"\.[^.]*$", ""))))
+    return landed.select(
+        "*",
+        F.element_at(seg, 2).alias("provider"),
+        F.when(F.size(seg) >= 4, F.element_at(seg, -2)).alias("document_set"),
+        file_name.alias("file_name"),
+        F.lower(F.regexp_replace(file_name, r"\.[^.]*$", "")).alias("endpoint"))
 
 
 def _is_provider_json(path: Column) -> Column:
