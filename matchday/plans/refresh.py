@@ -235,11 +235,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # -------------------------------------------------------------- incremental fold
 
+# Hash buckets of an incrementally merged table. A merge rewrites whole
+# buckets, so size this to the table: about one GB per bucket at scale. A
+# stored table must keep the count it was written with.
 UPSERT_BUCKETS = 64
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(UPSERT_BUCKETS)).cast("int")
+def _bucket(col: str, buckets: int = UPSERT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _store_buckets(df: DataFrame, path: str, checkpoint_fallback: str) -> None:
@@ -264,7 +267,8 @@ def fold_matches(log: DataFrame, match_ids: DataFrame) -> DataFrame:
 
 
 def fact_match_upsert(spark: SparkSession, root: str, cutoff: str = "2026-06-01T00:00:00Z",
-                      target: str | None = None, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+                      target: str | None = None, run: settings.RunParams = settings.DEFAULT_RUN,
+                      buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Build fact_match without the incidents that arrived after ``cutoff``,
     then merge those incidents in, refolding only the matches they touch.
 
@@ -277,19 +281,19 @@ def fact_match_upsert(spark: SparkSession, root: str, cutoff: str = "2026-06-01T
     late = F.col("received_at") > F.to_timestamp(F.lit(cutoff))
     before = RawInputs(spark, root)
     before._cache["feed_incidents"] = raw.feed_incidents.where(~late)
-    initial = canonical.fact_match(events.event_log(before, run)).withColumn("bucket", _bucket("match_id"))
+    initial = canonical.fact_match(events.event_log(before, run)).withColumn("bucket", _bucket("match_id", buckets))
     initial.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
     batch = raw.feed_incidents.where(late)
-    merge_incidents(spark, events.event_log(raw, run), batch, path, f"{target}/_checkpoints")
+    merge_incidents(spark, events.event_log(raw, run), batch, path, f"{target}/_checkpoints", buckets)
     return spark.read.parquet(path).select(*canonical.FACT_MATCH_COLUMNS)
 
 
 def merge_incidents(spark: SparkSession, log: DataFrame, batch: DataFrame, path: str,
-                    checkpoint_fallback: str) -> None:
+                    checkpoint_fallback: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Refold the matches a batch of incidents touches and store them."""
     touched = batch.select("match_id").distinct()
-    refolded = fold_matches(log, touched).withColumn("bucket", _bucket("match_id"))
+    refolded = fold_matches(log, touched).withColumn("bucket", _bucket("match_id", buckets))
     buckets = refolded.select("bucket").distinct()
     current = spark.read.parquet(path).join(buckets, "bucket", "left_semi")
     kept = current.join(touched.select(F.col("match_id").alias("_mid")),

@@ -39,12 +39,14 @@ INCIDENT_COLUMNS = [
     "related_player_id", "event_detail", "home_score", "away_score", "winner_team_id",
     "source_timestamp", "received_at",
 ]
+# Hash buckets of the stored tables; a batch rewrites the buckets it touches,
+# so size this to about one GB per bucket. Keep it fixed for a target.
 BUCKETS = 64
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _bucket(*cols: str) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(BUCKETS)).cast("int")
+def _bucket(*cols: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 def latest_version_order() -> Column:
@@ -84,8 +86,10 @@ class IncidentStream:
     """State and tables of one incident stream under ``target``."""
 
     def __init__(self, spark: SparkSession, root: str, target: str,
-                 run: settings.RunParams = settings.DEFAULT_RUN, with_standings: bool = True):
+                 run: settings.RunParams = settings.DEFAULT_RUN, with_standings: bool = True,
+                 buckets: int = BUCKETS):
         self.spark, self.root, self.target, self.run = spark, root, target, run
+        self.buckets = buckets
         self.with_standings = with_standings
         self.incidents_path = f"{target}/incidents"
         self.fact_path = f"{target}/fact_match"
@@ -106,23 +110,26 @@ class IncidentStream:
         }
         self._initialise()
 
+    def _b(self, *cols: str) -> Column:
+        return _bucket(*cols, buckets=self.buckets)
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.tables[path]).parquet(path)
 
     def _initialise(self) -> None:
         if self.with_standings and not _exists(self.spark, self.fact_path):
-            fm = canonical.fact_match(self.static_events).withColumn("bucket", _bucket("match_id"))
+            fm = canonical.fact_match(self.static_events).withColumn("bucket", self._b("match_id"))
             fm.write.mode("overwrite").partitionBy("bucket").parquet(self.fact_path)
             st = standings.group_standings(self._read(self.fact_path).drop("bucket"),
                                            self.dim_team, self.run.points)
-            (st.withColumn("bucket", _bucket(*standings.GROUP_KEY))
+            (st.withColumn("bucket", self._b(*standings.GROUP_KEY))
              .write.mode("overwrite").partitionBy("bucket").parquet(self.standings_path))
 
     # ------------------------------------------------------------ per batch
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        updates = batch.withColumn("bucket", _bucket("source_event_id")).checkpoint(eager=True)
+        updates = batch.withColumn("bucket", self._b("source_event_id")).checkpoint(eager=True)
         if not _exists(spark, self.incidents_path):
             updates.write.mode("overwrite").partitionBy("bucket").parquet(self.incidents_path)
         else:
@@ -142,7 +149,7 @@ class IncidentStream:
                .unionByName(events.feed_incident_events(incidents, self.run)))
         payload_id = F.get_json_object(F.col("payload_json"), "$.match_id")
         scoped = log.join(ids, payload_id.eqNullSafe(F.col("_mid")), "left_semi")
-        refolded = canonical.fact_match(scoped).withColumn("bucket", _bucket("match_id")).checkpoint(eager=True)
+        refolded = canonical.fact_match(scoped).withColumn("bucket", self._b("match_id")).checkpoint(eager=True)
         buckets = refolded.select("bucket").distinct()
         current = self._read(self.fact_path).join(buckets, "bucket", "left_semi")
         kept = current.join(ids, F.col("match_id").eqNullSafe(F.col("_mid")), "left_anti")
@@ -153,8 +160,8 @@ class IncidentStream:
                   .checkpoint(eager=True))
         scoped_facts = facts.join(groups, standings.GROUP_KEY, "left_semi")
         table = (standings.group_standings(scoped_facts, self.dim_team, self.run.points)
-                 .withColumn("bucket", _bucket(*standings.GROUP_KEY)).checkpoint(eager=True))
-        touched_buckets = groups.select(_bucket(*standings.GROUP_KEY).alias("bucket")).distinct()
+                 .withColumn("bucket", self._b(*standings.GROUP_KEY)).checkpoint(eager=True))
+        touched_buckets = groups.select(self._b(*standings.GROUP_KEY).alias("bucket")).distinct()
         current = self._read(self.standings_path).join(touched_buckets, "bucket", "left_semi")
         kept = current.join(groups, standings.GROUP_KEY, "left_anti")
         _replace_buckets(spark, kept.unionByName(table.select(*kept.columns)), self.standings_path)
