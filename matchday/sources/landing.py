@@ -143,6 +143,24 @@ def schedule_team_records(landed: DataFrame, keep_element: bool = False) -> Data
     return rows.select(*cols)
 
 
+def _sql_scalar_field(f: str) -> str:
+    v = f"json_extract(e, '$.\"{f}\"')"
+    return (f"CASE WHEN json_type({v}) IN ('OBJECT', 'ARRAY') THEN NULL "
+            f"ELSE json_extract_string(e, '$.\"{f}\"') END AS \"{f}\"")
+
+
+# The same records in DuckDB SQL over the landed_files table.
+SCHEDULE_TEAM_RECORDS_SQL = (
+    "WITH docs AS (SELECT path, content::JSON AS doc FROM landed_files "
+    "WHERE starts_with(path, 'landing/schedule/') AND suffix(path, '/teams.json') "
+    "AND coalesce(json_valid(content), false) AND json_type(content::JSON) = 'ARRAY'), "
+    "elements AS (SELECT path, i + 1 AS position, json_extract(doc, '$[' || i || ']') AS e "
+    "FROM docs, range(CAST(json_array_length(doc) AS BIGINT)) t(i)) "
+    "SELECT path, CAST(position AS INTEGER) AS position, "
+    + ", ".join(_sql_scalar_field(f) for f in SCHEDULE_TEAM_FIELDS)
+    + " FROM elements WHERE json_type(e) = 'OBJECT'")
+
+
 def schedule_team_errors(landed: DataFrame) -> DataFrame:
     """Schedule teams documents that are not a JSON array, named by path."""
     docs = _schedule_docs(landed, "/teams.json")
