@@ -15,6 +15,8 @@ from matchday import settings
 # line and paragraph separators, and the file/group/record/unit separators.
 _WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _OUTER_WS = f"^{_WS}+|{_WS}+$"
+# The same white space as an RE2 class, for the DuckDB reference SQL.
+WS_RE2 = r"[\t\n\x0b\f\r \x{1c}-\x{1f}\x{85}\pZ]"
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _YEAR = r"(19|20)[0-9]{2}"

@@ -143,10 +143,14 @@ def schedule_team_records(landed: DataFrame, keep_element: bool = False) -> Data
     return rows.select(*cols)
 
 
-def _sql_scalar_field(f: str) -> str:
-    v = f"json_extract(e, '$.\"{f}\"')"
+def _sql_text(f: str, node: str = "e") -> str:
+    v = f"json_extract({node}, '$.\"{f}\"')"
     return (f"CASE WHEN json_type({v}) IN ('OBJECT', 'ARRAY') THEN NULL "
-            f"ELSE json_extract_string(e, '$.\"{f}\"') END AS \"{f}\"")
+            f"ELSE json_extract_string({node}, '$.\"{f}\"') END")
+
+
+def _sql_scalar_field(f: str) -> str:
+    return f'{_sql_text(f)} AS "{f}"'
 
 
 # The same records in DuckDB SQL over the landed_files table.
@@ -198,6 +202,29 @@ def schedule_match_records(landed: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+def _sql_match_field(f: str) -> str:
+    value = _sql_text(f)
+    if f == "num":
+        ws = text.WS_RE2
+        s = f"regexp_replace({value}, '^{ws}+|{ws}+$', '', 'g')"
+        value = f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER) END"
+    return f'{value} AS "{f}"'
+
+
+# The same records in DuckDB SQL over the landed_files table.
+SCHEDULE_MATCH_RECORDS_SQL = (
+    "WITH docs AS (SELECT path, content::JSON AS doc FROM landed_files "
+    "WHERE starts_with(path, 'landing/schedule/') AND suffix(path, '/matches.json') "
+    "AND coalesce(json_valid(content), false) AND json_type(content::JSON) = 'OBJECT' "
+    "AND json_type(json_extract(content::JSON, '$.matches')) = 'ARRAY'), "
+    "elements AS (SELECT path, " + _sql_text("name", "doc") + " AS name, i + 1 AS position, "
+    "json_extract(doc, '$.matches[' || i || ']') AS e "
+    "FROM docs, range(CAST(json_array_length(json_extract(doc, '$.matches')) AS BIGINT)) t(i)) "
+    "SELECT path, name, CAST(position AS INTEGER) AS position, "
+    + ", ".join(_sql_match_field(f) for f in SCHEDULE_MATCH_FIELDS)
+    + " FROM elements WHERE json_type(e) = 'OBJECT'")
+
+
 def file_inventory(landed: DataFrame, root: str = "landing/schedule") -> DataFrame:
     """Relative paths of the .json/.csv files under a root (suffix in any case).
 
