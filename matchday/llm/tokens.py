@@ -36,6 +36,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+def _latin(text: str) -> bool:
+    """Whether all letters are of Latin-1, where lower case depends on no neighbour."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class _Known(dict):
     """Word -> position in the encoder's tables; unknown words are encoded on first use."""
 
@@ -87,11 +96,13 @@ class WordEncoder:
 
     def _learn(self, word: str, before: str) -> int:
         plain = self._direct and _PLAIN.fullmatch(word)
-        if plain:
+        if plain and len(plain[1]) == len(word):
+            ids = self._letters_only(self._space if before else "", word)
+        elif plain:
             letters, mark, below, last = plain.groups()
-            ids = self._letters_only(self._space if before else "", letters) + self._marks[mark]
+            ids = self._known_ids((self._inner if before else self._first)[letters]) + self._marks[mark]
             if below:
-                ids += self._marks["\n"] + self._letters_only("", below) + self._marks[last]
+                ids += self._marks["\n"] + self._known_ids(self._first[below]) + self._marks[last]
         else:
             ids = self._whole(before + word)
         self._starts.append(len(self._ids))
@@ -101,12 +112,18 @@ class WordEncoder:
         self._ids.extend(ids)
         return len(self._starts) - 1
 
+    def _known_ids(self, place: int) -> list[int]:
+        start = self._starts[place]
+        return self._ids[start:start + self._sizes[place]].tolist()
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as unsigned 32-bit integers."""
         if not text:
             return np.zeros(0, np.uint32)
         if len(self._starts) > self.max_words:
             self._forget()
+        if self._lower and _latin(text):
+            text = text.lower()  # so that fewer words are different
         parts = text.split(" ")
         places = self._places(parts)
         if np.frombuffer(self._open, np.int8)[places[:-1]].any():
