@@ -133,10 +133,15 @@ def match_winner(home_score: Column, away_score: Column, home: Column, away: Col
             .when(away_score > home_score, away))
 
 
+# A decimal number, with an exponent or without.
+DECIMAL_TEXT = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
 def canonical_int_like(c: Column | str) -> Column:
     """'2006.0', ' 2006 ' and 2006 all become '2006'; other text is stripped."""
     s = strip(col_of(c).cast("string"))
-    d = s.try_cast("double")
+    # Casts alone would also read 2D or 1F as numbers.
+    d = F.when(s.rlike(f"^{DECIMAL_TEXT}$"), s.try_cast("double"))
     as_decimal_text = F.when(s.rlike(_INT_TEXT), s.try_cast("decimal(38,0)").cast("string"))
     from_double = F.when(d.isNotNull() & ((d % 1) == 0), d.try_cast("decimal(38,0)").cast("string"))
     return F.when(s.isNull() | (s == ""), F.lit(None).cast("string")).otherwise(

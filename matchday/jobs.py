@@ -27,6 +27,20 @@ def _layers(spark: SparkSession, root: str, reuse: bool = False) -> Layers:
     return Layers.from_folder(spark, root, materialise="all" if reuse else "scoped")
 
 
+# Tables that this application serves, by application and input folder.
+_served: dict[tuple[str, str], Layers] = {}
+
+
+def _serving(spark: SparkSession, root: str) -> Layers:
+    """The stored tables that read queries use. A table is built and written
+    when the first query asks for it; later queries of the application read
+    the files. A full refresh of the input makes the next query build anew."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _served:
+        _served[key] = Layers.from_folder(spark, root, materialise="tables")
+    return _served[key]
+
+
 def _raw(spark: SparkSession, root: str) -> RawInputs:
     return RawInputs(spark, root)
 
@@ -328,31 +342,36 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ serving
 
 def dynamic_filter(spark: SparkSession, root: str) -> DataFrame:
-    return serving.dynamic_filter(_layers(spark, root).fact_match,
+    return serving.dynamic_filter(_serving(spark, root).fact_match,
                                   {"competition_year": "2026.0", "status": "FINISHED", "no_such_column": "x"})
 
 
 def tournament_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return serving.tournament_catalog(_layers(spark, root).fact_match)
+    return serving.tournament_catalog(_serving(spark, root).fact_match)
 
 
 def standings_query(spark: SparkSession, root: str) -> DataFrame:
-    return serving.standings_query(_layers(spark, root).mart_group_standings)
+    return serving.standings_query(_serving(spark, root).mart_group_standings)
 
 
 def matches_query(spark: SparkSession, root: str) -> DataFrame:
-    return serving.matches_query(_layers(spark, root).mart_match_center)
+    return serving.matches_query(_serving(spark, root).mart_match_center)
 
 
 def match_detail(spark: SparkSession, root: str) -> DataFrame:
-    return serving.match_detail(_layers(spark, root).mart_match_center, "FX00-0000001")
+    return serving.match_detail(_serving(spark, root).mart_match_center, "FX00-0000001")
 
 
 def teams_query(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = _serving(spark, root)
     return serving.teams_query(layers.mart_team_performance, layers.dim_team)
 
 
+def team_profile(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    return serving.team_profile(layers.dim_team, layers.mart_team_performance, layers.fact_match)
+
+
 def tournament_kpis(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, root, reuse=True)
     failed = sum(1 for _, n in _report_counts(layers) if n > 0)
@@ -360,27 +379,27 @@ def tournament_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return serving.matches_by_status(_layers(spark, root).mart_match_center)
+    return serving.matches_by_status(_serving(spark, root).mart_match_center)
 
 
 def standings_board(spark: SparkSession, root: str) -> DataFrame:
-    return serving.standings_board(_layers(spark, root).mart_group_standings, group_id="All")
+    return serving.standings_board(_serving(spark, root).mart_group_standings, group_id="All")
 
 
 def fixture_list(spark: SparkSession, root: str) -> DataFrame:
-    return serving.fixture_list(_layers(spark, root).mart_match_center, group_id="All", team_id="All")
+    return serving.fixture_list(_serving(spark, root).mart_match_center, group_id="All", team_id="All")
 
 
 def team_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return serving.team_leaderboard(_layers(spark, root).mart_team_performance, team_id="All")
+    return serving.team_leaderboard(_serving(spark, root).mart_team_performance, team_id="All")
 
 
 def tournament_options(spark: SparkSession, root: str) -> DataFrame:
-    return serving.tournament_options(_layers(spark, root).mart_group_standings)
+    return serving.tournament_options(_serving(spark, root).mart_group_standings)
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
-    return serving.facet_values(_layers(spark, root).mart_match_center, "group_id")
+    return serving.facet_values(_serving(spark, root).mart_match_center, "group_id")
 
 
 # ------------------------------------------------------------ files and publishing
@@ -402,6 +421,7 @@ def sink_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    _served.pop((spark.sparkContext.applicationId, root.rstrip("/")), None)
     return refresh.full_refresh(spark, root)
 
 
@@ -435,12 +455,12 @@ def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ extensions
 
 def head_to_head_standings(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = _serving(spark, root)
     return analysis.head_to_head_standings(layers.fact_match, layers.dim_team, layers.fact_match_event)
 
 
 def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root)
+    layers = _serving(spark, root)
     return analysis.team_crosswalk(layers.dim_team, layers.raw.history_teams)
 
 

@@ -45,9 +45,13 @@ def head_to_head_standings(fact_match: DataFrame, dim_team: DataFrame,
     for etype, pts in FAIR_PLAY_POINTS.items():
         expr = F.when(F.col("event_type") == etype, F.lit(pts))
         cards = expr if cards is None else cards.when(F.col("event_type") == etype, F.lit(pts))
-    fair = (fact_match_event.where(F.col("event_type").isin(*FAIR_PLAY_POINTS) & F.col("team_id").isNotNull())
-            .join(group_of_match, "match_id")
-            .groupBy(*key, "team_id").agg(F.sum(cards.otherwise(0)).cast("bigint").alias("fair_play_points")))
+    # Repeats and corrections of a card share its event id. Cards are summed per
+    # match before the join, so a match with very many events is one row a team.
+    per_match = (fact_match_event.where(F.col("event_type").isin(*FAIR_PLAY_POINTS) & F.col("team_id").isNotNull())
+                 .groupBy("match_id", "team_id", "event_type").agg(F.count_distinct("event_id").alias("n"))
+                 .groupBy("match_id", "team_id").agg(F.sum(cards * F.col("n")).alias("points")))
+    fair = (per_match.join(group_of_match, "match_id")
+            .groupBy(*key, "team_id").agg(F.sum("points").cast("bigint").alias("fair_play_points")))
 
     full = (table.join(mini, [*key, "team_id"], "left").join(fair, [*key, "team_id"], "left")
             .fillna(0, subset=["h2h_points", "h2h_goal_difference", "h2h_goals_for", "fair_play_points"]))

@@ -160,7 +160,7 @@ def fact_match(log: DataFrame) -> DataFrame:
     """Fold lifecycle events into one row per payload match_id.
 
     Events are ordered by source priority, then furthest stage, latest
-    source timestamp and event id; each column takes its first non-null
+    source timestamp, event id and payload; each column takes its first non-null
     value in that order. Status is FINISHED once any source finished the
     match, LIVE when the furthest stage is 'started', else the first status.
     """
@@ -172,9 +172,9 @@ def fact_match(log: DataFrame) -> DataFrame:
     flat = events.select(
         *[F.col("p")[c].alias(c) for c in fields],
         F.coalesce(F.col("p")["status"], F.lit("SCHEDULED")).alias("_status"),
-        stage.alias("_stage"), "source_name", "source_timestamp", "event_id")
+        stage.alias("_stage"), "source_name", "source_timestamp", "event_id", "payload_json")
     order = ordering(text.source_priority(F.col("source_name")), -F.col("_stage"),
-                     text.latest_first(F.col("source_timestamp")), F.col("event_id"))
+                     text.latest_first(F.col("source_timestamp")), F.col("event_id"), F.col("payload_json"))
     value_cols = [c for c in fields if c not in ("match_id", "status")]
     folded = first_non_null(
         flat, ["match_id"], order, value_cols,

@@ -169,12 +169,13 @@ def history_player_events(players: DataFrame, run: settings.RunParams = settings
 def history_sides(df: DataFrame) -> DataFrame:
     """Add home/away sides (code, else id), lenient scores and the winner."""
     def side(code: str, ident: str):
-        return F.when(F.col(code).isNotNull() & (F.col(code) != ""), F.col(code)).otherwise(F.col(ident))
+        return F.when(text.strip(F.col(code)) != "", F.col(code)).otherwise(F.col(ident))
     hs, as_ = text.lenient_int("home_team_score"), text.lenient_int("away_team_score")
     home, away = side("home_team_code", "home_team_id"), side("away_team_code", "away_team_id")
     staged = df.select("*", home.alias("_home"), away.alias("_away"), hs.alias("_hs"), as_.alias("_as"),
                        text.extract_year("tournament_name", "tournament_id").alias("_year"))
-    winner = text.clean_text(text.match_winner(F.col("_hs"), F.col("_as"), F.col("_home"), F.col("_away")))
+    winner = text.null_if_sentinel(
+        text.strip(text.match_winner(F.col("_hs"), F.col("_as"), F.col("_home"), F.col("_away"))), ("none", "nan"))
     return staged.select("*", winner.alias("_winner"))
 
 

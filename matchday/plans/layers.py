@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday import settings
 from matchday.plans import canonical, events, marts, standings
+from matchday.scratch import written
 from matchday.sources import landing
 from matchday.sources.tables import RawInputs
 
@@ -26,10 +27,12 @@ class Layers:
     ``materialise`` chooses how layers are built: ``"scoped"`` builds each
     canonical table from a log holding only the event types it reads (the
     other sources are not even planned, nothing is checkpointed); ``"log"``
-    checkpoints the whole event log once and builds every layer from it;
-    ``"all"`` checkpoints every layer, for jobs such as the quality report
-    that read each layer several times; ``None`` keeps everything lazy over
-    the whole log.
+    writes the whole event log once and builds every layer from it; ``"all"``
+    writes every layer, for jobs such as the quality report that read each
+    layer several times; ``"tables"`` writes every layer but builds it from a
+    scoped log, for queries that serve single tables; ``None`` keeps
+    everything lazy over the whole log. Layers are written as Parquet in the
+    cluster's shared folder, so readers prune columns and push filters down.
     """
 
     raw: RawInputs
@@ -45,12 +48,7 @@ class Layers:
     def _keep(self, df: DataFrame, log: bool = False) -> DataFrame:
         if self.materialise in (None, "scoped") or (self.materialise == "log" and not log):
             return df
-        sc = self.spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            # No shared checkpoint folder configured: use one under the warehouse.
-            sc.setCheckpointDir(self.spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-                                + "/matchday/_checkpoints")
-        return df.checkpoint(eager=True)
+        return written(df, "layer")
 
     @property
     def spark(self) -> SparkSession:
@@ -65,7 +63,7 @@ class Layers:
 
     def log_of(self, types: set[str]) -> DataFrame:
         """The events of the given types: a scoped plan, or the whole log."""
-        if self.materialise == "scoped" and "event_log" not in self.__dict__:
+        if self.materialise in ("scoped", "tables") and "event_log" not in self.__dict__:
             return events.event_log(self.raw, self.run, types)
         return self.event_log
 
@@ -96,7 +94,7 @@ class Layers:
 
     @cached_property
     def mart_group_standings(self) -> DataFrame:
-        return marts.mart_group_standings(self.group_standings)
+        return self._keep(marts.mart_group_standings(self.group_standings))
 
     @cached_property
     def mart_match_center(self) -> DataFrame:

@@ -61,7 +61,7 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
             parts.append(_stage(name, counted, detail, f"{raw.root}", run))
         except AnalysisException as exc:
             parts.append(_static(spark, name, "skipped" if _is_missing(exc) else "failed",
-                                 str(exc).splitlines()[0][:500], run))
+                                 str(exc), run))
 
     stage("sample_teams", lambda: raw.feed_teams)
     stage("sample_fixtures", lambda: raw.feed_fixtures)
@@ -107,7 +107,7 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
     except AnalysisException as exc:
         status = "skipped" if _is_missing(exc) else "failed"
         for provider in settings.PROVIDER_SOURCES:
-            parts.append(_static(spark, f"{provider}_normalization", status, str(exc).splitlines()[0][:500], run))
+            parts.append(_static(spark, f"{provider}_normalization", status, str(exc), run))
 
     out = parts[0]
     for p in parts[1:]:

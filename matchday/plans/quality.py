@@ -242,20 +242,23 @@ DETAIL_COLUMNS = {
     "event_type_valid": "event_type",
     "api_matches_have_canonical_status": "status",
 }
-DETAIL_LIMIT = 10
+# How many values a rule names; the others name every one.
+DETAIL_LIMITS = {"team_id_exists_when_needed": 10}
 
 
 def violation_details(checks: dict[str, Callable[[], DataFrame]],
                       counts: list[tuple[str, int]]) -> dict[str, str]:
-    """First offenders of the failed rules listed in DETAIL_COLUMNS."""
+    """The offending values of the failed rules listed in DETAIL_COLUMNS."""
     details = {}
     for name, n in counts:
         if n > 0 and name in DETAIL_COLUMNS:
             col = DETAIL_COLUMNS[name]
-            first = (checks[name]().select(F.col(col).cast("string").alias("v"))
-                     .orderBy(F.col("v").asc_nulls_first()).limit(DETAIL_LIMIT).collect())
-            shown = ", ".join("null" if r["v"] is None else r["v"] for r in first)
-            details[name] = f"{n} violating row(s); first: {shown}"
+            values = (checks[name]().select(F.col(col).cast("string").alias("v")).distinct()
+                      .orderBy(F.col("v").asc_nulls_first()))
+            limit = DETAIL_LIMITS.get(name)
+            rows = (values.limit(limit) if limit else values).collect()
+            shown = ", ".join("null" if r["v"] is None else r["v"] for r in rows)
+            details[name] = f"{n} violating row(s); {'first' if limit else 'values'}: {shown}"
     return details
 
 

@@ -18,6 +18,7 @@ from matchday import settings
 from matchday.operators.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from matchday.plans import canonical, events, ledger, quality, standings
 from matchday.plans.layers import Layers
+from matchday.scratch import scratch_folder
 from matchday.sources import landing
 from matchday.sources.tables import RawInputs
 
@@ -72,10 +73,10 @@ def input_target(spark: SparkSession, root: str, name: str) -> str:
     return f"{default_target(spark)}/inputs/{digest}/{name}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's checkpoint folder; set one only when none is configured."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(fallback)
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
 def table_name(table: str, namespaces: Mapping[str, str] = PUBLISHED_TABLES) -> str:
@@ -167,7 +168,7 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     target = target or default_target(spark)
     layers = Layers(RawInputs(spark, root), run)
     # Parse the landing zone once; every adapter reads the parsed documents.
-    ensure_checkpoint_dir(spark, f"{target}/_checkpoints")
+    ensure_checkpoint_dir(spark)
     layers.raw._cache["landed_files"] = landing.parsed(layers.raw.landed_files).checkpoint(eager=True)
     ledger_path = f"{target}/ingestion_runs"
     # The ledger starts afresh with every full run; each stage appends its row.
@@ -210,19 +211,19 @@ def per_source_refresh(spark: SparkSession, root: str, source_name: str = "histo
                        target: str | None = None, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     """Rebuild one source's events, replacing only its partition of the log.
 
-    The log is stored partitioned by source_name; a dynamic partition
-    overwrite rewrites just the chosen source's folder and leaves the other
-    sources' files untouched. The first call writes the whole log.
+    The log is stored partitioned by source_name, so just the chosen source's
+    folder is rewritten and the other sources' files stay untouched. The first
+    call writes the whole log.
     """
     path = target or input_target(spark, root, "event_log")
     raw = RawInputs(spark, root)
     if not path_exists(spark, path):
         events.event_log(raw, run).write.mode("overwrite").partitionBy("source_name").parquet(path)
     fresh = events.source_events(raw, source_name, run).where(F.col("source_name") == source_name)
-    ensure_checkpoint_dir(spark, path + "_checkpoints")
+    ensure_checkpoint_dir(spark)
     staged = fresh.select(*ENVELOPE_COLUMNS).checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_name").parquet(path))
+    # The source's folder is replaced as a whole, so a source without events leaves none behind.
+    staged.drop("source_name").write.mode("overwrite").parquet(f"{path}/source_name={source_name}")
     stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     return stored.where(F.col("source_name") == source_name).select(*ENVELOPE_COLUMNS)
 
@@ -245,13 +246,13 @@ def _bucket(col: str, buckets: int = UPSERT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _store_buckets(df: DataFrame, path: str, checkpoint_fallback: str) -> None:
+def _store_buckets(df: DataFrame, path: str) -> None:
     """Replace only the buckets present in ``df`` under ``path``.
 
     The rows are checkpointed first so that the write never reads the folder
     it replaces, and replaying the same batch writes the same rows.
     """
-    ensure_checkpoint_dir(df.sparkSession, checkpoint_fallback)
+    ensure_checkpoint_dir(df.sparkSession)
     staged = df.checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
@@ -285,12 +286,12 @@ def fact_match_upsert(spark: SparkSession, root: str, cutoff: str = "2026-06-01T
     initial.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
     batch = raw.feed_incidents.where(late)
-    merge_incidents(spark, events.event_log(raw, run), batch, path, f"{target}/_checkpoints", buckets)
+    merge_incidents(spark, events.event_log(raw, run), batch, path, buckets)
     return spark.read.parquet(path).select(*canonical.FACT_MATCH_COLUMNS)
 
 
 def merge_incidents(spark: SparkSession, log: DataFrame, batch: DataFrame, path: str,
-                    checkpoint_fallback: str, buckets: int = UPSERT_BUCKETS) -> None:
+                    buckets: int = UPSERT_BUCKETS) -> None:
     """Refold the matches a batch of incidents touches and store them."""
     touched = batch.select("match_id").distinct()
     refolded = fold_matches(log, touched).withColumn("bucket", _bucket("match_id", buckets))
@@ -299,5 +300,5 @@ def merge_incidents(spark: SparkSession, log: DataFrame, batch: DataFrame, path:
     kept = current.join(touched.select(F.col("match_id").alias("_mid")),
                         F.col("match_id").eqNullSafe(F.col("_mid")), "left_anti")
     merged = kept.unionByName(refolded.select(*kept.columns))
-    _store_buckets(merged, path, checkpoint_fallback)
+    _store_buckets(merged, path)
 

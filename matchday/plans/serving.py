@@ -8,12 +8,14 @@ Spark pushes into the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from matchday.functions import text
 
@@ -34,18 +36,15 @@ def canonical_int_like_value(value: Any) -> str | None:
 
 
 def _float_text(s: str) -> str:
-    try:
-        f = float(s)
-    except ValueError:
-        return s
-    if f != f or f in (float("inf"), float("-inf")) or not f.is_integer():
-        return s
-    return str(int(f))
+    f = float(s) if re.fullmatch(text.DECIMAL_TEXT, s, re.ASCII) else float("nan")
+    return str(int(f)) if f.is_integer() else s
 
 
 def equals_canonical(df: DataFrame, column: str, value: Any) -> Column:
     target = canonical_int_like_value(value)
     dtype = df.schema[column].dataType
+    if isinstance(dtype, T.BooleanType):
+        return F.col(column) == F.lit(str(value).strip().lower()).try_cast("boolean")
     if isinstance(dtype, _INTEGRAL):
         try:
             return F.col(column) == F.lit(int(target))
@@ -112,6 +111,32 @@ def match_detail(center: DataFrame, match_id: str) -> DataFrame:
     return center.where(F.col("match_id") == F.lit(match_id))
 
 
+def team_profile(dim_team: DataFrame, performance: DataFrame, fact_match: DataFrame,
+                 team_id: str | None = None) -> DataFrame:
+    """A team's dimension row with its performances, latest first, and its number of matches.
+
+    Without ``team_id`` it gives every team. A team without performances has
+    one row; one that is not in ``dim_team`` has none.
+    """
+    teams = dim_team.select("team_id", "team_name", "country_code", "confederation", "group_id", "is_host",
+                            "source_name", "source_entity_id").where("team_id is not null")
+    if team_id is not None:
+        teams = teams.where(F.col("team_id") == F.lit(team_id))
+    # Each side of a match once, so a team that meets itself counts the match once.
+    sides = fact_match.select("match_id", F.explode(F.array_distinct(F.array("home_team_id", "away_team_id"))).alias("team_id"))
+    matches = sides.groupBy("team_id").agg(F.count_distinct("match_id").alias("match_count"))
+    latest = Window.partitionBy("team_id").orderBy(
+        F.col("competition_year").desc_nulls_last(), F.col("points").desc_nulls_last(),
+        F.col("goal_difference").desc_nulls_last(), F.col("tournament_id").asc_nulls_last())
+    numbered = performance.select(
+        "team_id", F.row_number().over(latest).cast("int").alias("performance_no"), "tournament_id", "competition_year",
+        "groups_played", "matches_played", "wins", "draws", "losses", "goals_for", "goals_against", "goal_difference",
+        "points", "best_rank_in_group")
+    return (teams.join(matches, "team_id", "left")
+            .select(*teams.columns, F.coalesce("match_count", F.lit(0)).alias("match_count"))
+            .join(numbered, "team_id", "left"))
+
+
 def teams_query(performance: DataFrame, dim_team: DataFrame, tournament_id=None, competition_year=None,
                 team_id=None) -> DataFrame:
     df = dynamic_filter(performance, {"tournament_id": tournament_id, "competition_year": competition_year,

@@ -25,6 +25,7 @@ SCHEDULE_ROOT = "landing/schedule/"
 # Main array of each provider document: provider A wraps everything in
 # 'response'; provider B names the array after the endpoint.
 _MAIN_KEY_A = "response"
+_MAIN_KEYS_B = ("matches", "teams", "standings")
 
 
 def parsed(landed: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def nested_elements(landed: DataFrame) -> DataFrame:
     docs = with_path_parts(landed.where(_is_provider_json(F.col("path"))))
     parsed = docs.select("path", "provider", "endpoint", _doc(landed).alias("doc"))
     main_a = V.array_of(F.col("doc"), _MAIN_KEY_A)
-    main_b = F.try_variant_get(F.col("doc"), F.concat(F.lit("$."), F.col("endpoint")), "array<variant>")
+    main_b = F.coalesce(*[F.when(F.col("endpoint") == key, V.array_of(F.col("doc"), key)) for key in _MAIN_KEYS_B])
     arr = F.when(F.col("provider") == "api_football", main_a).otherwise(main_b)
     exploded = parsed.select("path", F.posexplode(arr).alias("pos", "element"))
     return exploded.select(
@@ -173,18 +174,15 @@ def schedule_team_errors(landed: DataFrame) -> DataFrame:
         "path", F.concat(F.lit("not a JSON array: "), F.col("path")).alias("error"))
 
 
-def report_schedule_team_errors(landed: DataFrame, limit: int = 100) -> int:
+def report_schedule_team_errors(landed: DataFrame) -> int:
     """Log every schedule teams document that is not a JSON array, by path.
 
-    Returns how many there are. At most ``limit`` paths (the first in path
-    order) are brought to the driver for the log; the count covers all.
+    Returns how many there are. They come to the log one partition at a time.
     """
-    errors = schedule_team_errors(landed)
-    count = errors.count()
-    for row in errors.orderBy("path").limit(limit).collect():
+    count = 0
+    for row in schedule_team_errors(landed).orderBy("path").toLocalIterator():
         _log.error("schedule teams document skipped: %s", row["error"])
-    if count > limit:
-        _log.error("... and %d more schedule teams documents skipped", count - limit)
+        count += 1
     return count
 
 

@@ -94,7 +94,7 @@ class IncidentStream:
         self.incidents_path = f"{target}/incidents"
         self.fact_path = f"{target}/fact_match"
         self.standings_path = f"{target}/standings"
-        ensure_checkpoint_dir(spark, f"{target}/_checkpoints")
+        ensure_checkpoint_dir(spark)
         from matchday.sources.tables import RawInputs
         raw = RawInputs(spark, root)
         # Static part of the flat feed: registered teams and scheduled fixtures.
