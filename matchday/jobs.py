@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import (analysis, cleansing, events, ledger, marts, providers, quality, refresh,
+from matchday.plans import (analysis, cleansing, crosswalk, events, incident_reports, ledger, marts, providers, quality, refresh,
                             serving, standings)
 from matchday.plans.layers import Layers
 from matchday.sources import files, landing
@@ -461,7 +461,38 @@ def head_to_head_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     layers = _serving(spark, root)
-    return analysis.team_crosswalk(layers.dim_team, layers.raw.history_teams)
+    return crosswalk.team_crosswalk(layers.dim_team, crosswalk.registrations(layers.raw))
+
+
+def crosswalk_standings(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    matches = crosswalk.canonical_matches(layers.fact_match, crosswalk.registrations(layers.raw))
+    return standings.group_standings(matches, layers.dim_team)
+
+
+def standings_history(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    return standings.standings_history(layers.fact_match, layers.dim_team)
+
+
+def _final_incidents(raw: RawInputs) -> DataFrame:
+    return incident_reports.final_incidents(incidents.latest_versions(raw.feed_incidents),
+                                            providers.provider_a_events(raw.landed_files))
+
+
+def fair_play_table(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    return incident_reports.fair_play_table(_final_incidents(layers.raw), layers.fact_match, layers.dim_team)
+
+
+def player_performance(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    return incident_reports.player_performance(_final_incidents(layers.raw), layers.fact_match, layers.dim_player)
+
+
+def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    layers = _serving(spark, root)
+    return incident_reports.score_reconciliation(_final_incidents(layers.raw), layers.fact_match)
 
 
 def approx_source_contribution(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Extensions over the standings and dimensions: head-to-head tie-breaks, a
-cross-source team crosswalk, and sketch-based contribution counts."""
+"""Extensions over the standings and dimensions: head-to-head tie-breaks
+and sketch-based contribution counts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday import settings
-from matchday.functions import text
 from matchday.operators import league
 from matchday.plans import standings as st
 
@@ -64,39 +63,6 @@ def head_to_head_standings(fact_match: DataFrame, dim_team: DataFrame,
         "fair_play_points", "rank_in_group")
 
 
-def team_crosswalk(dim_team: DataFrame, history_teams: DataFrame) -> DataFrame:
-    """Map every team id of every source to one canonical team id.
-
-    The three-letter code is the shared identity: the flat feed plays under
-    it, history carries it beside its own ids, providers publish it as the
-    team code. A team whose code is unknown is matched by an exact name that
-    maps to a single code; anything else stays unmatched under its own id.
-    """
-    code = F.upper(text.clean_text(F.col("country_code")))
-    own = F.upper(text.clean_text(F.col("team_id")))
-    codes = (dim_team.where(F.col("source_name") == "sample").select(own.alias("code"))
-             .unionByName(history_teams.select(F.upper(text.clean_text("team_code")).alias("code")))
-             .where(F.col("code").isNotNull()).distinct())
-    hist = history_teams.select(F.col("team_id").alias("_hid"),
-                                F.upper(text.clean_text("team_code")).alias("_hcode"))
-    rows = (dim_team.select("source_name", "team_id", "team_name", code.alias("_code"), own.alias("_own"))
-            .join(hist, F.col("team_id") == F.col("_hid"), "left"))
-    known = codes.select(F.col("code").alias("_known"))
-    by_code = F.coalesce(F.col("_hcode"), F.col("_code"), F.col("_own"))
-    resolved = (rows.join(known, by_code == F.col("_known"), "left")
-                .withColumn("_by_code", F.col("_known")))
-    names = (resolved.where(F.col("_by_code").isNotNull() & F.col("team_name").isNotNull())
-             .groupBy(F.col("team_name").alias("_name"))
-             .agg(F.count_distinct("_by_code").alias("_n"), F.min("_by_code").alias("_name_code"))
-             .where(F.col("_n") == 1).drop("_n"))
-    out = resolved.join(names, F.col("team_name") == F.col("_name"), "left")
-    canonical = F.coalesce(F.col("_by_code"), F.col("_name_code"), F.col("team_id"))
-    method = (F.when(F.col("_by_code").isNotNull(), F.lit("code"))
-              .when(F.col("_name_code").isNotNull(), F.lit("name")).otherwise(F.lit("unmatched")))
-    return out.select("source_name", F.col("team_id").alias("source_team_id"), "team_name",
-                      canonical.alias("canonical_team_id"), method.alias("match_method"))
-
-
 def approx_source_contribution(event_log: DataFrame, dim_team: DataFrame, fact_match: DataFrame,
                                fact_match_event: DataFrame, rsd: float = 0.01) -> DataFrame:
     """source_contribution with HyperLogLog++ distinct counts: one pass, one

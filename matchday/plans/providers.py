@@ -265,6 +265,15 @@ def provider_b_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAU
     )
 
 
+def provider_b_codes(landed: DataFrame) -> DataFrame:
+    """The three-letter code each team document gives a team: team_id, team_name, code."""
+    docs = landing.provider_documents(landed, B, "teams")
+    el = _elements(docs, V.array_of(F.col("doc"), "teams"))
+    t = _texts(el, "e", {"t_id": "id", "t_name": "name", "t_tla": "tla"}, ["position"])
+    return t.select(_prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, _c("t_id")).alias("team_id"),
+                    _c("t_name").alias("team_name"), _c("t_tla").alias("code"))
+
+
 _B_MATCH_PATHS = {
     "t_id": "id", "t_start": "season.startDate", "t_date": "utcDate",
     "t_home": "homeTeam.id", "t_away": "awayTeam.id", "t_home_name": "homeTeam.name",

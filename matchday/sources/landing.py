@@ -28,6 +28,24 @@ _MAIN_KEY_A = "response"
 _MAIN_KEYS_B = ("matches", "teams", "standings")
 
 
+# Follows each document inside the array that it is parsed in.
+_END = "end of document"
+
+
+def _one_value(content: Column) -> Column:
+    """A text as VARIANT when it is exactly one valid JSON value, else null.
+
+    The parser stops after the first value and ignores what follows. Inside an
+    array, a second value or stray text breaks the array or displaces the mark
+    behind the document.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{_END}"]')))
+    # The lambda keeps the document from being parsed for each use.
+    checked = F.transform(F.array(inside), lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "string") == _END, F.try_variant_get(a, "$[0]", "variant")))
+    return F.get(checked, F.lit(0))
+
+
 def parsed(landed: DataFrame) -> DataFrame:
     """The landing table with each document parsed once into ``doc`` (VARIANT,
     null when it does not parse) in place of its text.
@@ -38,11 +56,11 @@ def parsed(landed: DataFrame) -> DataFrame:
     """
     if "doc" in landed.columns:
         return landed
-    return landed.select("path", "modified_at", "size", F.try_parse_json(F.col("content")).alias("doc"))
+    return landed.select("path", "modified_at", "size", _one_value(F.col("content")).alias("doc"))
 
 
 def _doc(landed: DataFrame) -> Column:
-    return F.col("doc") if "doc" in landed.columns else F.try_parse_json(F.col("content"))
+    return F.col("doc") if "doc" in landed.columns else _one_value(F.col("content"))
 
 
 def with_path_parts(landed: DataFrame) -> DataFrame:

@@ -62,4 +62,6 @@ class RawInputs:
 
     @property
     def landed_files(self) -> DataFrame:
+        # An object that repeats a key keeps its last value instead of being rejected.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         return self.table("landed_files")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.plans import analysis, ledger, providers
+from matchday.plans import analysis, crosswalk, ledger, providers
 from matchday.plans.layers import Layers
 from matchday.sources import landing
 
@@ -58,7 +58,7 @@ def test_approx_contribution_within_five_percent(layers):
 
 
 def test_crosswalk_one_row_per_team(layers):
-    cw = analysis.team_crosswalk(layers.dim_team, layers.raw.history_teams)
+    cw = crosswalk.team_crosswalk(layers.dim_team, crosswalk.registrations(layers.raw))
     assert cw.count() == layers.dim_team.count()
     assert cw.select("source_name", "source_team_id").distinct().count() == cw.count()
     by_method = {r["match_method"]: r["n"] for r in cw.groupBy("match_method").agg(F.count("*").alias("n")).collect()}
