@@ -49,7 +49,8 @@ def _published(layers: Layers, table: str) -> DataFrame:
     """Write a layer as its published table (replacing it) and return the
     table read back; later reads of the layer in this run use the table."""
     attr = refresh.LAYER_OF[table]
-    back = refresh.write_table(getattr(layers, attr), table, refresh.default_target(layers.spark))
+    back = refresh.write_table(getattr(layers, attr), table, refresh.default_target(layers.spark),
+                               refresh.input_namespaces(layers.raw.root))
     layers.__dict__[attr] = back
     return back
 
@@ -320,7 +321,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     checks = quality.check_queries(layers, lambda: ledger.source_ingestion_ledger(layers.raw, layers.run))
     counts = quality.violation_counts(checks)
     report = quality.quality_report(spark, counts, quality.violation_details(checks, counts))
-    return refresh.write_table(report, "quality_report", refresh.default_target(spark))
+    refresh.write_quality_status(layers, counts, refresh.input_target(spark, root, "quality"))
+    return refresh.write_table(report, "quality_report", refresh.default_target(spark), refresh.input_namespaces(root))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -432,8 +434,9 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
 def read_published_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish fact_match, then read it back from the catalog by name."""
     layers = _layers(spark, root)
-    refresh.write_table(layers.fact_match, "fact_match", refresh.default_target(spark))
-    return refresh.read_published_table(spark, "fact_match")
+    namespaces = refresh.input_namespaces(root)
+    refresh.write_table(layers.fact_match, "fact_match", refresh.default_target(spark), namespaces)
+    return refresh.read_published_table(spark, "fact_match", namespaces)
 
 
 def per_source_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 All stage counts are computed in a single job (a union of one-row
 aggregates). A stage whose input is absent or empty is 'skipped'; one whose
-read raises is 'failed'; malformed documents only lose their own rows.
+read raises is 'failed'; malformed documents only lose their own rows, and a
+stage whose documents give no record at all is still 'completed'.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -33,10 +34,17 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def _stage(name: str, counted: DataFrame, detail, output_path: str, run: settings.RunParams) -> DataFrame:
+def _documents(landed: DataFrame) -> DataFrame:
+    """How many JSON documents have landed of each source, as (folder, documents)."""
+    return (landed.where(F.lower("path").endswith(".json")).groupBy(F.split_part("path", F.lit("/"), F.lit(2)).alias("folder"))
+            .agg(F.count(F.lit(1)).alias("documents")))
+
+
+def _stage(name: str, counted: DataFrame, detail, output_path: str, run: settings.RunParams,
+           inputs: Column | None = None) -> DataFrame:
     return counted.select(
         F.lit(name).alias("source_name"),
-        F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
+        F.when((F.col("n") if inputs is None else inputs) > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
         F.col("n").alias("record_count"), detail.alias("detail"),
         F.lit(run.batch_id).alias("run_id"), F.lit(output_path).alias("output_path"),
         F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at"))
@@ -54,11 +62,11 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
     spark = raw.spark
     parts: list[DataFrame] = []
 
-    def stage(name: str, build, detail_fn=None):
+    def stage(name: str, build, detail_fn=None, inputs_fn=None):
         try:
             counted = _count(build())
             detail = detail_fn() if detail_fn else F.concat(F.col("n").cast("string"), F.lit(" records"))
-            parts.append(_stage(name, counted, detail, f"{raw.root}", run))
+            parts.append(_stage(name, counted, detail, f"{raw.root}", run, inputs_fn and inputs_fn()))
         except AnalysisException as exc:
             parts.append(_static(spark, name, "skipped" if _is_missing(exc) else "failed",
                                  str(exc), run))
@@ -77,7 +85,10 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
         files = landing.file_inventory(raw.landed_files, "landing/schedule").agg(F.count(F.lit(1)).alias("f"))
         return F.concat(files.scalar().cast("string"), F.lit(" files discovered"))
 
-    stage("openfootball", schedule_records, schedule_detail)
+    def schedule_documents():
+        return F.coalesce(_documents(raw.landed_files).where("folder = 'schedule'").select("documents").scalar(), F.lit(0))
+
+    stage("openfootball", schedule_records, schedule_detail, schedule_documents)
 
     def history_records():
         return (raw.history_teams.select(F.lit(1).alias("x"))
@@ -94,12 +105,13 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
                     .unionByName(providers.standard_events(landed).select("source_name"))
                     .groupBy("source_name").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
         expected = spark.createDataFrame([(p,) for p in settings.PROVIDER_SOURCES], "source_name string")
-        counted = expected.join(produced, "source_name", "left").select(
-            F.concat(F.col("source_name"), F.lit("_normalization")).alias("stage"),
+        documents = _documents(landed).withColumnRenamed("folder", "source_name")
+        counted = expected.join(produced, "source_name", "left").join(documents, "source_name", "left").select(
+            "documents", F.concat(F.col("source_name"), F.lit("_normalization")).alias("stage"),
             F.coalesce(F.col("n"), F.lit(0)).alias("n"))
         parts.append(counted.select(
             F.col("stage").alias("source_name"),
-            F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
+            F.when(F.col("documents") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
             F.col("n").alias("record_count"),
             F.concat(F.col("n").cast("string"), F.lit(" standard records")).alias("detail"),
             F.lit(run.batch_id).alias("run_id"), F.lit(raw.root).alias("output_path"),
@@ -149,14 +161,16 @@ def log_stages(raw: RawInputs, log: DataFrame, run: settings.RunParams = setting
     stages = [("openfootball", "openfootball")] + [(p, f"{p}_normalization") for p in settings.PROVIDER_SOURCES]
     expected = spark.createDataFrame(stages, "source_name string, stage string")
     files = landing.file_inventory(raw.landed_files, "landing/schedule").agg(F.count(F.lit(1)).alias("f"))
-    counted = expected.join(per_source, "source_name", "left").select(
-        "stage", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    folder = F.when(F.col("source_name") == "openfootball", "schedule").otherwise(F.col("source_name"))
+    counted = (expected.withColumn("folder", folder).join(per_source, "source_name", "left")
+               .join(_documents(raw.landed_files), "folder", "left")).select(
+        "stage", "documents", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
     detail = (F.when(F.col("stage") == "openfootball",
                      F.concat(files.scalar().cast("string"), F.lit(" files discovered")))
               .otherwise(F.concat(F.col("n").cast("string"), F.lit(" standard records"))))
     return counted.select(
         F.col("stage").alias("source_name"),
-        F.when(F.col("n") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
+        F.when(F.col("documents") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
         F.col("n").cast("bigint").alias("record_count"), detail.alias("detail"),
         F.lit(run.batch_id).alias("run_id"), F.lit(raw.root).alias("output_path"),
         F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at"))

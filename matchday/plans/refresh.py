@@ -1,7 +1,7 @@
 """Batch runs that write: publishing, sinks, full and partial refreshes.
 
-Tables are published under ``<target>/<namespace>/<table>`` and registered in
-the session catalog as ``<namespace>.<table>``. Each layer is written once
+Tables are published as managed tables ``<namespace>.<table>``; a namespace that
+is missing is created in a new folder under the target. Each layer is written once
 and read back before the next layer is built, which materialises it and cuts
 the lineage, so a lost executor only recomputes from the last written layer.
 """
@@ -9,6 +9,7 @@ the lineage, so a lost executor only recomputes from the last written layer.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,20 @@ def default_target(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/matchday"
 
 
+def _input_digest(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def input_target(spark: SparkSession, root: str, name: str) -> str:
     """A folder under the default target that belongs to one input folder, for
     state that must not mix inputs (stream progress, a partially rebuilt log)."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{default_target(spark)}/inputs/{digest}/{name}"
+    return f"{default_target(spark)}/inputs/{_input_digest(root)}/{name}"
+
+
+def input_namespaces(root: str) -> dict[str, str]:
+    """Namespaces that belong to one input folder, for jobs that publish single
+    tables: they leave the tables of full runs and of other inputs alone."""
+    return {table: f"{ns}_{_input_digest(root)}" for table, ns in PUBLISHED_TABLES.items()}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -85,11 +95,15 @@ def table_name(table: str, namespaces: Mapping[str, str] = PUBLISHED_TABLES) ->
 
 def write_table(df: DataFrame, table: str, target: str, namespaces: Mapping[str, str] = PUBLISHED_TABLES,
                 fmt: str = "parquet") -> DataFrame:
-    """Replace a published table (data and schema) and return it read back."""
+    """Replace a published table (data and schema) and return it read back.
+
+    A catalog that forgets its tables with the session leaves their files
+    behind, so a new namespace never takes over an old one's folder.
+    """
     spark = df.sparkSession
     ns = namespaces[table]
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ns}")
-    writer = df.write.format(fmt).mode("overwrite").option("path", f"{target}/{ns}/{table}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ns} LOCATION '{target}/{ns}-{uuid.uuid4().hex}'")
+    writer = df.write.format(fmt).mode("overwrite")
     if table in _PARTITIONS:
         writer = writer.partitionBy(*_PARTITIONS[table])
     writer.saveAsTable(f"{ns}.{table}")
@@ -126,6 +140,11 @@ def quality_status(layers: Layers, counts: list[tuple[str, int]]) -> DataFrame:
     return base.select("*", *[_count(df).scalar().alias(name) for name, df in tables])
 
 
+def write_quality_status(layers: Layers, counts: list[tuple[str, int]], target: str) -> None:
+    """Save the report's summary and row counts beside it."""
+    quality_status(layers, counts).write.mode("overwrite").parquet(f"{target}/quality_status")
+
+
 def run_summary(layers: Layers, counts: list[tuple[str, int]]) -> DataFrame:
     """One row of final counts for the operator."""
     rows = quality.report_rows(counts)
@@ -186,6 +205,7 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     report = write_table(quality.quality_report(spark, counts, quality.violation_details(checks, counts)),
                          "quality_report", target)
     counts_by_table["quality_report"] = report
+    write_quality_status(layers, counts, target)
     summary = run_summary(layers, counts)
     summary.write.mode("overwrite").parquet(f"{target}/run_summary")
 

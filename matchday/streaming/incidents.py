@@ -1,52 +1,42 @@
 """Continuous ingestion of flat-feed incidents with Structured Streaming.
 
-The stream keeps, per ``source_event_id``, the latest version of the
-incident (greatest ``received_at``; exact ties resolved column by column).
-That choice is an aggregation in the streaming state store, so arrival
-order does not matter and nothing is dropped for lateness: there is no
-watermark, and a correction arriving weeks late still replaces its earlier
-version.
-
-Each micro-batch carries the keys whose best version changed; a
-``foreachBatch`` sink merges them into stored tables:
-
-* ``incidents``: latest version per source event, bucketed on the key;
-* ``fact_match``: the flat feed's matches, refolded for the matches the
-  batch touches;
-* ``standings``: the flat feed's group tables, recomputed for the groups of
-  the touched matches.
-
-Every table is bucketed by a hash of its key and only the buckets a batch
-touches are rewritten (dynamic partition overwrite of checkpointed rows).
-Offsets and state are checkpointed, and each batch's writes are a
-deterministic function of the state, so a restart that replays a batch
-writes the same rows again: nothing is lost and nothing is counted twice.
+Every micro-batch appends to three stored tables, each in a folder of its own:
+
+* ``versions``: the incidents as they arrived, corrections and all;
+* ``matches``: a new fold of each match that the batch names, over all
+  versions that have arrived;
+* ``tables``: a new group table for each group with such a match.
+
+Readers take the latest entry per source event, match or group. So a batch
+writes only what it changes, whatever the size of the tables, and the stream
+itself keeps no state. Arrival order does not matter, and nothing is dropped
+for lateness: the latest version is the one with the greatest ``received_at``
+(exact ties resolved column by column).
+
+Offsets are checkpointed. A restart that replays a batch replaces that batch's
+folders by the same rows: nothing is lost and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday import settings
 from matchday.functions import text
 from matchday.plans import canonical, events, standings
-from matchday.plans.refresh import path_exists, ensure_checkpoint_dir, input_target
+from matchday.plans.refresh import input_target, path_exists
+from matchday.scratch import written
+from matchday.sources.tables import RawInputs
 
 INCIDENT_COLUMNS = [
     "source_event_id", "match_id", "event_type", "event_minute", "team_id", "player_id",
     "related_player_id", "event_detail", "home_score", "away_score", "winner_team_id",
     "source_timestamp", "received_at",
 ]
-# Hash buckets of the stored tables; a batch rewrites the buckets it touches,
-# so size this to about one GB per bucket. Keep it fixed for a target.
-BUCKETS = 64
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _bucket(*cols: str, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+# The batch number of what is known before any incident arrives.
+FIXTURES = -1
 
 
 def latest_version_order() -> Column:
@@ -59,155 +49,107 @@ def latest_version_order() -> Column:
 
 
 def latest_versions(incidents: DataFrame) -> DataFrame:
-    """One row per source_event_id: its latest version. Works on a batch or a
-    stream (where Spark keeps the running minimum in the state store)."""
+    """One row per source_event_id: its latest version."""
     row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS if c != "source_event_id"])
     best = (incidents.select("source_event_id", latest_version_order().alias("_order"), row.alias("_row"))
             .groupBy("source_event_id").agg(F.min_by("_row", "_order").alias("_best")))
     return best.select("source_event_id", *[F.col("_best")[c].alias(c) for c in INCIDENT_COLUMNS[1:]])
 
 
-def _replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    staged = rows.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder has been written (it may hold no rows)."""
-    return path_exists(spark, path)
-
-
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-
-
 class IncidentStream:
-    """State and tables of one incident stream under ``target``."""
+    """Tables of one incident stream under ``target``."""
 
     def __init__(self, spark: SparkSession, root: str, target: str,
-                 run: settings.RunParams = settings.DEFAULT_RUN, with_standings: bool = True,
-                 buckets: int = BUCKETS):
-        self.spark, self.root, self.target, self.run = spark, root, target, run
-        self.buckets = buckets
-        self.with_standings = with_standings
-        self.incidents_path = f"{target}/incidents"
-        self.fact_path = f"{target}/fact_match"
-        self.standings_path = f"{target}/standings"
-        ensure_checkpoint_dir(spark)
-        from matchday.sources.tables import RawInputs
+                 run: settings.RunParams = settings.DEFAULT_RUN):
+        self.spark, self.target, self.run = spark, target, run
         raw = RawInputs(spark, root)
         # Static part of the flat feed: registered teams and scheduled fixtures.
-        self.static_events = (events.feed_team_events(raw.feed_teams, run)
-                              .unionByName(events.feed_fixture_events(raw.feed_fixtures, run))
-                              .checkpoint(eager=True))
-        self.dim_team = canonical.dim_team(self.static_events).checkpoint(eager=True)
-        self.schema = raw.feed_incidents.select(*INCIDENT_COLUMNS).schema
-        self.tables = {
-            self.incidents_path: _with_bucket(self.schema),
-            self.fact_path: _with_bucket(canonical.FACT_MATCH_SCHEMA),
-            self.standings_path: _with_bucket(standings.STANDINGS_SCHEMA),
+        self.static_events = written(events.feed_team_events(raw.feed_teams, run)
+                                     .unionByName(events.feed_fixture_events(raw.feed_fixtures, run)), "feed")
+        self.dim_team = written(canonical.dim_team(self.static_events), "teams")
+        self.schemas = {
+            "versions": raw.feed_incidents.select(*INCIDENT_COLUMNS).schema,
+            "matches": canonical.FACT_MATCH_SCHEMA,
+            "tables": standings.STANDINGS_SCHEMA,
         }
-        self._initialise()
-
-    def _b(self, *cols: str) -> Column:
-        return _bucket(*cols, buckets=self.buckets)
+        if not path_exists(spark, f"{target}/tables/batch={FIXTURES}"):
+            self._store(canonical.fact_match(self.static_events), "matches", FIXTURES)
+            self._store(standings.group_standings(self.matches(), self.dim_team, run.points), "tables", FIXTURES)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.tables[path]).parquet(path)
+    def _store(self, rows: DataFrame, table: str, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.target}/{table}/batch={batch}")
 
-    def _initialise(self) -> None:
-        if self.with_standings and not _exists(self.spark, self.fact_path):
-            fm = canonical.fact_match(self.static_events).withColumn("bucket", self._b("match_id"))
-            fm.write.mode("overwrite").partitionBy("bucket").parquet(self.fact_path)
-            st = standings.group_standings(self._read(self.fact_path).drop("bucket"),
-                                           self.dim_team, self.run.points)
-            (st.withColumn("bucket", self._b(*standings.GROUP_KEY))
-             .write.mode("overwrite").partitionBy("bucket").parquet(self.standings_path))
+    def _stored(self, table: str) -> DataFrame:
+        """All rows of a table with the batch that wrote them."""
+        schema = T.StructType([*self.schemas[table].fields, T.StructField("batch", T.LongType())])
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{table}")
 
     # ------------------------------------------------------------ per batch
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        updates = batch.withColumn("bucket", self._b("source_event_id")).checkpoint(eager=True)
-        if not _exists(spark, self.incidents_path):
-            updates.write.mode("overwrite").partitionBy("bucket").parquet(self.incidents_path)
-        else:
-            buckets = updates.select("bucket").distinct()
-            current = self._read(self.incidents_path).join(buckets, "bucket", "left_semi")
-            kept = current.join(updates.select("source_event_id"), "source_event_id", "left_anti")
-            _replace_buckets(spark, kept.unionByName(updates.select(*kept.columns)), self.incidents_path)
-        if self.with_standings:
-            self._refold(updates.select("match_id").distinct())
-
-    def _refold(self, touched: DataFrame) -> None:
-        spark = self.spark
-        ids = touched.select(F.col("match_id").alias("_mid"))
-        incidents = (self._read(self.incidents_path).drop("bucket")
-                     .join(ids, F.col("match_id").eqNullSafe(F.col("_mid")), "left_semi"))
-        log = (self.static_events
-               .unionByName(events.feed_incident_events(incidents, self.run)))
+        """Store a batch's versions, then the matches and group tables they change."""
+        self._store(batch.select(*INCIDENT_COLUMNS).distinct(), "versions", batch_id)
+        versions = self._stored("versions")
+        ids = versions.where(F.col("batch") == batch_id).select(F.col("match_id").alias("_mid")).distinct()
+        log = self.static_events.unionByName(events.feed_incident_events(versions.drop("batch"), self.run))
         payload_id = F.get_json_object(F.col("payload_json"), "$.match_id")
-        scoped = log.join(ids, payload_id.eqNullSafe(F.col("_mid")), "left_semi")
-        refolded = canonical.fact_match(scoped).withColumn("bucket", self._b("match_id")).checkpoint(eager=True)
-        buckets = refolded.select("bucket").distinct()
-        current = self._read(self.fact_path).join(buckets, "bucket", "left_semi")
-        kept = current.join(ids, F.col("match_id").eqNullSafe(F.col("_mid")), "left_anti")
-        _replace_buckets(spark, kept.unionByName(refolded.select(*kept.columns)), self.fact_path)
-
-        facts = self._read(self.fact_path).drop("bucket")
-        groups = (standings.group_matches(refolded.drop("bucket")).select(*standings.GROUP_KEY).distinct()
-                  .checkpoint(eager=True))
-        scoped_facts = facts.join(groups, standings.GROUP_KEY, "left_semi")
-        table = (standings.group_standings(scoped_facts, self.dim_team, self.run.points)
-                 .withColumn("bucket", self._b(*standings.GROUP_KEY)).checkpoint(eager=True))
-        touched_buckets = groups.select(self._b(*standings.GROUP_KEY).alias("bucket")).distinct()
-        current = self._read(self.standings_path).join(touched_buckets, "bucket", "left_semi")
-        kept = current.join(groups, standings.GROUP_KEY, "left_anti")
-        _replace_buckets(spark, kept.unionByName(table.select(*kept.columns)), self.standings_path)
+        self._store(canonical.fact_match(log.join(ids, payload_id.eqNullSafe(F.col("_mid")), "left_semi")), "matches", batch_id)
+
+        changed = self._stored("matches").where(F.col("batch") == batch_id)
+        groups = standings.group_matches(changed).select(*standings.GROUP_KEY).distinct()
+        members = self.matches().join(groups, standings.GROUP_KEY, "left_semi")
+        table = standings.group_standings(members, self.dim_team, self.run.points)
+        # A group without a table keeps a row without a team, which replaces its earlier table.
+        self._store(groups.join(table, standings.GROUP_KEY, "left").select(*standings.STANDINGS_COLUMNS), "tables", batch_id)
 
     # ------------------------------------------------------------ driving
 
     def run_available(self, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int = 1) -> None:
         """Consume every file that has landed in ``source_dir`` (matching
-        ``file_glob``), then stop. Rerunning resumes from the saved offsets.
-
-        The state (one latest version per source event) grows with the number
-        of distinct events, so it is kept in RocksDB on local disk and
-        checkpointed, not held on the executors' heap.
-        """
-        self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        stream = (self.spark.readStream.schema(self.schema)
+        ``file_glob``), then stop. Rerunning resumes from the saved offsets."""
+        stream = (self.spark.readStream.schema(self.schemas["versions"])
                   .option("maxFilesPerTrigger", max_files_per_trigger)
                   .option("pathGlobFilter", file_glob)
                   .parquet(source_dir))
-        query = (latest_versions(stream.select(*INCIDENT_COLUMNS))
-                 .writeStream.outputMode("update")
-                 .option("checkpointLocation", f"{self.target}/_streams/incidents")
+        query = (stream.writeStream
+                 .option("checkpointLocation", f"{self.target}/progress")
                  .foreachBatch(self.merge)
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
 
+    # ------------------------------------------------------------ results
+
     def incidents(self) -> DataFrame:
-        return self._read(self.incidents_path).select(*INCIDENT_COLUMNS)
+        """The latest version of each source event."""
+        return latest_versions(self._stored("versions")).select(*INCIDENT_COLUMNS)
+
+    def matches(self) -> DataFrame:
+        """The latest fold of each match."""
+        row = F.struct(*canonical.FACT_MATCH_COLUMNS)
+        return (self._stored("matches").groupBy(F.col("match_id").alias("_mid"))
+                .agg(F.max_by(row, "batch").alias("row")).select("row.*"))
 
     def standings(self) -> DataFrame:
-        return self._read(self.standings_path).select(*standings.STANDINGS_COLUMNS)
+        """The latest table of each group."""
+        latest = F.max("batch").over(Window.partitionBy(*standings.GROUP_KEY))
+        return (self._stored("tables").withColumn("_latest", latest)
+                .where((F.col("batch") == F.col("_latest")) & F.col("team_id").isNotNull())
+                .select(*standings.STANDINGS_COLUMNS))
 
 
 def streaming_event_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest feed_incidents as a stream; the latest version of every event."""
-    target = target or input_target(spark, root, "incident_stream")
-    stream = IncidentStream(spark, root, target, with_standings=True)
+    target = target or input_target(spark, root, "incidents")
+    stream = IncidentStream(spark, root, target)
     stream.run_available(root, "feed_incidents.parquet")
     return stream.incidents()
 
 
 def live_standings_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The flat feed's group tables, kept current as incidents stream in."""
-    target = target or input_target(spark, root, "standings_stream")
-    stream = IncidentStream(spark, root, target, with_standings=True)
+    target = target or input_target(spark, root, "live_standings")
+    stream = IncidentStream(spark, root, target)
     stream.run_available(root, "feed_incidents.parquet")
     return stream.standings()
