@@ -8,7 +8,6 @@ documents with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchday.llm import jobs, mixing, packing, quality, simhash, toxicity
 from matchday.llm.tokens import tokenizer_path
@@ -17,19 +16,17 @@ from matchday.scratch import scratch_folder
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _where_id(docs, quality.judge(docs).where("kept"))
+    return quality.good_documents(docs)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't toxic; the model learns from the labelled ones among ``docs``."""
-    scored = toxicity.score_texts(docs, jobs.toxicity_model(spark, sf_dir, docs))
-    return _where_id(docs, scored.where(F.col("score") < jobs.TOXIC_FROM))
+    return toxicity.civil_documents(docs, jobs.toxicity_model(spark, sf_dir, docs), jobs.TOXIC_FROM)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
-    groups = simhash.near_duplicates(docs, words=3, distance=2)
-    return _where_id(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return simhash.distinct_documents(docs, words=3, distance=2)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +39,6 @@ def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return packing.pack(docs, tokenizer_path(jobs.WORD_TOKENIZER))
 
 
-def _where_id(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among those of ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-
-
 STAGES = [
     ("quality rules", good_documents),
     ("toxicity", civil_documents),

@@ -44,8 +44,10 @@ def _total(lengths: F.Column) -> F.Column:
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts the rules are made of, for ``docs`` (doc_id, text).
+def measures(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """The counts that the rules are made of, for the text of each of ``docs``.
+
+    ``row`` holds the columns of ``docs`` that are ``carried`` along.
 
     ``n_repeat_words`` counts the words inside windows of three words that
     occur again in the text. A window is known by its hash and its position,
@@ -54,11 +56,11 @@ def measures(docs: DataFrame) -> DataFrame:
     the position leaves, 49 for a text of 20,000 words.
     """
     text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", text.alias("text"), F.split(F.trim(text, F.lit(WHITE)), r"[\x20\x09-\x0D]+").alias("words"))
+    base = docs.select(F.struct(*carried).alias("row"), text.alias("text"), F.split(F.trim(text, F.lit(WHITE)), r"[\x20\x09-\x0D]+").alias("words"))
     has_word = F.length(F.trim("text", F.lit(WHITE))) > 0
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line, F.lit(WHITE))) > 0)
     counted = base.select(
-        "doc_id", "words", F.when(has_word, F.size("words")).otherwise(0).alias("n_words"),
+        "row", "words", F.when(has_word, F.size("words")).otherwise(0).alias("n_words"),
         (F.length("text") - _without(F.col("text"), WHITE)).cast("bigint").alias("word_chars"),
         _without(F.col("text"), SYMBOLS).cast("bigint").alias("n_symbols"), lines.alias("lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"))
@@ -78,20 +80,13 @@ def measures(docs: DataFrame) -> DataFrame:
     added = F.expr("transform(again, (at, i) -> least(3L, at - coalesce(get(again, i - 1), at - 3L)))")
     # Filters on the result stop at the generator. Pushed further down, they
     # would repeat the expressions above for each measure that they use.
-    return repeated.select("doc_id", F.inline(F.array(F.struct(
+    return repeated.select("row", F.inline(F.array(F.struct(
         F.col("n_words").cast("bigint").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
         _total(added).alias("n_repeat_words"), "n_stop_words", "n_lines"))))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Measures and verdict for every row of ``docs`` (doc_id, text).
-
-    ``base_failed``: fewer than 50 words, or more than half of them repeated.
-    ``kept``: not so, and every ratio of :data:`THRESHOLDS` is in its range. A
-    null or empty text has no words and fails; rows that repeat an id are
-    judged one by one.
-    """
-    found = measures(docs)
+def _verdicts(docs: DataFrame, carried: list[str]) -> DataFrame:
+    found = measures(docs, carried)
     ratios = {
         "mean_word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
         "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
@@ -100,5 +95,24 @@ def judge(docs: DataFrame) -> DataFrame:
     }
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     passes = reduce(lambda a, b: a & b, [ratios[name].between(low, high) for name, low, high in THRESHOLDS])
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return found.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & passes).alias("kept"))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Measures and verdict for every row of ``docs`` (doc_id, text).
+
+    ``base_failed``: fewer than 50 words, or more than half of them repeated.
+    ``kept``: not so, and every ratio of :data:`THRESHOLDS` is in its range. A
+    null or empty text has no words and fails; rows that repeat an id are
+    judged one by one.
+    """
+    return _verdicts(docs, ["doc_id"]).select("row.doc_id", "*").drop("row")
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
+
+    Each row is judged where it is read: no row moves between tasks.
+    """
+    return _verdicts(docs, docs.columns).where("kept").select("row.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from matchday.llm.components import components
 from matchday.scratch import written
@@ -47,14 +48,15 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fp) of ``docs`` (doc_id, text), the fingerprint as a signed integer."""
+    """(doc_id, fp) of ``docs`` (doc_id of any type, text), the fingerprint as a signed integer."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(hashed, "doc_id bigint, fp bigint")
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(hashed, StructType([rows.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
@@ -93,3 +95,19 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
     roots = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     return prints.join(placed.join(roots, "component").select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def distinct_documents(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates in ``docs``, with all its columns.
+
+    It is the row with the smallest doc_id; a null id comes after all others.
+    Ids may repeat: a row is known by its id and a hash of its text, and only
+    one of several rows that share both stays.
+    """
+    # Column names of ``docs`` can't clash with the key's.
+    name = "_row" + "_" * max(map(len, docs.columns))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("version"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, distance)
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, row).join(chosen, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

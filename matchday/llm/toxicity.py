@@ -326,3 +326,17 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                                              names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, score double")
+
+
+def civil_documents(docs: DataFrame, model: Model, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``limit``, with all their columns.
+
+    Each row is scored where it is read: no row moves between tasks.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch.column(at).to_pylist()) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)

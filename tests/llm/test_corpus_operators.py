@@ -194,6 +194,19 @@ def test_simhash_groups_match_all_pairs(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, docs, empty):
+    same, other = text(3, 131), text(77, 90)
+    # Made-up repeats: an id with two texts, a repeated row, and rows without an id.
+    rows = [(5, same, "a"), (3, same, "b"), (5, other, "c"), (5, other, "d"), (None, same, "e"),
+            (None, text(78, 90), "f"), (None, text(78, 90), "f")]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id bigint, text string, fp string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, same), (5, other), (0, text(78, 90))])
+    groups = {r.component_id for r in simhash.near_duplicates(docs).collect()}
+    left = simhash.distinct_documents(docs)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == groups
+    assert simhash.distinct_documents(empty).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, empty):
     made = {"xx": "balo timu keva soru pani", "yy": "grunsk strelp vlaft krind plosh"}  # invented languages
     rows = [(k, " ".join(np.random.default_rng(k).permutation(made[lang].split() * 5)), lang)
@@ -251,6 +264,21 @@ def test_quality_measures_match_a_plain_count(docs, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_filters_keep_whole_rows(docs, empty):
+    order = lambda rows: sorted(map(str, rows))
+    kept = {r.doc_id for r in quality.judge(docs).where("kept").collect()}
+    good = quality.good_documents(docs)
+    assert good.columns == docs.columns
+    assert order(good.collect()) == order(r for r in docs.collect() if r.doc_id in kept)
+    # A made-up model that knows one insult.
+    model = toxicity.Model(toxicity.Landmarks(["lorem"]), np.array([2.0]), -1.0, np.array([5.0, 0.0]))
+    low = {r.doc_id for r in toxicity.score_texts(docs, model).where("score < 0.7").collect()}
+    civil = toxicity.civil_documents(docs, model, 0.7)
+    assert 0 < len(low) < docs.count() - 1
+    assert order(civil.collect()) == order(r for r in docs.collect() if r.doc_id in low)
+    assert quality.good_documents(empty).count() == toxicity.civil_documents(empty, model, 0.7).count() == 0
+
+
 def test_url_rules_decide_like_a_scan_of_the_list(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
     hosts = ["EXAMPLE.net", "www.example.net", "badexample.net", "example.com", "a.b.example.com", "x.org", "org", "", "net"]
