@@ -40,8 +40,7 @@ def tokenised_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.Model:
     """A model from the labelled documents of two of three folds."""
-    labels = table(spark, root, "labels").where("toxic is not null").select("doc_id", "toxic")
-    return toxicity.fit(docs.where(fold(3) != 1).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(docs.where(fold(3) != 1), table(spark, root, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

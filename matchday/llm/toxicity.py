@@ -211,13 +211,19 @@ def strings(text: str) -> list[str]:
     return text.split() + [m.replace(" ", "") for m in _SPACED.findall(text)]
 
 
-def sample(labelled: DataFrame) -> DataFrame:
-    """About ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean rows, by a hash of the id."""
-    counts = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect() if r["toxic"] is not None}
+def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """About ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean labelled documents, by a hash of the id.
+
+    They are chosen by id alone, so that only the chosen texts leave the scan.
+    """
+    known = docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id").distinct()
+    counts = {bool(r["toxic"]): r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.xxhash64("doc_id", F.lit(5)) / F.lit(2.0 ** 64) + 0.5
     rate = F.when(F.col("toxic") == 1, TOXIC_SAMPLE / max(1, counts.get(True, 0))).otherwise(
         CLEAN_SAMPLE / max(1, counts.get(False, 0)))
-    return labelled.where(F.col("toxic").isNotNull() & (share < rate)).select("doc_id", "text", "toxic")
+    # Small enough to broadcast: about as many different ids as the two samples have.
+    chosen = written(known.where(share < rate), "sample-ids")
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "sample")
 
 
 def evidence(labelled: DataFrame) -> DataFrame:
@@ -242,12 +248,12 @@ def evidence(labelled: DataFrame) -> DataFrame:
     return places.distinct().groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
 
 
-def fit(labelled: DataFrame) -> Model:
-    """A model from ``labelled`` (doc_id, text, toxic 0 or 1), fitted on a bounded sample.
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1), fitted on a bounded sample.
 
     Without toxic or without clean rows, every text gets the same low score.
     """
-    rows = sample(labelled)
+    rows = sample(docs, labels)
     counted = written(evidence(rows), "evidence")
     # The clearest evidence for toxicity, the most frequent clean strings, and some that a hash picks.
     telling = counted.orderBy(F.desc(F.col("toxic") - F.col("clean")), "string").limit(STRINGS // 4)

@@ -106,11 +106,12 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
         return " ".join(own)
 
     rows = [(k, toxic_text(k) if k % 4 == 0 else text(k, 30), int(k % 4 == 0)) for k in range(400)]
-    model = toxicity.fit(spark.createDataFrame([*rows, (None, None, None), (900, None, 0)], "doc_id bigint, text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (None, None, None), (900, None, 0), rows[0]], "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     tests = [toxic_text(1000), "the zor-gle of wummpit and paper", text(2000, 3000), "", None, "é" * 300]
     found = toxicity.score_texts(spark.createDataFrame(list(enumerate(tests)), "doc_id bigint, text string"), model)
     assert [r.score >= 0.7 for r in found.orderBy("doc_id").collect()] == [True, True, False, False, False, False]
-    none = toxicity.fit(spark.createDataFrame([], "doc_id bigint, text string, toxic int"))
+    none = toxicity.fit(labelled, labelled.where("false"))
     assert none.scores(["anything"])[0] < 0.5
 
 
