@@ -4,15 +4,16 @@ A filter is a direction; a vector belongs to all filters whose directions it
 lies near enough to. Vectors near each other share filters with high
 probability, others hardly ever. Directions are pairs of code words, one for
 each half of the coordinates, so that a vector's filters are decoded from two
-short lists instead of being compared with every direction. Vectors that share
-a filter are compared exactly.
+short lists instead of being compared with every direction. Many codes, each
+with its own rotation, see to it that no vector is left without filters.
+Vectors that share a filter are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,51 +24,75 @@ from pyspark.sql import functions as F
 from matchday.llm.components import components
 from matchday.scratch import written
 
-#: Vectors that a filter holds by chance, and filters that a vector is in, on average.
-MEMBERS, FILTERS = 300, 14
+#: Vectors that a filter holds by chance.
+MEMBERS = 300
+#: Filters that two vectors at the least similarity share on average. Nearly all such pairs then share one.
+SHARED = 8
+#: Codes for each filter that a vector is in. Filters of one code tend to hold the same vectors, those of several don't.
+CODES = 2
 #: Vectors of one filter that are compared at once; larger filters are split into blocks of about this size.
 BLOCK = 1500
+#: Coordinates that shorter vectors are filled up to, with zeros: in few dimensions small caps hold no pairs.
+LEAST_SIZE = 64
 
 
-def cap(vectors: int) -> tuple[float, int]:
-    """Height of the caps, in standard deviations, and code words in each half, for a number of vectors.
+def _above(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For cosines from -1 to 1: how dense random vectors lie there around a direction, and which share lies nearer."""
+    cosine = np.linspace(-1, 1, 20001)
+    dense = (1 - cosine ** 2) ** ((size - 3) / 2)
+    return dense, np.cumsum(dense[::-1])[::-1] / dense.sum()
 
-    Caps shrink as a corpus grows, so that a filter's size stays the same.
+
+@lru_cache(maxsize=8)
+def cap(vectors: int, size: int, least: float) -> tuple[float, int, int]:
+    """Smallest cosine to a filter's direction, codes, and code words in each half, for a number of vectors.
+
+    Caps shrink as a corpus grows, so that a filter's size stays the same. Two
+    near vectors are then less often in the same cap, and the number of
+    filters grows so that they share as many as before.
     """
-    share = min(0.05, MEMBERS / max(1, vectors))
-    return NormalDist().inv_cdf(1 - share), max(2, round((FILTERS / share) ** 0.5))
+    share, cosine = min(0.05, MEMBERS / max(1, vectors)), np.linspace(-1, 1, 20001)
+    dense, above = _above(max(size, LEAST_SIZE))
+    height = float(np.interp(-share, -above, cosine))
+    inside, weight = cosine[cosine > height], dense[cosine > height]
+    # A vector at the least similarity to one inside lies anywhere on a circle around it.
+    reach = np.maximum((1 - least ** 2) * (1 - inside ** 2), 1e-12) ** 0.5
+    both = np.interp((height - least * inside) / reach, cosine, _above(max(size, LEAST_SIZE) - 1)[1])
+    filters = SHARED * weight.sum() / (weight * both).sum()
+    codes = ceil(CODES * filters)
+    return height, codes, max(2, round((filters / codes / share) ** 0.5))
 
 
 @lru_cache(maxsize=8)
-def code(size: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A rotation of the coordinates and the code words of each half."""
-    draw = np.random.default_rng(size)
-    turn = np.linalg.qr(draw.normal(size=(size, size)))[0]
-    halves = [draw.normal(size=(n, words)) for n in (size - size // 2, size // 2)]
-    left, right = (h / np.maximum(np.linalg.norm(h, axis=0), 1e-12) / 2 ** 0.5 for h in halves)
-    return turn, left, right
-
-
-def filters_of(unit: np.ndarray, height: float, words: int) -> list[np.ndarray]:
-    """Numbers of the filters that hold each row of ``unit``, in ascending order."""
-    size = unit.shape[1]
-    turn, left, right = code(size, words)
-    turned = unit @ turn * size ** 0.5
-    first, second = turned[:, :size - size // 2] @ left, turned[:, size - size // 2:] @ right
-    order = np.argsort(-second, axis=1)
-    found = []
-    for own, other, at in zip(first, np.take_along_axis(second, order, 1), order):
-        lead = np.flatnonzero(own >= height - other[0])
-        # How many of the second half's words, from the best on, go with each first one.
-        many = np.searchsorted(-other, own[lead] - height, side="right")
-        tail = np.concatenate([at[:n] for n in many]) if len(many) else np.zeros(0, np.int64)
-        found.append(np.sort(np.repeat(lead, many) * words + tail))
+def directions(size: int, codes: int, words: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The code words of both halves of the coordinates, for each code. Every code rotates the coordinates its own way."""
+    full, found = max(size, LEAST_SIZE), []
+    draw = np.random.default_rng(full)
+    for _ in range(codes):
+        turn = np.linalg.qr(draw.normal(size=(full, full)))[0][:size]
+        halves = [draw.normal(size=(n, words)) for n in (full // 2, full - full // 2)]
+        left, right = (h / np.linalg.norm(h, axis=0) / 2 ** 0.5 for h in halves)
+        found.append((turn[:, :full // 2] @ left, turn[:, full // 2:] @ right))
     return found
 
 
-def _filtered(vectors: DataFrame, count: int) -> DataFrame:
+def filters_of(unit: np.ndarray, height: float, codes: int, words: int) -> list[np.ndarray]:
+    """Numbers of the filters that hold each row of ``unit``."""
+    rows, numbers = [], []
+    for code, (left, right) in enumerate(directions(unit.shape[1], codes, words)):
+        first, second = unit @ left, unit @ right
+        # Only first words that reach the height with the best second one are tried with all of these.
+        row, own = np.nonzero(first >= height - second.max(axis=1, keepdims=True))
+        lead, other = np.nonzero(second[row] >= (height - first[row, own])[:, None])
+        rows.append(row[lead])
+        numbers.append((code * words + own[lead]) * words + other)
+    row = np.concatenate(rows)
+    return np.split(np.concatenate(numbers)[np.argsort(row, kind="stable")],
+                    np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
+
+
+def _filtered(vectors: DataFrame, count: int, least: float) -> DataFrame:
     """Each vector with its filters, its unit vector, and a row for each filter to come."""
-    height, words = cap(count)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +103,7 @@ def _filtered(vectors: DataFrame, count: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(own["vec_id"], pa.int64()), pa.array(own["copies"], pa.int64()),
                     pa.array(own["embedding"], pa.list_(pa.float64())), pa.array([size] * len(own), pa.int32()),
-                    pa.array(filters_of(unit, height, words), pa.list_(pa.int64()))],
+                    pa.array(filters_of(unit, *cap(count, size, least)), pa.list_(pa.int64()))],
                     names=["vec_id", "copies", "embedding", "size", "filters"])
 
     return vectors.mapInArrow(decode, "vec_id bigint, copies bigint, embedding array<double>, size int, filters array<bigint>")
@@ -135,7 +160,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     rows = vectors.select("vec_id", F.when(good, F.col("embedding")).alias("embedding"))
     known = written(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).select("vec_id", "copies", "embedding"), "vectors")
-    placed = written(_filtered(known, known.count()), "filters")
+    placed = written(_filtered(known, known.count(), least), "filters")
 
     member = placed.select("vec_id", "size", F.explode("filters").alias("filter"))
     blocks = member.groupBy("size", "filter").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(

@@ -136,6 +136,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert embeddings.near_duplicates(frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 64, 300])
+@pytest.mark.parametrize("count", [2, 20_000, 1_000_000, 10_000_000])
+def test_near_vectors_share_filters_in_tables_of_any_size(size, count):
+    draw = np.random.default_rng(1)
+    one, way = draw.normal(size=(2, 1000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    way -= (way * one).sum(axis=1, keepdims=True) * one
+    two = 0.95 * one + (1 - 0.95 ** 2) ** 0.5 * way / np.linalg.norm(way, axis=1, keepdims=True)
+    code = embeddings.cap(count, size, 0.95)
+    pairs = list(zip(embeddings.filters_of(one, *code), embeddings.filters_of(two, *code)))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in pairs]) >= 0.97
+    assert np.mean([len(a) for a, _ in pairs]) < 30
+
+
 def test_embedding_blocks_count_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 7)
     draw = np.random.default_rng(6)
