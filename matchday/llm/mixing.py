@@ -53,13 +53,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     Columns: doc_id, source, size (words of the text; null: 0), source_size,
     target, taken. ``taken`` counts repeats; the document at which the budget
     ends gives only the words up to there, so a source's ``taken`` sums to its
-    rounded target. The order depends on the ids and ``seed`` alone, so reruns
-    agree. Rows that repeat an id are separate documents.
+    rounded target. The order depends on the ids, the texts and ``seed``
+    alone, so reruns agree. Rows that repeat an id are separate documents.
     """
+    return _mix(docs.select("doc_id", "text", "source"), weights, share, most, seed)
+
+
+def _mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+         seed: int = 7) -> DataFrame:
+    """:func:`mix` with all columns of ``docs`` but the text."""
+    carried = [name for name in docs.columns if name != "text"]
     slices = SLICES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    # The text spreads rows without an id, or with the same one, over the slices.
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
     sized = written(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        *carried, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         key.alias("key")).withColumn("slice", F.floor(F.col("key") / F.lit(2.0 ** 63) * slices)), "sizes")
     per_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(per_slice.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
@@ -68,7 +76,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     placed = per_slice.select(F.col("source").alias("s"), F.col("slice").alias("k"),
                               F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("base"))
     placed = placed.join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source")
-    inside = (Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size")
+    inside = (Window.partitionBy("source", "slice").orderBy("key", *carried, "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("base") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     budget = F.round("target").cast("bigint")
@@ -76,7 +84,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     rest = F.greatest(F.lit(0), F.least("size", F.col("budget") - F.col("epochs") * F.col("source_size") - F.col("start")))
     return (sized.join(placed, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
             .withColumns({"start": start, "budget": budget, "epochs": whole})
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*carried, "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + rest).cast("bigint").alias("taken")))
 
 
@@ -87,8 +95,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     least half of it lies within the budget. Documents without words are not
     part of a mix.
     """
-    plan = mix(docs, **options).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
-    # Rows that repeat an id and a size can't be told apart: each gets their mean.
-    plan = plan.groupBy("doc_id").agg(F.round(F.avg("times")).cast("int").alias("_times")).where("_times > 0")
-    return (docs.join(plan.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    # Ids may repeat or be missing, so each row gets a number of its own, kept by writing it.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "documents")
+    plan = _mix(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), **options).select(
+        "row", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
+    return rows.join(plan, "row").select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")

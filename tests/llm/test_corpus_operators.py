@@ -177,6 +177,21 @@ def test_mix_meets_every_target(docs, empty):
     assert mixing.mix(empty).count() == 0 and mixing.mixed_documents(empty).count() == 0
 
 
+def test_mixed_rows_meet_targets_where_ids_repeat_or_are_missing(spark):
+    # Made-up texts: a third of the rows has no id, the others share each id among three sources.
+    rows = [(None if k % 3 == 0 else k // 9, text(k, 20 + k % 50), "abc"[k // 3 % 3]) for k in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    target = {r.source: r.target for r in mixing.mix(frame).collect()}
+    taken, copies = dict.fromkeys(target, 0), {}
+    for row in mixing.mixed_documents(frame).collect():
+        taken[row.source] += len(row.text.split())
+        copies[row.text] = copies.get(row.text, 0) + 1
+    assert all(abs(taken[s] - target[s]) <= 35 + 1 for s in target)  # half of the longest text
+    for source in target:
+        times = {copies.get(t, 0) for _, t, s in rows if s == source}
+        assert max(times) - min(times) <= 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7), (300, 200), (200, 300)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
