@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 WHITE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Very frequent words of the corpus's languages. Running text has many of them.
+#: Very frequent words of many languages. Running text has many of them.
 STOP_WORDS = (
     # English
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "was", "on", "are", "with", "as", "be", "by", "at", "an",
@@ -22,8 +22,47 @@ STOP_WORDS = (
     "der", "die", "und", "den", "das", "nicht", "von", "sie", "ist", "des", "sich", "mit", "dem", "ein", "auf", "für", "zu",
     # Spanish
     "de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no", "una", "su", "al",
+    "para", "como", "más", "lo", "es", "o", "pero", "sus", "le", "ha", "me", "si", "sin", "sobre", "este", "ya", "entre",
     # French
     "le", "les", "et", "une", "du", "dans", "est", "il", "pour", "pas", "qui", "sur", "avec", "ce", "au",
+    # Italian
+    "di", "che", "è", "e", "il", "non", "per", "sono", "della", "del", "con", "si", "gli", "nel", "alla", "anche", "più", "ma",
+    # Portuguese
+    "o", "os", "as", "do", "da", "em", "um", "uma", "não", "para", "com", "dos", "das", "no", "na", "ao", "mais", "como", "foi",
+    # Dutch
+    "het", "een", "van", "en", "dat", "niet", "te", "op", "zijn", "voor", "met", "die", "aan", "er", "ook", "maar", "om", "bij",
+    # Swedish, Danish and Norwegian
+    "och", "att", "det", "som", "är", "av", "för", "inte", "till", "den", "på", "i", "og", "er", "at", "til", "af", "ikke", "en",
+    "et", "med", "har", "de", "var", "ett", "om", "jag", "jeg", "han", "å", "fra", "från", "kan", "men",
+    # Finnish
+    "ja", "on", "ei", "että", "oli", "se", "hän", "mutta", "ovat", "kun", "myös", "niin", "kuin", "joka", "tai", "sen", "ole",
+    # Polish
+    "w", "z", "na", "się", "nie", "że", "do", "jest", "to", "o", "jak", "ale", "po", "przez", "od", "za", "dla", "był", "oraz",
+    # Czech and Slovak
+    "v", "se", "je", "že", "s", "k", "si", "ve", "pro", "jako", "by", "byl", "sa", "nie", "pre", "ako", "ktoré", "které", "ale",
+    # Croatian, Serbian and Slovene
+    "u", "su", "da", "iz", "ne", "što", "koji", "kao", "bi", "in", "za", "so", "ki", "pa", "tudi", "od",
+    # Hungarian
+    "az", "és", "hogy", "nem", "is", "egy", "volt", "meg", "csak", "vagy", "mint", "ez", "már", "de", "ha", "el",
+    # Romanian
+    "și", "şi", "în", "din", "nu", "care", "mai", "pe", "cu", "este", "sau", "fost", "lui", "pentru", "să", "că",
+    # Turkish
+    "ve", "bir", "bu", "için", "ile", "çok", "olarak", "daha", "gibi", "ama", "ne", "o", "sonra", "kadar", "olan", "değil",
+    # Indonesian and Malay
+    "yang", "dan", "ini", "itu", "dengan", "untuk", "dari", "tidak", "dalam", "pada", "adalah", "akan", "ke", "oleh", "juga",
+    # Vietnamese
+    "và", "của", "là", "có", "được", "cho", "không", "trong", "một", "các", "những", "với", "người", "này", "đã", "để",
+    # Russian, Ukrainian and Bulgarian
+    "и", "в", "не", "на", "что", "с", "он", "как", "это", "по", "но", "из", "у", "за", "от", "к", "а", "так", "о", "его", "для",
+    "был", "было", "она", "я", "і", "що", "та", "з", "до", "від", "як", "й", "це", "є", "да", "се", "е", "са", "ще", "които",
+    # Greek
+    "και", "το", "να", "του", "η", "της", "με", "που", "την", "από", "για", "είναι", "των", "σε", "ο", "οι", "στο", "θα", "τα",
+    # Arabic and Persian
+    "في", "من", "على", "إلى", "أن", "عن", "التي", "هذا", "مع", "ما", "لا", "هذه", "و", "به", "از", "که", "در", "را", "این", "با", "است",
+    # Hebrew
+    "של", "את", "על", "לא", "זה", "הוא", "היא", "עם", "כי", "גם", "או", "אני", "יש", "כל", "אל",
+    # Hindi
+    "के", "में", "की", "है", "से", "को", "का", "और", "पर", "ने", "कि", "यह", "एक", "हैं", "भी", "नहीं",
 )
 #: measure, smallest and largest value that is kept.
 THRESHOLDS = (

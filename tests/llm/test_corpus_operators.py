@@ -294,6 +294,20 @@ def test_quality_measures_match_a_plain_count(docs, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_running_text_is_kept_in_many_languages(spark):
+    # Made-up paragraphs.
+    texts = [
+        "Wczoraj po południu poszliśmy z dziećmi do parku, który leży za rzeką. Pogoda była piękna, ale na ławkach nie było "
+        "już miejsca. Starszy pan opowiadał nam o tym, jak kiedyś wyglądało to miasto i dlaczego most zbudowano tak późno. "
+        "Potem wróciliśmy do domu, bo zaczął padać deszcz, a w kuchni czekała na nas gorąca zupa od babci.",
+        "Вчера после обеда мы пошли с детьми в парк, который находится за рекой. Погода была прекрасная, но на скамейках не "
+        "было свободных мест. Пожилой человек рассказал нам о том, как раньше выглядел этот город и почему мост построили так "
+        "поздно. Потом мы вернулись домой, потому что начался дождь, а на кухне нас ждал горячий суп от бабушки.",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.kept for r in quality.judge(frame).collect()] == [True, True]
+
+
 def test_filters_keep_whole_rows(docs, empty):
     order = lambda rows: sorted(map(str, rows))
     kept = {r.doc_id for r in quality.judge(docs).where("kept").collect()}
