@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints, looked up with each bit flipped.
 
 A fingerprint has 64 bits, in two segments. Two fingerprints differ in at most
 two bits exactly when a single flipped bit in each can make them equal, or one
