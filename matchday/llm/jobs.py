@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import (embeddings, language, mixing, packing, quality, simhash, token_files, toxicity, url_rules,
-                          warc)
+from matchday.llm import (embeddings, language, licenses, mixing, packing, phrases, quality, simhash, token_files,
+                          toxicity, url_rules, warc, whitening)
 from matchday.llm.tokens import tokenizer_path
 from matchday.scratch import scratch_folder
 
@@ -90,3 +90,18 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which rule allows or blocks each page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_rules.judge(table(spark, root, "pages"), rules)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which licences each document mentions."""
+    return licenses.summary(licenses.scan(table(spark, root, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    return whitening.whiten(table(spark, root, "embeddings"), 4)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(table(spark, root, "documents"))
