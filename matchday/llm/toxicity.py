@@ -6,7 +6,7 @@ have gaps; each letter that a subsequence spans costs a factor ``DECAY``. So
 labelled sentences which strings occur in toxic texts only. It works in the
 space that a few landmark strings span (Nyström's approximation), where it is
 linear, so a string is compared with the landmarks alone. A text is judged by
-its two most toxic strings.
+its most toxic string.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ POWER = 3
 #: Kernel values that count as zero, before they are raised.
 LEAST = 0.5
 PENALTY = 3.0
-MEMORY = 1_000_000
+#: Words whose scores a task remembers, about, and the letters of the texts that it splits at a time.
+MEMORY, LETTERS = 200_000, 2_000_000
 
 # Letters set apart by spaces, as in "s t u p i d".
 _SPACED = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\S)")
@@ -186,23 +187,21 @@ class Model:
         if new:
             self.known.update(zip(new, self.judge(new).tolist()))
 
-    def top_two(self, texts: list[str | None]) -> np.ndarray:
-        """Mean score of each text's two most toxic strings, which may be one that occurs twice."""
-        found = [strings(text or "") for text in texts]
-        out = np.full((len(texts), 2), self.constant)
-        for first in range(0, len(found), 500):
-            part = found[first:first + 500]
+    def highest(self, texts: list[str | None]) -> np.ndarray:
+        """Score of each text's most toxic string, from -1 to 1."""
+        out, first = [], 0
+        while first < len(texts):
+            part, letters = [], 0
+            while first < len(texts) and letters < LETTERS:
+                part.append(strings(texts[first] or ""))
+                letters += len(texts[first] or "")
+                first += 1
             self.learn(set().union(*part))
-            for at, own in enumerate(part, first):
-                scores = np.fromiter(map(self.known.__getitem__, own), np.float64, len(own))
-                if len(scores) > 1:
-                    out[at] = np.partition(scores, len(scores) - 2)[-2:][::-1]
-                elif len(scores):
-                    out[at, 0] = scores[0]
-        return np.clip(out, -1, 1).mean(axis=1)
+            out += [max(map(self.known.__getitem__, own), default=self.constant) for own in part]
+        return np.clip(out, -1, 1)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.top_two(texts) * self.scale[0] + self.scale[1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.highest(texts) * self.scale[0] + self.scale[1], -30, 30)))
 
 
 def strings(text: str) -> list[str]:
@@ -263,8 +262,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     if not (picked["toxic"] > 0).any() or not (picked["clean"] > 0).any():
         return Model(Landmarks(["-"]), np.zeros(1), -1.0, np.array([1.0, -2.0]))
     model = machine(picked["string"].tolist(), picked["toxic"].to_numpy(float), picked["clean"].to_numpy(float))
-    found = top_two(rows, model).toPandas()
-    model.scale = logistic(found[["mean"]].to_numpy(), found["toxic"].to_numpy(float))
+    found = highest(rows, model).toPandas()
+    model.scale = logistic(found[["highest"]].to_numpy(), found["toxic"].to_numpy(float))
     return model
 
 
@@ -306,23 +305,24 @@ def machine(names: list[str], toxic: np.ndarray, clean: np.ndarray) -> Model:
     return Model(landmarks, whiten @ w[:-1], float(w[-1]))
 
 
-def top_two(rows: DataFrame, model: Model) -> DataFrame:
-    """Label and mean of the two highest string scores of the sampled rows."""
+def highest(rows: DataFrame, model: Model) -> DataFrame:
+    """Label and highest string score of the sampled rows."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value.top_two(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_pydict({"toxic": batch.column(0), "mean": found})
+            found = shared.value.highest(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_pydict({"toxic": batch.column(0), "highest": found})
 
-    return rows.select(F.col("toxic").cast("int"), "text").mapInArrow(score, "toxic int, mean double")
+    return rows.select(F.col("toxic").cast("int"), "text").mapInArrow(score, "toxic int, highest double")
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1) of every row of ``docs`` (doc_id, text).
 
     Whole texts are scored; a null text counts as empty, and both get the
-    score of a text without toxic strings.
+    score of a text without toxic strings. Rows that repeat an id or a text are
+    scored one by one, equal texts alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
