@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,9 @@ from matchday.llm.tokens import END_ID, word_encoder
 NULL_ID = np.iinfo(np.int64).min
 
 
-def _put(folder: str, name: str, chunks: list[np.ndarray]) -> None:
+def _put(folder: str, name: str, values: np.ndarray) -> None:
     with replaced(folder, name) as out:
-        for chunk in chunks:
-            out.write(chunk.tobytes())
+        out.write(values.tobytes())
 
 
 def _map(folder: str, name: str, dtype: str) -> np.ndarray:
@@ -63,18 +63,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, files: int |
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = word_encoder(tokenizer), TaskContext.get().partitionId()
         dtype = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        ids, sizes, names = [], [0], []
-        for batch in batches:
-            names += batch.column(0).to_pylist()
-            for text in batch.column(1):
-                own = np.append(encoder.encode(text.as_py() or ""), END_ID).astype(dtype)
-                ids.append(own)
-                sizes.append(len(own))
-        if names:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
+        first = next(rows, None)
+        if first:
+            sizes, names = [0], []
+            with replaced(folder, f"{number}.ids") as out:  # ids leave memory as they are made
+                for name, text in chain([first], rows):
+                    own = np.append(encoder.encode(text.as_py() or ""), END_ID).astype(dtype)
+                    out.write(own.tobytes())
+                    sizes.append(len(own))
+                    names.append(name)
             offsets = np.cumsum(np.array(sizes, "<u8"), dtype="<u8")
-            _put(folder, f"{number}.ids", ids)
-            _put(folder, f"{number}.offsets", [offsets])
-            _put(folder, f"{number}.docs", [np.array([NULL_ID if n is None else n for n in names], "<i8")])
+            _put(folder, f"{number}.offsets", offsets)
+            _put(folder, f"{number}.docs", np.array([NULL_ID if n is None else n for n in names], "<i8"))
             yield pa.RecordBatch.from_pydict({
                 "file": pa.array([number], pa.int32()), "documents": pa.array([len(names)], pa.int64()),
                 "tokens": pa.array([int(offsets[-1])], pa.int64()), "width": pa.array([int(dtype[-1])], pa.int32())})

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,9 @@ END_ID = 0
 # groups of this pattern.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?))?")
 
+# White space that runs on behind a space or before one is split in one go.
+_RUNS_ON = re.compile(r"\s |^ ").search
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
@@ -46,21 +50,36 @@ def _latin(text: str) -> bool:
 
 
 class _Known(dict):
-    """Word -> position in the encoder's tables; unknown words are encoded on first use."""
+    """Word -> its ids as bytes, in two generations.
+
+    Words that were not met since the last change of generation are forgotten
+    at the next one.
+    """
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self._learn, self._before = learn, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._before.get(word) or self._learn(word)
+        self[word] = ids
+        return ids
 
-    def __init__(self, learn):
-        self._learn = learn
+    def age(self) -> None:
+        self._before = dict(self)
+        self.clear()
 
-    def __missing__(self, word: str) -> int:
-        place = self[word] = self._learn(word)
-        return place
+
+def _bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer file, word by word.
 
-    The tokenizer must split texts at spaces and be byte-level. At most
-    ``max_words`` words are remembered; then the memory starts afresh.
+    The tokenizer must split texts at spaces and be byte-level. At most about
+    ``max_words`` words are remembered, the frequent ones for longest. Texts that
+    hold one of the tokenizer's own tokens, such as an end mark, are encoded in
+    one piece: these tokens split a text before spaces do.
     """
 
     def __init__(self, path: str, max_words: int = 500_000):
@@ -68,6 +87,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        own = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._marked = re.compile("|".join(sorted(own, key=len, reverse=True)) or "(?!)").search
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self._letters = _byte_letters()
@@ -75,74 +96,64 @@ class WordEncoder:
         probe = self._whole(" a")
         self._space = self._letters[32] if probe != self._whole("a") else ""
         self._lower = self._whole("Ab") == self._whole("ab")
-        self._marks = {m: self._whole(m) for m in ".,;:!?\n"} | {"": []}
+        self._marks = {m: _bytes(self._whole(m)) for m in ".,;:!?\n"} | {"": b""}
         words = ("Plain", "words", "étÉ", "ÀB", "x")
-        self._direct = all(self._letters_only(self._space, w) == self._whole(" " + w)
-                           and self._letters_only("", w) == self._whole(w) for w in words)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._ids, self._starts, self._sizes, self._open = array("I"), array("q"), array("q"), array("b")
+        self._direct = all(self._letters_only(self._space, w) == _bytes(self._whole(" " + w))
+                           and self._letters_only("", w) == _bytes(self._whole(w)) for w in words)
         self._inner = _Known(lambda w: self._learn(w, " "))
         self._first = _Known(lambda w: self._learn(w, ""))
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _letters_only(self, space: str, word: str) -> list[int]:
-        """Ids of a run of letters, straight from the merge table."""
-        word = (word.lower() if self._lower else word).encode("utf-8").decode("latin-1").translate(self._table)
-        return [t.id for t in self.tokenizer.model.tokenize(space + word)]
+    def _with_marks(self, text: str) -> list[int]:
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return self._whole(text)
+        finally:
+            self.tokenizer.encode_special_tokens = True
 
-    def _learn(self, word: str, before: str) -> int:
+    def _letters_only(self, space: str, word: str) -> bytes:
+        """Ids of a run of letters, straight from the merge table."""
+        if self._lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode("utf-8").decode("latin-1").translate(self._table)
+        return _bytes([t.id for t in self.tokenizer.model.tokenize(space + word)])
+
+    def _learn(self, word: str, before: str) -> bytes:
+        if self._direct and word.isalpha() and word.isascii():
+            return self._letters_only(self._space if before else "", word)
         plain = self._direct and _PLAIN.fullmatch(word)
-        if plain and len(plain[1]) == len(word):
-            ids = self._letters_only(self._space if before else "", word)
-        elif plain:
-            letters, mark, below, last = plain.groups()
-            ids = self._known_ids((self._inner if before else self._first)[letters]) + self._marks[mark]
-            if below:
-                ids += self._marks["\n"] + self._known_ids(self._first[below]) + self._marks[last]
-        else:
-            ids = self._whole(before + word)
-        self._starts.append(len(self._ids))
-        self._sizes.append(len(ids))
-        # White space that runs on into the next piece is split in one go with it.
-        self._open.append(not word or word[-1].isspace())
-        self._ids.extend(ids)
-        return len(self._starts) - 1
-
-    def _known_ids(self, place: int) -> list[int]:
-        start = self._starts[place]
-        return self._ids[start:start + self._sizes[place]].tolist()
+        if not plain:
+            return _bytes(self._whole(before + word))
+        letters, mark, below, last = plain.groups()
+        if len(letters) == len(word):
+            return self._letters_only(self._space if before else "", word)
+        ids = (self._inner if before else self._first)[letters] + self._marks[mark]
+        return ids + self._marks["\n"] + self._first[below] + self._marks[last] if below else ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as unsigned 32-bit integers."""
         if not text:
             return np.zeros(0, np.uint32)
-        if len(self._starts) > self.max_words:
-            self._forget()
+        if self._marked(text):
+            return np.array(self._with_marks(text), np.uint32)
+        for known in (self._inner, self._first):
+            if len(known) > self.max_words // 2:
+                known.age()
         if self._lower and _latin(text):
             text = text.lower()  # so that fewer words are different
         parts = text.split(" ")
-        places = self._places(parts)
-        if np.frombuffer(self._open, np.int8)[places[:-1]].any():
+        if _RUNS_ON(text):
             joined = parts[:1]
             for part in parts[1:]:
                 if not joined[-1] or joined[-1][-1].isspace():
                     joined[-1] += " " + part
                 else:
                     joined.append(part)
-            places = self._places(joined)
-        sizes = np.frombuffer(self._sizes, np.int64)[places]
-        ends = np.cumsum(sizes)
-        shift = np.frombuffer(self._starts, np.int64)[places] - ends + sizes
-        return np.frombuffer(self._ids, np.uint32)[np.repeat(shift, sizes) + np.arange(ends[-1])]
-
-    def _places(self, parts: list[str]) -> np.ndarray:
-        first = self._first[parts[0]]
-        places = np.fromiter(map(self._inner.__getitem__, parts[1:]), np.int64, len(parts) - 1)
-        return np.concatenate(([first], places))
+            parts = joined
+        return np.frombuffer(self._first[parts[0]] + b"".join(map(self._inner.__getitem__, parts[1:])), np.uint32)
 
 
 @lru_cache(maxsize=1)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchday.llm import (embeddings, language, mixing, packing, quality, simhash, token_files, toxicity, url_rules,
                           warc)
@@ -41,10 +42,11 @@ def empty(docs):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_are_encoded_as_in_the_whole_text(name):
-    encoder = WordEncoder(tokenizer_path(name), max_words=50)
-    for one, other in itertools.product([t or "" for t in ODD], [" ", "\n", "", "  \n ", "Word, next.\nThen "]):
+    encoder, plain = WordEncoder(tokenizer_path(name), max_words=50), Tokenizer.from_file(tokenizer_path(name))
+    marks = ["a <|endoftext|> b", "<|ENDOFTEXT|><|startoftext|>", " <|end of text|> "]
+    for one, other in itertools.product([*(t or "" for t in ODD), *marks], [" ", "\n", "", "  \n ", "Word, next.\nThen "]):
         joined = one + other + one
-        assert encoder.encode(joined).tolist() == encoder._whole(joined)
+        assert encoder.encode(joined).tolist() == plain.encode(joined, add_special_tokens=False).ids
 
 
 def test_packing_fills_sequences_without_gaps(docs, empty):
@@ -108,13 +110,34 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
     rows = [(k, toxic_text(k) if k % 4 == 0 else text(k, 30), int(k % 4 == 0)) for k in range(400)]
     labelled = spark.createDataFrame([*rows, (None, None, None), (900, None, 0), rows[0]], "doc_id bigint, text string, toxic int")
     model = toxicity.fit(labelled, labelled)
-    tests = [toxic_text(1000), "the zor-gle of wummpit and paper", text(2000, 3000), "", None, "é" * 300]
+    tests = [toxic_text(1000), "the zor-gle of wummpit and paper", text(2000, 3000), "", None, "é" * 300,
+             *(text(k, 400) + " " + insult for k, insult in enumerate(["zorgle", "Wumpit!", "b.linkard"], 50))]  # one insult each
     found = toxicity.score_texts(spark.createDataFrame(list(enumerate(tests)), "doc_id bigint, text string"), model)
-    assert [r.score >= 0.7 for r in found.orderBy("doc_id").collect()] == [True, True, False, False, False, False]
+    assert [r.score >= 0.7 for r in found.orderBy("doc_id").collect()] == [True, True, False, False, False, False, True, True, True]
     none = toxicity.fit(labelled, labelled.where("false"))
     assert none.scores(["anything"])[0] < 0.5
 
 
+def test_string_kernel_matches_a_plain_one():
+    def plain(one, other):
+        def weights(string):
+            own, found = f"_{string}_", {}
+            for i, j, k in itertools.combinations(range(len(own)), 3):
+                if k - i < toxicity.SPAN:
+                    key = own[i] + own[j] + own[k]
+                    found[key] = found.get(key, 0) + toxicity.DECAY ** (k - i + 1)
+            return found, len(own)
+        (a, _), (b, size) = weights(one), weights(other)
+        landmark = sum(v * v for v in a.values()) ** 0.5
+        norm = sum(w * w for *_, w in toxicity.subsequences(size)) ** 0.5
+        value = sum(v * b.get(key, 0) for key, v in a.items()) / landmark / norm
+        return min(value, 1) ** toxicity.POWER if value >= toxicity.LEAST else 0
+
+    names, others = ["zorgle", "wumpit", "paper"], ["zorgle", "zorxgle", "wumpt", "paperx", "wumpitzo", "cloud"]
+    found = toxicity.Landmarks(names).kernel(others)
+    assert np.allclose(found, [[plain(a, b) for a in names] for b in others], atol=1e-5) and (found > 0).sum() >= 5
+
+
 def test_embedding_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(60, 32))
