@@ -5,10 +5,21 @@ the longest phrase, and padded where the piece ends. Only these longest windows
 are counted. Every shorter phrase begins some of them, so a rollup over their
 first words sums up its count, and texts are expanded once, not once for each
 length.
+
+Most windows occur once and belong to no frequent phrase. So a first pass counts
+pairs of neighbours by a hash, in a table of fixed size, and windows are padded
+from the first pair on that is surely too rare. Their shorter beginnings keep
+their counts. In a corpus of many billions of words the table fills up, and then
+more rare windows are counted than would be needed, with the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,39 +29,142 @@ from matchday.scratch import written
 UNKNOWN = "und"
 #: Scores are fractions of this.
 SCALE = 1_000_000
-_BREAK = "\n"
-
-
-def windows(docs: DataFrame, longest: int) -> DataFrame:
-    """Every word of ``docs`` (text, lang) as ``w1``, with those that follow it in ``w2``, ``w3``...
-
-    They are empty where the piece of text has ended.
+#: Pairs of words are counted in 2 ** PAIR_BITS places, and these in blocks of 2 ** BLOCK_BITS.
+PAIR_BITS, BLOCK_BITS = 27, 15
+#: Bytes of text that a task counts at a time, about.
+PORTION = 6_000_000
+
+# A-Z become a-z, spaces and tabs a space, marks and line ends a byte that no text has.
+_BREAK = b"\xff"
+_BYTES = bytes(c + 32 if 65 <= c <= 90 else 32 if c in b" \t" else 255 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
+
+
+class _Numbers(dict):
+    """Words by the order in which they were first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+class Tokens:
+    """The words of a batch of texts as numbers, one after the other; 0 ends each piece."""
+
+    def __init__(self, texts: pa.Array, languages: pa.Array):
+        numbers, found = _Numbers({_BREAK: 0}), []
+        for text in texts:
+            words = (text.as_py() or "").encode().translate(_BYTES).replace(_BREAK, b" \xff ").split()
+            found.append(np.fromiter(map(numbers.__getitem__, [*words, _BREAK]), np.int64, len(words) + 1))
+        self.words = list(numbers)
+        self.number = np.concatenate(found) if found else np.zeros(0, np.int64)
+        languages = languages.dictionary_encode()
+        self.languages = languages.dictionary
+        self.language = np.repeat(languages.indices.to_numpy().astype(np.int64), [len(f) for f in found])
+
+    def ahead(self, steps: int) -> np.ndarray:
+        """The word that stands so many steps behind each."""
+        return np.concatenate((self.number[steps:], np.zeros(min(steps, len(self.number)), np.int64)))
+
+    def pairs(self) -> np.ndarray:
+        """The place in the table of pairs of each word and the next one, -1 where a piece ends."""
+        def hashes(values: list) -> np.ndarray:
+            return np.array([xxhash.xxh64_intdigest(v) for v in values], np.uint64)
+
+        own, after = hashes(self.words), self.ahead(1)
+        mixed = (own[self.number] * np.uint64(0x9E3779B97F4A7C15)) ^ own[after]
+        mixed = (mixed ^ hashes(self.languages.to_pylist())[self.language]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        return np.where((self.number > 0) & (after > 0), (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64), -1)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of rows (lang, text), a portion at a time."""
+    for batch in batches:
+        sizes = np.cumsum([len(text.as_buffer() or b"") if text.is_valid else 0 for text in batch.column(1)])
+        cuts = np.flatnonzero(np.diff(sizes // PORTION)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            part = batch.slice(start, stop - start)
+            yield Tokens(part.column(1), part.column(0))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bit for each place in the table of pairs: whether its pairs occur ``least`` times together."""
+    size = 1 << BLOCK_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _portions(batches):
+            places, counts = np.unique(tokens.pairs(), return_counts=True)
+            places, counts = places[places >= 0], np.minimum(counts[places >= 0], least).astype("<u4")
+            blocks, starts = np.unique(places >> BLOCK_BITS, return_index=True)
+            inner = (places & (size - 1)).astype("<u2")
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(blocks, pa.int32()),
+                "places": pa.array([part.tobytes() for part in np.split(inner, starts[1:])][:len(blocks)], pa.binary()),
+                "counts": pa.array([part.tobytes() for part in np.split(counts, starts[1:])][:len(blocks)], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                own = total.setdefault(block, np.zeros(size, np.uint32))
+                places = np.frombuffer(places, "<u2")
+                own[places] = np.minimum(own[places] + np.frombuffer(counts, "<u4"), least)
+        bits = [np.packbits(own >= least).tobytes() for own in total.values()]
+        yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()), "bits": pa.array(bits, pa.binary())})
+
+    parts = _texts(docs).mapInArrow(count, "block int, places binary, counts binary")
+    out = np.zeros((1 << PAIR_BITS - BLOCK_BITS, size // 8), np.uint8)
+    for row in parts.repartition("block").mapInArrow(add, "block int, bits binary").toLocalIterator():
+        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def windows(docs: DataFrame, longest: int, pairs: np.ndarray) -> DataFrame:
+    """Every word of ``docs`` (text, lang) as ``w1`` with those that follow it in ``w2``, ``w3``...
+
+    ``n`` counts equal windows of a portion of the texts. Words are empty from where
+    the piece of text has ended, or a pair has no bit in ``pairs``.
     """
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    # A break between two pieces becomes a word of its own, which no text has.
-    marked = F.regexp_replace(F.translate("text", upper, lower), r"[.,;:!?\x0A-\x0D]+", f" {_BREAK} ")
-    tokens = F.filter(F.split(marked, r"[\x20\x09]+"), lambda word: word != "")
-    lead = [f"coalesce(get(tokens, i + {k}), '{_BREAK}') as w{k + 1}" for k in range(1, longest)]
-    following = F.expr(f"transform(tokens, (word, i) -> struct(word as w1{''.join(', ' + one for one in lead)}))")
-    rows = (docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), tokens.alias("tokens"))
-            .select("lang", F.inline(following)).where(F.col("w1") != _BREAK))
-    for k in range(2, longest + 1):
-        ended = (F.col(f"w{k}") == _BREAK) | (F.col(f"w{k - 1}") == "")
-        rows = rows.withColumn(f"w{k}", F.when(ended, "").otherwise(F.col(f"w{k}")))
-    return rows
-
-
-def counts(docs: DataFrame, longest: int) -> DataFrame:
-    """How often each phrase of up to ``longest`` words occurs: lang, phrase, length, n.
+    shared, names = docs.sparkSession.sparkContext.broadcast(pairs), [f"w{k}" for k in range(1, longest + 1)]
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _portions(batches):
+            place = tokens.pairs()
+            follows = (place >= 0) & (shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 > 0)
+            start = np.flatnonzero(tokens.number)
+            key, columns = tokens.language[start], []
+            open_ = np.ones(len(start), bool)
+            for k in range(longest):
+                if k:
+                    open_ &= follows[np.minimum(start + k - 1, len(follows) - 1)]
+                columns.append(np.where(open_, tokens.ahead(k)[start], 0))
+                # The number of each different beginning, up to this word.
+                key = np.unique(key * len(tokens.words) + columns[-1], return_inverse=True)[1]
+            _, first, count = np.unique(key, return_index=True, return_counts=True)
+            words = pa.array([b"", *tokens.words[1:]], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([
+                tokens.languages.take(pa.array(tokens.language[start[first]])),
+                *(words.take(pa.array(column[first])) for column in columns), pa.array(count, pa.int64())], names=["lang", *names, "n"])
+
+    return _texts(docs).mapInArrow(lead, f"lang string, {', '.join(f'{name} string' for name in names)}, n bigint")
+
+
+def counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Phrases of up to ``longest`` words and how often they occur: lang, phrase, length, n.
 
     Phrases are joined by spaces. The empty phrase, of length 0, has the number
-    of all words of its language.
+    of all words of its language. Phrases that occur less than ``least`` times
+    may be absent.
     """
     names = [f"w{k}" for k in range(1, longest + 1)]
-    top = written(windows(docs, longest).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("n")), "windows")
+    found = windows(docs, longest, frequent_pairs(docs, least))
+    top = written(found.groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
     shorter = top.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n")).where("lang is not null")
     every = shorter.withColumn(names[-1], F.lit(None).cast("string")).unionByName(top)
-    # A sum over fewer words has nulls behind them. One over padding repeats a shorter phrase's.
+    # Sums over fewer words have nulls in place of the others. Those that end in padding count no phrase.
     words = F.array_compact(F.array(*names))
     return every.where(~F.exists(words, lambda word: word == "")).select(
         "lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("length"), "n")
@@ -119,7 +233,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     rows count each time, and a language without frequent phrases has no rows.
     """
     # Parts of a frequent phrase are at least as frequent, so the others aren't needed.
-    frequent = written(counts(docs, longest).where((F.col("n") >= least) | (F.col("length") == 0)), "phrases")
+    frequent = written(counts(docs, longest, least).where((F.col("n") >= least) | (F.col("length") == 0)), "phrases")
     words = frequent.where("length = 0").select("lang", "n")
     found = best(scored(outermost(frequent, share), frequent), top)
     return found.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

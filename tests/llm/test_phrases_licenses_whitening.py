@@ -21,7 +21,8 @@ def frame(spark, rows, columns="doc_id bigint, text string, lang string, n int,
     return spark.createDataFrame(rows, columns).repartition(3)
 
 
-def test_collocations_match_a_plain_count(spark):
+def test_collocations_match_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PORTION", 2000)
     rows = [(k, t, (None, "en", "und", "de")[k % 4], 1, 2, 3) for k, t in enumerate(texts(300))]
     count, total = Counter(), Counter()
     for _, text, lang, *_ in rows:
