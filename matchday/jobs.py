@@ -15,7 +15,7 @@ from matchday.plans import (analysis, cleansing, crosswalk, events, incident_rep
                             serving, standings)
 from matchday.plans.layers import Layers
 from matchday.sources import files, landing
-from matchday.streaming import incidents
+from matchday.streaming import documents, incidents
 from matchday.sources.tables import RawInputs
 
 
@@ -451,6 +451,10 @@ def streaming_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     return incidents.streaming_event_ingest(spark, root)
 
 
+def landed_documents_stream(spark: SparkSession, root: str) -> DataFrame:
+    return documents.landed_documents_stream(spark, root)
+
+
 def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
     return incidents.live_standings_stream(spark, root)
 

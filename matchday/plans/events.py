@@ -252,18 +252,21 @@ def history_events(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RU
 # Providers
 # --------------------------------------------------------------------------
 
+def provider_team_events(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+    return to_events(providers.standard_teams(landed, run), source_name=F.col("source_name"),
+                     event_type="TEAM_REGISTERED", entity_type="TEAM", entity_id=F.col("team_id"), team_id="team_id",
+                     payload={c: F.col(c) for c in providers.STANDARD_TEAM_COLUMNS}, run=run)
+
+
+def provider_incident_events(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+    return to_events(providers.standard_events(landed), source_name=F.col("source_name"),
+                     event_type=F.col("event_type"), entity_type="MATCH_EVENT", entity_id=F.col("event_id"),
+                     match_id="match_id", team_id="team_id", player_id="player_id",
+                     payload={c: F.col(c) for c in providers.STANDARD_EVENT_COLUMNS}, run=run)
+
+
 def provider_record_events(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
-    teams = providers.standard_teams(landed, run)
-    team_events = to_events(teams, source_name=F.col("source_name"), event_type="TEAM_REGISTERED",
-                            entity_type="TEAM", entity_id=F.col("team_id"), team_id="team_id",
-                            payload={c: F.col(c) for c in providers.STANDARD_TEAM_COLUMNS}, run=run)
-    incidents = providers.standard_events(landed)
-    incident_events = to_events(incidents, source_name=F.col("source_name"),
-                                event_type=F.col("event_type"), entity_type="MATCH_EVENT",
-                                entity_id=F.col("event_id"), match_id="match_id",
-                                team_id="team_id", player_id="player_id",
-                                payload={c: F.col(c) for c in providers.STANDARD_EVENT_COLUMNS}, run=run)
-    return team_events.unionByName(incident_events)
+    return provider_team_events(landed, run).unionByName(provider_incident_events(landed, run))
 
 
 def route_lifecycle(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
@@ -339,17 +342,10 @@ def _adapter(name: str, raw: RawInputs, run: settings.RunParams) -> DataFrame:
         return history_player_events(raw.history_players, run)
     if name == "history_matches":
         return history_match_events(raw.history_matches, run)
-    teams = providers.standard_teams(landed, run)
     if name == "provider_teams":
-        return to_events(teams, source_name=F.col("source_name"), event_type="TEAM_REGISTERED",
-                         entity_type="TEAM", entity_id=F.col("team_id"), team_id="team_id",
-                         payload={c: F.col(c) for c in providers.STANDARD_TEAM_COLUMNS}, run=run)
+        return provider_team_events(landed, run)
     if name == "provider_incidents":
-        incidents = providers.standard_events(landed)
-        return to_events(incidents, source_name=F.col("source_name"), event_type=F.col("event_type"),
-                         entity_type="MATCH_EVENT", entity_id=F.col("event_id"), match_id="match_id",
-                         team_id="team_id", player_id="player_id",
-                         payload={c: F.col(c) for c in providers.STANDARD_EVENT_COLUMNS}, run=run)
+        return provider_incident_events(landed, run)
     return route_lifecycle(landed, run)
 
 

@@ -41,8 +41,8 @@ def _one_value(content: Column) -> Column:
     """
     inside = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{_END}"]')))
     # The lambda keeps the document from being parsed for each use.
-    checked = F.transform(F.array(inside), lambda a: F.when(
-        F.try_variant_get(a, "$[1]", "string") == _END, F.try_variant_get(a, "$[0]", "variant")))
+    alone = lambda a: (F.try_variant_get(a, "$[1]", "string") == _END) & F.try_variant_get(a, "$[2]", "variant").isNull()
+    checked = F.transform(F.array(inside), lambda a: F.when(alone(a), F.try_variant_get(a, "$[0]", "variant")))
     return F.get(checked, F.lit(0))
 
 
@@ -204,6 +204,15 @@ def report_schedule_team_errors(landed: DataFrame) -> int:
     return count
 
 
+def rejected_documents(landed: DataFrame) -> DataFrame:
+    """JSON documents that give no records as a whole: path and reason."""
+    files = landed.where(F.lower("path").endswith(".json")).select("path", _doc(landed).alias("doc"))
+    no_list = (F.col("path").startswith(SCHEDULE_ROOT) & F.col("path").endswith("/teams.json")
+               & F.try_variant_get("doc", "$", "array<variant>").isNull())
+    reason = F.when(F.col("doc").isNull(), "not one valid JSON value").when(no_list, "not a JSON array")
+    return files.select("path", reason.alias("reason")).where("reason is not null")
+
+
 def schedule_match_records(landed: DataFrame) -> DataFrame:
     """One row per object element of each schedule document's 'matches' array."""
     docs = _schedule_docs(landed, "/matches.json")

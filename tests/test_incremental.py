@@ -3,14 +3,17 @@ batch computation over the whole input."""
 
 from __future__ import annotations
 
+import json
 import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchday import settings
 from matchday.plans import canonical, events, refresh, standings
 from matchday.sources.tables import RawInputs
+from matchday.streaming import documents
 from matchday.streaming import incidents as stream_mod
 
 
@@ -86,3 +89,39 @@ def test_per_source_refresh_keeps_other_sources(spark, small, scratch):
     assert rows(refresh.per_source_refresh(spark, small, "history", path)) == first
     stored = spark.read.parquet(path).select(*whole.columns)
     assert rows(stored) == rows(whole)
+
+
+def decoded(df):
+    """Events with their payload decoded, as a multiset."""
+    return Counter(str({**r.asDict(), "payload_json": sorted(json.loads(r["payload_json"]).items())}) for r in df.collect())
+
+
+def test_documents_in_any_order_equal_the_batch_log(spark, small, scratch):
+    # Made-up documents beside the stored ones: unreadable, followed by stray text that
+    # looks like the end of a document, of the wrong shape, and with a suffix in capitals.
+    made_up = [("landing/schedule/edition_9_1990/teams.json", '{"name": "no list"}'), ("landing/other/X.JSON", "{broken"),
+               ("landing/api_football/league_1_season_1/teams.json", '{"response": []}, "end of document"')]
+    raw = RawInputs(spark, small)
+    extra = spark.createDataFrame(made_up, "path string, content string").selectExpr(
+        "path", "timestamp '2026-01-01' as modified_at", "length(content) as size", "content")
+    landed = raw.landed_files.unionByName(extra.select(*raw.landed_files.columns))
+    standings_last = landed.select("*", F.when(F.col("path").contains("standings"), 2).otherwise(F.pmod(F.hash("path"), F.lit(2))).alias("part"))
+    folder, target = scratch / "document_landing", str(scratch / "document_stream")
+    folder.mkdir()
+    for part in (1, 0, 2):
+        staged = scratch / f"documents_{part}"
+        standings_last.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(str(staged))
+        for file in staged.glob("part-*.parquet"):
+            shutil.copy(file, folder / f"{part}.parquet")
+        documents.DocumentStream(spark, target).run_available(str(folder))
+    stream = documents.DocumentStream(spark, target)
+    stream.run_available(str(folder))  # nothing new
+    sources = [events.SCHEDULE, *settings.PROVIDER_SOURCES]
+    raw._cache["landed_files"] = landed
+    expected = decoded(events.event_log(raw).where(F.col("source_name").isin(*sources)))
+    assert decoded(stream.events()) == expected and len(expected) > 400
+    rejected = {r["path"] for r in stream.rejected().collect()}
+    assert {path for path, _ in made_up} <= rejected
+    # A batch that is replayed, as after a stop before its end was saved, changes nothing.
+    stream.merge(spark.read.schema(documents.LANDED).parquet(str(folder / "2.parquet")), 2)
+    assert decoded(stream.events()) == expected
