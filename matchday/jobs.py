@@ -11,34 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import (analysis, cleansing, crosswalk, events, incident_reports, ledger, marts, providers, quality, refresh,
-                            serving, standings)
+from matchday.plans import (analysis, cleansing, crosswalk, events, incident_reports, ledger, marts, providers, published, quality,
+                            refresh, serving, standings)
 from matchday.plans.layers import Layers
 from matchday.sources import files, landing
 from matchday.streaming import documents, incidents
 from matchday.sources.tables import RawInputs
 
 
-def _layers(spark: SparkSession, root: str, reuse: bool = False) -> Layers:
-    """Layers for one job: each canonical table is built from a log scoped to
-    the event types it reads; ``reuse`` checkpoints the whole log and every
-    layer instead, for jobs that read the same layers many times (quality
-    rules, contribution reports, summaries)."""
-    return Layers.from_folder(spark, root, materialise="all" if reuse else "scoped")
+def _layers(spark: SparkSession, root: str) -> Layers:
+    """Layers for one job, planned anew: each canonical table is built from a
+    log scoped to the event types it reads."""
+    return Layers.from_folder(spark, root, materialise="scoped")
 
 
-# Tables that this application serves, by application and input folder.
-_served: dict[tuple[str, str], Layers] = {}
+def _whole(spark: SparkSession, root: str) -> Layers:
+    """Layers for a job that reads many of them: the whole log and every layer are written once."""
+    return Layers.from_folder(spark, root, materialise="all")
 
 
-def _serving(spark: SparkSession, root: str) -> Layers:
-    """The stored tables that read queries use. A table is built and written
-    when the first query asks for it; later queries of the application read
-    the files. A full refresh of the input makes the next query build anew."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _served:
-        _served[key] = Layers.from_folder(spark, root, materialise="tables")
-    return _served[key]
+def _serving(spark: SparkSession, root: str) -> published.PublishedLayers:
+    """The tables last published for this input, which read queries use. One
+    that no run has published is built and published when a query needs it."""
+    return published.PublishedLayers.from_folder(spark, root, materialise="tables")
 
 
 def _raw(spark: SparkSession, root: str) -> RawInputs:
@@ -46,13 +41,9 @@ def _raw(spark: SparkSession, root: str) -> RawInputs:
 
 
 def _published(layers: Layers, table: str) -> DataFrame:
-    """Write a layer as its published table (replacing it) and return the
-    table read back; later reads of the layer in this run use the table."""
+    """Write a layer as its published table (replacing it) and return the table read back."""
     attr = refresh.LAYER_OF[table]
-    back = refresh.write_table(getattr(layers, attr), table, refresh.default_target(layers.spark),
-                               refresh.input_namespaces(layers.raw.root))
-    layers.__dict__[attr] = back
-    return back
+    return published.publish(layers, attr, getattr(layers, attr))
 
 
 # ------------------------------------------------------------ cleansing
@@ -256,12 +247,12 @@ def mart_team_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return _published(_layers(spark, root, reuse=True), "source_contribution_report")
+    return _published(_whole(spark, root), "source_contribution_report")
 
 
 def source_contribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """The contribution report as a view for the dashboard."""
-    df = _layers(spark, root, reuse=True).source_contribution
+    df = _serving(spark, root).source_contribution
     df.createOrReplaceTempView("source_contribution_summary")
     return spark.table("source_contribution_summary")
 
@@ -310,35 +301,36 @@ api_match_ids_are_source_prefixed = _check("api_match_ids_are_source_prefixed")
 api_normalization_did_not_fail_run = _check("api_normalization_did_not_fail_run")
 
 
-def _report_counts(layers: Layers) -> list[tuple[str, int]]:
-    checks = quality.check_queries(layers, ledger.source_ingestion_ledger(layers.raw, layers.run))
-    return quality.violation_counts(checks)
-
-
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run every check and write the report (also when checks fail)."""
-    layers = _layers(spark, root, reuse=True)
-    checks = quality.check_queries(layers, lambda: ledger.source_ingestion_ledger(layers.raw, layers.run))
-    counts = quality.violation_counts(checks)
-    report = quality.quality_report(spark, counts, quality.violation_details(checks, counts))
-    refresh.write_quality_status(layers, counts, refresh.input_target(spark, root, "quality"))
-    return refresh.write_table(report, "quality_report", refresh.default_target(spark), refresh.input_namespaces(root))
+    layers = _whole(spark, root)
+    return published.publish(layers, "quality_report", published.checked(layers))
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The failed checks, after the report is written;
-    :func:`matchday.plans.quality.enforce_gate` raises on them."""
-    return quality.quality_gate(quality_report(spark, root))
+def quality_gate(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """The failed checks, after the report is written. With ``enforce`` they
+    raise :class:`matchday.plans.quality.QualityGateError`, which names them."""
+    failed = quality.quality_gate(quality_report(spark, root))
+    if enforce:
+        quality.enforce_gate([(row["check_name"], row["violation_count"]) for row in failed.collect()])
+    return failed
 
 
 def latest_quality_status(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root, reuse=True)
-    return refresh.quality_status(layers, _report_counts(layers))
+    """Outcome of the saved quality report, and row counts of the published tables."""
+    layers = _serving(spark, root)
+    return refresh.quality_status(layers, layers.totals)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root, reuse=True)
-    return refresh.run_summary(layers, _report_counts(layers))
+    """Final counts of the published tables and the saved quality report."""
+    layers = _serving(spark, root)
+    return refresh.run_summary(layers, layers.totals)
+
+
+def serving_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts for a dashboard, from what a full refresh has published; nothing is rebuilt."""
+    return published.serving_summary(spark, root)
 
 
 # ------------------------------------------------------------ serving
@@ -375,9 +367,8 @@ def team_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tournament_kpis(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root, reuse=True)
-    failed = sum(1 for _, n in _report_counts(layers) if n > 0)
-    return serving.tournament_kpis(layers.mart_match_center, layers.mart_group_standings, failed)
+    layers = _serving(spark, root)
+    return serving.tournament_kpis(layers.mart_match_center, layers.mart_group_standings, layers.totals.failed_checks)
 
 
 def matches_by_status(spark: SparkSession, root: str) -> DataFrame:
@@ -423,7 +414,6 @@ def sink_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    _served.pop((spark.sparkContext.applicationId, root.rstrip("/")), None)
     return refresh.full_refresh(spark, root)
 
 
@@ -433,10 +423,8 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def read_published_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish fact_match, then read it back from the catalog by name."""
-    layers = _layers(spark, root)
-    namespaces = refresh.input_namespaces(root)
-    refresh.write_table(layers.fact_match, "fact_match", refresh.default_target(spark), namespaces)
-    return refresh.read_published_table(spark, "fact_match", namespaces)
+    _published(_layers(spark, root), "fact_match")
+    return refresh.read_published_table(spark, "fact_match", refresh.input_namespaces(root))
 
 
 def per_source_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -503,7 +491,7 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_source_contribution(spark: SparkSession, root: str) -> DataFrame:
-    layers = _layers(spark, root, reuse=True)
+    layers = _serving(spark, root)
     return analysis.approx_source_contribution(layers.event_log, layers.dim_team, layers.fact_match,
                                                layers.fact_match_event)
 

@@ -8,6 +8,7 @@ simply composes the plans and lets Catalyst prune what it does not need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -45,21 +46,25 @@ class Layers:
         level = "all" if materialise is True else (materialise or None)
         return cls(RawInputs(spark, root), run or settings.RunParams(), level)
 
-    def _keep(self, df: DataFrame, log: bool = False) -> DataFrame:
-        if self.materialise in (None, "scoped") or (self.materialise == "log" and not log):
-            return df
-        return written(df, "layer")
+    def _keep(self, layer: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The named layer, which ``build`` plans, stored as ``materialise`` says."""
+        if self.materialise in (None, "scoped") or (self.materialise == "log" and layer != "event_log"):
+            return build()
+        return written(build(), layer)
 
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
 
+    def _whole_log(self) -> DataFrame:
+        if self.materialise not in (None, "scoped"):
+            # The whole log reads the landing zone once per adapter: parse it once.
+            self.raw._cache["landed_files"] = written(landing.parsed(self.raw.landed_files), "documents")
+        return events.event_log(self.raw, self.run)
+
     @cached_property
     def event_log(self) -> DataFrame:
-        if self.materialise in ("log", "all"):
-            # The whole log reads the landing zone once per adapter: parse it once.
-            self.raw._cache["landed_files"] = self._keep(landing.parsed(self.raw.landed_files), log=True)
-        return self._keep(events.event_log(self.raw, self.run), log=True)
+        return self._keep("event_log", self._whole_log)
 
     def log_of(self, types: set[str]) -> DataFrame:
         """The events of the given types: a scoped plan, or the whole log."""
@@ -69,42 +74,43 @@ class Layers:
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._keep(canonical.dim_team(self.log_of({"TEAM_REGISTERED"})))
+        return self._keep("dim_team", lambda: canonical.dim_team(self.log_of({"TEAM_REGISTERED"})))
 
     @cached_property
     def dim_player(self) -> DataFrame:
         types = {"PLAYER_REGISTERED", *settings.MATCH_EVENT_TYPES}
-        return self._keep(canonical.dim_player(self.log_of(types)))
+        return self._keep("dim_player", lambda: canonical.dim_player(self.log_of(types)))
 
     @cached_property
     def fact_match(self) -> DataFrame:
-        return self._keep(canonical.fact_match(self.log_of(set(settings.LIFECYCLE_STAGE))))
+        return self._keep("fact_match", lambda: canonical.fact_match(self.log_of(set(settings.LIFECYCLE_STAGE))))
 
     @cached_property
     def fact_match_event(self) -> DataFrame:
-        return self._keep(canonical.fact_match_event(self.log_of(set(settings.MATCH_EVENT_TYPES))))
+        return self._keep("fact_match_event", lambda: canonical.fact_match_event(self.log_of(set(settings.MATCH_EVENT_TYPES))))
 
     @cached_property
     def group_standings(self) -> DataFrame:
-        return self._keep(standings.group_standings(self.fact_match, self.dim_team, self.run.points))
+        return self._keep("group_standings", lambda: standings.group_standings(self.fact_match, self.dim_team, self.run.points))
 
     @cached_property
     def qualification_status(self) -> DataFrame:
-        return self._keep(standings.qualification_status(self.group_standings, self.run.qualifying_places))
+        return self._keep("qualification_status", lambda: standings.qualification_status(
+            self.group_standings, self.run.qualifying_places))
 
     @cached_property
     def mart_group_standings(self) -> DataFrame:
-        return self._keep(marts.mart_group_standings(self.group_standings))
+        return self._keep("mart_group_standings", lambda: marts.mart_group_standings(self.group_standings))
 
     @cached_property
     def mart_match_center(self) -> DataFrame:
-        return self._keep(marts.mart_match_center(self.fact_match, self.dim_team))
+        return self._keep("mart_match_center", lambda: marts.mart_match_center(self.fact_match, self.dim_team))
 
     @cached_property
     def mart_team_performance(self) -> DataFrame:
-        return self._keep(marts.mart_team_performance(self.group_standings))
+        return self._keep("mart_team_performance", lambda: marts.mart_team_performance(self.group_standings))
 
     @cached_property
     def source_contribution(self) -> DataFrame:
-        return self._keep(marts.source_contribution(self.event_log, self.dim_team, self.fact_match,
-                                         self.fact_match_event))
+        return self._keep("source_contribution", lambda: marts.source_contribution(
+            self.event_log, self.dim_team, self.fact_match, self.fact_match_event))

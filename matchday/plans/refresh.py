@@ -9,8 +9,10 @@ the lineage, so a lost executor only recomputes from the last written layer.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,9 @@ LAYER_OF = {
     "source_contribution_report": "source_contribution",
 }
 
+# Properties of a published table.
+INPUT, WRITTEN_AT, ROWS = "matchday.input", "matchday.written_at", "matchday.rows"
+
 # The log is partitioned by source so one source can be rebuilt alone.
 _PARTITIONS = {"event_log": ["source_name"]}
 
@@ -67,20 +72,20 @@ def default_target(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/matchday"
 
 
-def _input_digest(root: str) -> str:
+def input_digest(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
 def input_target(spark: SparkSession, root: str, name: str) -> str:
     """A folder under the default target that belongs to one input folder, for
     state that must not mix inputs (stream progress, a partially rebuilt log)."""
-    return f"{default_target(spark)}/inputs/{_input_digest(root)}/{name}"
+    return f"{default_target(spark)}/inputs/{input_digest(root)}/{name}"
 
 
 def input_namespaces(root: str) -> dict[str, str]:
     """Namespaces that belong to one input folder, for jobs that publish single
     tables: they leave the tables of full runs and of other inputs alone."""
-    return {table: f"{ns}_{_input_digest(root)}" for table, ns in PUBLISHED_TABLES.items()}
+    return {table: f"{ns}_{input_digest(root)}" for table, ns in PUBLISHED_TABLES.items()}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -93,10 +98,13 @@ def table_name(table: str, namespaces: Mapping[str, str] = PUBLISHED_TABLES) ->
     return f"{namespaces[table]}.{table}"
 
 
-def write_table(df: DataFrame, table: str, target: str, namespaces: Mapping[str, str] = PUBLISHED_TABLES,
-                fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, table: str, target: str, root: str,
+                namespaces: Mapping[str, str] = PUBLISHED_TABLES, fmt: str = "parquet") -> DataFrame:
     """Replace a published table (data and schema) and return it read back.
 
+    Its properties say which input folder ``root`` it was made from, when, and
+    how many rows it has.
+
     A catalog that forgets its tables with the session leaves their files
     behind, so a new namespace never takes over an old one's folder.
     """
@@ -108,6 +116,8 @@ def write_table(df: DataFrame, table: str, target: str, namespaces: Mapping[str,
         writer = writer.partitionBy(*_PARTITIONS[table])
     writer.saveAsTable(f"{ns}.{table}")
     back = spark.table(f"{ns}.{table}")
+    marks = {INPUT: input_digest(root), WRITTEN_AT: time.time_ns(), ROWS: back.count()}
+    spark.sql(f"ALTER TABLE {ns}.{table} SET TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in marks.items())})")
     return back.select(*df.columns)
 
 
@@ -126,61 +136,57 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def quality_status(layers: Layers, counts: list[tuple[str, int]]) -> DataFrame:
+class Totals(NamedTuple):
+    """The summary that every row of a quality report carries."""
+
+    status: str
+    total_checks: int
+    passed_checks: int
+    failed_checks: int
+
+
+def quality_status(layers: Layers, totals: Totals) -> DataFrame:
     """One row: overall status, check totals and six layer row counts."""
-    rows = quality.report_rows(counts)
-    status, total, passed, failed = rows[0][4], rows[0][5], rows[0][6], rows[0][7]
     tables = [("event_log_rows", layers.event_log), ("dim_team_rows", layers.dim_team),
               ("fact_match_rows", layers.fact_match), ("fact_match_event_rows", layers.fact_match_event),
               ("state_group_standings_rows", layers.group_standings),
               ("source_contribution_report_rows", layers.source_contribution)]
-    base = layers.spark.range(1).select(
-        F.lit(status).alias("status"), F.lit(total).cast("bigint").alias("total_checks"),
-        F.lit(passed).cast("bigint").alias("passed_checks"), F.lit(failed).cast("bigint").alias("failed_checks"))
+    base = layers.spark.createDataFrame([totals], "status string, total_checks bigint, passed_checks bigint, failed_checks bigint")
     return base.select("*", *[_count(df).scalar().alias(name) for name, df in tables])
 
 
-def write_quality_status(layers: Layers, counts: list[tuple[str, int]], target: str) -> None:
-    """Save the report's summary and row counts beside it."""
-    quality_status(layers, counts).write.mode("overwrite").parquet(f"{target}/quality_status")
+def standings_extent(standings_table: DataFrame) -> DataFrame:
+    """How many tournaments and groups a standings table covers."""
+    return standings_table.agg(
+        F.count_distinct("tournament_id").cast("bigint").alias("tournaments_found"),
+        F.count_distinct(F.struct("tournament_id", "group_id")).cast("bigint").alias("groups_generated"))
 
 
-def run_summary(layers: Layers, counts: list[tuple[str, int]]) -> DataFrame:
+def run_summary(layers: Layers, totals: Totals) -> DataFrame:
     """One row of final counts for the operator."""
-    rows = quality.report_rows(counts)
-    passed, failed = rows[0][6], rows[0][7]
-    st = layers.group_standings
-    pairs = st.select("tournament_id", "group_id").distinct()
-    scalars = [
-        ("events_created", _count(layers.event_log)),
-        ("teams", _count(layers.dim_team)),
-        ("matches", _count(layers.fact_match)),
-        ("match_events", _count(layers.fact_match_event)),
-        ("standings_rows", _count(st)),
-        ("tournaments_found", st.agg(F.count_distinct("tournament_id").cast("bigint"))),
-        ("groups_generated", _count(pairs)),
-        ("finished_group_stage_matches_used", _count(standings.finished_group_matches(layers.fact_match))),
-    ]
-    return layers.spark.range(1).select(
-        *[df.scalar().alias(name) for name, df in scalars],
-        F.lit(passed).cast("bigint").alias("quality_checks_passed"),
-        F.lit(failed).cast("bigint").alias("quality_checks_failed"))
-
-
-def _materialise(layers: Layers, table: str, target: str) -> DataFrame:
+    counts = [("events_created", layers.event_log), ("teams", layers.dim_team), ("matches", layers.fact_match),
+              ("match_events", layers.fact_match_event), ("standings_rows", layers.group_standings),
+              ("finished_group_stage_matches_used", standings.finished_group_matches(layers.fact_match))]
+    found = standings_extent(layers.group_standings).select("*", *[_count(df).scalar().alias(name) for name, df in counts])
+    return found.select(*[name for name, _ in counts[:5]], "tournaments_found", "groups_generated", counts[5][0],
+                        F.lit(totals.passed_checks).cast("bigint").alias("quality_checks_passed"),
+                        F.lit(totals.failed_checks).cast("bigint").alias("quality_checks_failed"))
+
+
+def _materialise(layers: Layers, table: str, target: str, namespaces: Mapping[str, str]) -> DataFrame:
     attr = LAYER_OF[table]
-    df = getattr(layers, attr)
-    back = write_table(df, table, target)
+    back = write_table(getattr(layers, attr), table, target, layers.raw.root, namespaces)
     layers.__dict__[attr] = back
     return back
 
 
 def full_refresh(spark: SparkSession, root: str, target: str | None = None,
-                 run: settings.RunParams = settings.DEFAULT_RUN,
-                 fail_on_quality: bool = False) -> DataFrame:
+                 run: settings.RunParams = settings.DEFAULT_RUN, fail_on_quality: bool = False,
+                 namespaces: Mapping[str, str] = PUBLISHED_TABLES) -> DataFrame:
     """Rebuild everything from the raw inputs and publish the twelve tables.
 
-    Returns (table_name, row_count) per published table. The quality report
+    ``namespaces`` names each table's namespace; runs over different inputs that
+    should keep their tables side by side need different ones. Returns (table_name, row_count) per published table. The quality report
     is always written first; with ``fail_on_quality`` the run then raises
     :class:`matchday.plans.quality.QualityGateError` if any check failed.
     """
@@ -193,21 +199,21 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
     # The ledger starts afresh with every full run; each stage appends its row.
     ledger.raw_stages(layers.raw, run).write.mode("overwrite").parquet(ledger_path)
     counts_by_table: dict[str, DataFrame] = {}
-    counts_by_table["event_log"] = _materialise(layers, "event_log", target)
+    counts_by_table["event_log"] = _materialise(layers, "event_log", target, namespaces)
     ledger.log_stages(layers.raw, layers.event_log, run).write.mode("append").parquet(ledger_path)
     for table in LAYER_OF:
         if table != "event_log":
-            counts_by_table[table] = _materialise(layers, table, target)
+            counts_by_table[table] = _materialise(layers, table, target, namespaces)
     run_ledger = spark.read.parquet(ledger_path)
 
     checks = quality.check_queries(layers, run_ledger)
     counts = quality.violation_counts(checks)
     report = write_table(quality.quality_report(spark, counts, quality.violation_details(checks, counts)),
-                         "quality_report", target)
+                         "quality_report", target, root, namespaces)
     counts_by_table["quality_report"] = report
-    write_quality_status(layers, counts, target)
-    summary = run_summary(layers, counts)
-    summary.write.mode("overwrite").parquet(f"{target}/run_summary")
+    totals = Totals(*quality.report_rows(counts)[0][4:])
+    quality_status(layers, totals).write.mode("overwrite").parquet(f"{target}/quality_status")
+    run_summary(layers, totals).write.mode("overwrite").parquet(f"{target}/run_summary")
 
     result = None
     for table, df in counts_by_table.items():
@@ -220,10 +226,11 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None,
 
 
 def publish_tables(spark: SparkSession, root: str, target: str | None = None,
-                   run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
+                   run: settings.RunParams = settings.DEFAULT_RUN,
+                   namespaces: Mapping[str, str] = PUBLISHED_TABLES) -> DataFrame:
     """Publish the twelve outputs into their five namespaces."""
-    rows = full_refresh(spark, root, target, run)
-    ns = spark.createDataFrame(list(PUBLISHED_TABLES.items()), "table_name string, namespace string")
+    rows = full_refresh(spark, root, target, run, namespaces=namespaces)
+    ns = spark.createDataFrame(list(namespaces.items()), "table_name string, namespace string")
     return rows.join(ns, "table_name").select("namespace", "table_name", "row_count")
 
 
