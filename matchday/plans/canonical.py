@@ -156,14 +156,8 @@ def dim_player(log: DataFrame) -> DataFrame:
     return best_row(flat, ["player_id"], order, cols).select(*DIM_PLAYER_COLUMNS)
 
 
-def fact_match(log: DataFrame) -> DataFrame:
-    """Fold lifecycle events into one row per payload match_id.
-
-    Events are ordered by source priority, then furthest stage, latest
-    source timestamp, event id and payload; each column takes its first non-null
-    value in that order. Status is FINISHED once any source finished the
-    match, LIVE when the furthest stage is 'started', else the first status.
-    """
+def _lifecycle(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Lifecycle events with typed payload fields and their order in the fold, and the fields it fills."""
     stage_of = F.col("event_type")
     stage = (F.when(stage_of == "MATCH_SCHEDULED", 0).when(stage_of == "MATCH_STARTED", 1)
              .when(stage_of == "MATCH_FINISHED", 2))
@@ -172,12 +166,23 @@ def fact_match(log: DataFrame) -> DataFrame:
     flat = events.select(
         *[F.col("p")[c].alias(c) for c in fields],
         F.coalesce(F.col("p")["status"], F.lit("SCHEDULED")).alias("_status"),
-        stage.alias("_stage"), "source_name", "source_timestamp", "event_id", "payload_json")
+        stage.alias("_stage"), "source_name", "source_timestamp", "event_id", "payload_json", "event_type")
     order = ordering(text.source_priority(F.col("source_name")), -F.col("_stage"),
                      text.latest_first(F.col("source_timestamp")), F.col("event_id"), F.col("payload_json"))
-    value_cols = [c for c in fields if c not in ("match_id", "status")]
+    return flat.withColumn("_order", order), [c for c in fields if c not in ("match_id", "status")]
+
+
+def fact_match(log: DataFrame) -> DataFrame:
+    """Fold lifecycle events into one row per payload match_id.
+
+    Events are ordered by source priority, then furthest stage, latest
+    source timestamp, event id and payload; each column takes its first non-null
+    value in that order. Status is FINISHED once any source finished the
+    match, LIVE when the furthest stage is 'started', else the first status.
+    """
+    flat, value_cols = _lifecycle(log)
     folded = first_non_null(
-        flat, ["match_id"], order, value_cols,
+        flat, ["match_id"], F.col("_order"), value_cols,
         extra=[F.max("_stage").alias("_max_stage"),
                F.min_by("_status", "_order").alias("_first_status"),
                F.min_by("source_name", "_order").alias("source_name")])
@@ -188,6 +193,27 @@ def fact_match(log: DataFrame) -> DataFrame:
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_MATCH_SCHEMA.fields])
 
 
+#: What :func:`fact_match` reads of an event, after the payload's match id.
+DECIDING_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "match_id", "event_id", "source_name", "event_type", "source_timestamp", "payload_json")])
+
+
+def deciding_events(log: DataFrame) -> DataFrame:
+    """The few events that can decide a column of their match.
+
+    Of events of one match, source and type that fill the same columns, only
+    the first in the order of the fold counts. :func:`fact_match` gives the same
+    rows for what is left as for the whole log. So it is a state that can be
+    stored and merged: the deciding events of new events and those stored
+    before, together, give the match as it is now.
+    """
+    flat, value_cols = _lifecycle(log)
+    filled = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in value_cols])
+    keys = ["match_id", "source_name", "event_type", "_filled"]
+    columns = DECIDING_SCHEMA.fieldNames()
+    return best_row(flat.withColumn("_filled", filled), keys, F.col("_order"), columns).select(*columns)
+
+
 def fact_match_event(log: DataFrame) -> DataFrame:
     """One typed row per event of the six match-incident types."""
     events = _payload(log.where(F.col("event_type").isin(*settings.MATCH_EVENT_TYPES)), _INCIDENT_PAYLOAD)

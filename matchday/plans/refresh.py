@@ -255,10 +255,22 @@ def per_source_refresh(spark: SparkSession, root: str, source_name: str = "histo
     return stored.where(F.col("source_name") == source_name).select(*ENVELOPE_COLUMNS)
 
 
+def _store_of(spark: SparkSession, path: str):
+    """A path's file system, and the path as that system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    system, place = _store_of(spark, path)
+    return system.exists(place)
+
+
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``batch=<number>`` in a folder."""
+    system, place = _store_of(spark, path)
+    names = [status.getPath().getName() for status in system.listStatus(place)] if system.exists(place) else []
+    return [int(name[len("batch="):]) for name in names if name.startswith("batch=")]
 
 
 # -------------------------------------------------------------- incremental fold

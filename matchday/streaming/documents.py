@@ -33,8 +33,9 @@ from matchday.sources.tables import RawInputs
 
 LANDED = "path string, modified_at timestamp, size bigint, content string"
 SET_KEY = ["provider", "document_set"]
-#: Parts that the stored teams and standings documents are divided into.
-BUCKETS = 64
+#: Parts that the stored teams and standings documents are divided into. Raise it
+#: for large landing zones, before the first batch: a batch reads whole parts.
+BUCKETS = 16
 
 
 def _bucket() -> Column:

@@ -1,20 +1,24 @@
 """Continuous ingestion of flat-feed incidents with Structured Streaming.
 
-Every micro-batch appends to three stored tables, each in a folder of its own:
+Every micro-batch adds to four stored tables, each in a folder of its own:
 
-* ``versions``: the incidents as they arrived, corrections and all;
-* ``matches``: a new fold of each match that the batch names, over all
-  versions that have arrived;
+* ``incidents``: the latest version of each incident that the batch brings;
+* ``folds``: the events among them that decide a column of their match;
+* ``matches``: the rows of the matches that the batch names, folded from the
+  deciding events that have ever been stored for them;
 * ``tables``: a new group table for each group with such a match.
 
-Readers take the latest entry per source event, match or group. So a batch
-writes only what it changes, whatever the size of the tables, and the stream
-itself keeps no state. Arrival order does not matter, and nothing is dropped
-for lateness: the latest version is the one with the greatest ``received_at``
-(exact ties resolved column by column).
-
-Offsets are checkpointed. A restart that replays a batch replaces that batch's
-folders by the same rows: nothing is lost and nothing is counted twice.
+Readers take the latest entry per source event, match or group. A batch reads
+the buckets that hold its matches and groups, never the incidents of earlier
+batches, and writes only what it changes. Every ``COMPLETE``-th batch stores all
+tables whole, and nothing older is read after it, so the number of files that a
+reader meets stays bounded; folders of older batches may be deleted at any time.
+
+Arrival order does not matter, and nothing is dropped for lateness: the latest
+version is the one with the greatest ``received_at`` (exact ties resolved column
+by column). Offsets are checkpointed. A restart that replays a batch replaces
+that batch's folders by the same rows: nothing is lost and nothing is counted
+twice.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import types as T
 from matchday import settings
 from matchday.functions import text
 from matchday.plans import canonical, events, standings
-from matchday.plans.refresh import input_target, path_exists
+from matchday.plans.refresh import batch_numbers, input_target, path_exists
 from matchday.scratch import written
 from matchday.sources.tables import RawInputs
 
@@ -37,6 +41,15 @@ INCIDENT_COLUMNS = [
 ]
 # The batch number of what is known before any incident arrives.
 FIXTURES = -1
+#: Batches with a multiple of this number store whole tables.
+COMPLETE = 20
+#: Parts that the stored matches and their deciding events are divided into. Raise
+#: it for large feeds, before the first batch: a batch reads whole parts.
+BUCKETS = 16
+
+
+def _bucket(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
 
 def latest_version_order() -> Column:
@@ -56,6 +69,16 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     return best.select("source_event_id", *[F.col("_best")[c].alias(c) for c in INCIDENT_COLUMNS[1:]])
 
 
+def _latest_matches(stored: DataFrame) -> DataFrame:
+    row = F.struct(*canonical.FACT_MATCH_COLUMNS)
+    return stored.groupBy(F.col("match_id").alias("_mid")).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+
+
+def _values(df: DataFrame, bucket: str) -> list[int]:
+    """The different buckets in a column: ``BUCKETS`` at most."""
+    return [row[0] for row in df.select(bucket).distinct().collect()]
+
+
 class IncidentStream:
     """Tables of one incident stream under ``target``."""
 
@@ -67,40 +90,62 @@ class IncidentStream:
         self.static_events = written(events.feed_team_events(raw.feed_teams, run)
                                      .unionByName(events.feed_fixture_events(raw.feed_fixtures, run)), "feed")
         self.dim_team = written(canonical.dim_team(self.static_events), "teams")
+        bucket = T.StructField("bucket", T.IntegerType())
         self.schemas = {
-            "versions": raw.feed_incidents.select(*INCIDENT_COLUMNS).schema,
-            "matches": canonical.FACT_MATCH_SCHEMA,
+            "incidents": raw.feed_incidents.select(*INCIDENT_COLUMNS).schema,
+            "folds": T.StructType([*canonical.DECIDING_SCHEMA.fields, bucket]),
+            "matches": T.StructType([*canonical.FACT_MATCH_SCHEMA.fields, bucket]),
             "tables": standings.STANDINGS_SCHEMA,
         }
         if not path_exists(spark, f"{target}/tables/batch={FIXTURES}"):
-            self._store(canonical.fact_match(self.static_events), "matches", FIXTURES)
-            self._store(standings.group_standings(self.matches(), self.dim_team, run.points), "tables", FIXTURES)
+            self._merge_matches(self.static_events, FIXTURES)
 
-    def _store(self, rows: DataFrame, table: str, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.target}/{table}/batch={batch}")
+    def _store(self, rows: DataFrame, table: str, batch: int, *partitions: str) -> None:
+        rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.target}/{table}/batch={batch}")
 
-    def _stored(self, table: str) -> DataFrame:
-        """All rows of a table with the batch that wrote them."""
+    def _stored(self, table: str, until: int | None = None) -> DataFrame:
+        """Rows of a table with the batch that wrote them, up to batch ``until``, from the last whole one on."""
+        until = max(batch_numbers(self.spark, f"{self.target}/tables"), default=FIXTURES) if until is None else until
         schema = T.StructType([*self.schemas[table].fields, T.StructField("batch", T.LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.target}/{table}")
+        first = until // COMPLETE * COMPLETE if until >= 0 else FIXTURES
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{table}").where(F.col("batch").between(first, until))
 
     # ------------------------------------------------------------ per batch
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's versions, then the matches and group tables they change."""
-        self._store(batch.select(*INCIDENT_COLUMNS).distinct(), "versions", batch_id)
-        versions = self._stored("versions")
-        ids = versions.where(F.col("batch") == batch_id).select(F.col("match_id").alias("_mid")).distinct()
-        log = self.static_events.unionByName(events.feed_incident_events(versions.drop("batch"), self.run))
-        payload_id = F.get_json_object(F.col("payload_json"), "$.match_id")
-        self._store(canonical.fact_match(log.join(ids, payload_id.eqNullSafe(F.col("_mid")), "left_semi")), "matches", batch_id)
-
-        changed = self._stored("matches").where(F.col("batch") == batch_id)
-        groups = standings.group_matches(changed).select(*standings.GROUP_KEY).distinct()
-        members = self.matches().join(groups, standings.GROUP_KEY, "left_semi")
-        table = standings.group_standings(members, self.dim_team, self.run.points)
-        # A group without a table keeps a row without a team, which replaces its earlier table.
-        self._store(groups.join(table, standings.GROUP_KEY, "left").select(*standings.STANDINGS_COLUMNS), "tables", batch_id)
+        """Store a batch's incidents, then the matches and group tables they change."""
+        rows = batch.select(*INCIDENT_COLUMNS)
+        if batch_id % COMPLETE == 0 and batch_id:
+            rows = rows.unionByName(self._stored("incidents", batch_id - 1).select(*INCIDENT_COLUMNS))
+        self._store(latest_versions(rows), "incidents", batch_id)
+        # A replaced version still is an event of its match.
+        self._merge_matches(events.feed_incident_events(batch.select(*INCIDENT_COLUMNS), self.run), batch_id)
+
+    def _merge_matches(self, log: DataFrame, batch_id: int) -> None:
+        whole = batch_id == FIXTURES or batch_id % COMPLETE == 0
+        if whole and batch_id != FIXTURES:
+            earlier = self._stored("folds", batch_id - 1).select(*canonical.DECIDING_SCHEMA.fieldNames())
+            log = log.select(*earlier.columns).unionByName(earlier)
+        self._store(canonical.deciding_events(log).withColumn("bucket", _bucket("match_id")), "folds", batch_id, "bucket")
+
+        folds = self._stored("folds", batch_id)
+        if not whole:
+            new = folds.where(F.col("batch") == batch_id).select(F.col("match_id").alias("_mid"), "bucket").distinct()
+            folds = (folds.where(F.col("bucket").isin(_values(new, "bucket")))
+                     .join(new.drop("bucket"), F.col("match_id").eqNullSafe(F.col("_mid")), "left_semi"))
+        # Incidents carry no group, so a match stays in the bucket of its fixture's group.
+        self._store(canonical.fact_match(folds).withColumn("bucket", _bucket(*standings.GROUP_KEY)), "matches", batch_id, "bucket")
+
+        matches, groups = self._stored("matches", batch_id), None
+        if not whole:
+            changed = matches.where(F.col("batch") == batch_id)
+            groups = standings.group_matches(changed).select(*standings.GROUP_KEY).distinct()
+            near = matches.where(F.col("bucket").isin(_values(groups.select(_bucket(*standings.GROUP_KEY).alias("bucket")), "bucket")))
+            matches = near.join(groups, standings.GROUP_KEY, "left_semi")
+        table = standings.group_standings(_latest_matches(matches), self.dim_team, self.run.points)
+        if groups is not None:  # a group without a table keeps a row without a team, which replaces its earlier table
+            table = groups.join(table, standings.GROUP_KEY, "left")
+        self._store(table.select(*standings.STANDINGS_COLUMNS), "tables", batch_id)
 
     # ------------------------------------------------------------ driving
 
@@ -108,7 +153,7 @@ class IncidentStream:
                       max_files_per_trigger: int = 1) -> None:
         """Consume every file that has landed in ``source_dir`` (matching
         ``file_glob``), then stop. Rerunning resumes from the saved offsets."""
-        stream = (self.spark.readStream.schema(self.schemas["versions"])
+        stream = (self.spark.readStream.schema(self.schemas["incidents"])
                   .option("maxFilesPerTrigger", max_files_per_trigger)
                   .option("pathGlobFilter", file_glob)
                   .parquet(source_dir))
@@ -123,13 +168,11 @@ class IncidentStream:
 
     def incidents(self) -> DataFrame:
         """The latest version of each source event."""
-        return latest_versions(self._stored("versions")).select(*INCIDENT_COLUMNS)
+        return latest_versions(self._stored("incidents")).select(*INCIDENT_COLUMNS)
 
     def matches(self) -> DataFrame:
         """The latest fold of each match."""
-        row = F.struct(*canonical.FACT_MATCH_COLUMNS)
-        return (self._stored("matches").groupBy(F.col("match_id").alias("_mid"))
-                .agg(F.max_by(row, "batch").alias("row")).select("row.*"))
+        return _latest_matches(self._stored("matches"))
 
     def standings(self) -> DataFrame:
         """The latest table of each group."""

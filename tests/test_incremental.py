@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchday import settings
 from matchday.plans import canonical, events, refresh, standings
+from matchday.scratch import written
 from matchday.sources.tables import RawInputs
 from matchday.streaming import documents
 from matchday.streaming import incidents as stream_mod
@@ -42,7 +43,8 @@ def test_latest_versions_rule(spark):
     assert got["E3"]["event_detail"] == "Header"    # tie: smallest value column by column
 
 
-def test_stream_with_restarts_equals_batch(spark, small, scratch):
+def test_stream_with_restarts_equals_batch(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(stream_mod, "COMPLETE", 2)  # so that the third of three batches stores whole tables
     raw = RawInputs(spark, small)
     incidents = raw.feed_incidents
     landing = scratch / "incident_landing"
@@ -70,6 +72,16 @@ def test_stream_with_restarts_equals_batch(spark, small, scratch):
     assert rows(stream.standings()) == rows(expected)
 
 
+def test_deciding_events_fold_like_the_whole_log(spark, small):
+    log = written(events.event_log(RawInputs(spark, small)), "log")
+    decided = canonical.deciding_events(log)
+    half = F.pmod(F.xxhash64("event_id", "payload_json"), F.lit(2)) == 0
+    merged = canonical.deciding_events(log.where(half)).unionByName(canonical.deciding_events(log.where(~half)))
+    expected = rows(canonical.fact_match(log))
+    assert rows(canonical.fact_match(decided)) == expected == rows(canonical.fact_match(merged))
+    assert decided.count() < 3 * sum(expected.values())
+
+
 def test_fact_match_upsert_equals_full_fold(spark, small, scratch):
     raw = RawInputs(spark, small)
     full = canonical.fact_match(events.event_log(raw))
