@@ -1,12 +1,16 @@
-"""Near-duplicate documents by SimHash fingerprints, looked up with each bit flipped.
-
-A fingerprint has 64 bits, in two segments. Two fingerprints differ in at most
-two bits exactly when a single flipped bit in each can make them equal, or one
-in either. So each fingerprint enumerates the Hamming ball of radius one within
-each segment, leaving the other segment as it is, and looks up what others
-entered there. Each table entry gathers only fingerprints that are truly near
-each other, even when thousands share a segment: they link to the smallest
-one of the entry instead of forming pairs, and the full distance is verified.
+"""Near-duplicate documents by SimHash fingerprints, found with multi-index hashing.
+
+A fingerprint has 64 bits, in two segments of 32. Two fingerprints that differ
+in at most two bits differ in at most one within some segment. So a table lists
+each fingerprint under both of its segments, every fingerprint looks up the
+small Hamming ball around each of its own, and the complete distance of each
+match is verified.
+
+Thousands of fingerprints can share a segment. Comparing them all would take
+a number of pairs that grows with their square, so the table only notes that
+such a segment is crowded. Fingerprints that meet a crowded segment are
+entered whole instead, as they are and with each bit flipped. An entry gathers
+only fingerprints that are truly near each other, and they link to its smallest.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from matchday.llm.components import components
 from matchday.scratch import written
 
-SEGMENTS = (range(0, 32), range(32, 64))
 SEED = 42
 
 
@@ -59,24 +62,54 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return rows.mapInArrow(hashed, StructType([rows.schema["doc_id"], StructField("fp", LongType())]))
 
 
-def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
-    """Links that connect all different ``fp`` within ``distance`` (1 or 2) bits, as (fp, anchor)."""
+def _flips(bits: int) -> F.Column:
+    """Masks that flip none or one of the lowest ``bits`` bits."""
+    return F.array(*[F.lit(mask).cast("bigint") for mask in np.array([0, *(1 << bit for bit in range(bits))], np.uint64)
+                     .astype(np.int64).tolist()])
+
+
+def near_links(prints: DataFrame, distance: int = 2, crowd: int = 64) -> DataFrame:
+    """Links that connect all different ``fp`` within ``distance`` (1 or 2) bits, as (fp, anchor).
+
+    ``fp`` must be distinct. A segment that more than ``crowd`` fingerprints
+    share is crowded, and so are those one bit from it; the links found
+    connect the same fingerprints whatever the number.
+    """
     if distance not in (1, 2):
         raise ValueError("balls of radius one find distances of 1 and 2")
-    flips = F.array(F.lit(0).cast("bigint"), *[F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("bigint")
-                                               for segment in SEGMENTS for bit in segment])
-    entries = prints.select("fp", F.explode(flips).alias("flip")).select(
+    # The upper segment's number is its 33rd bit, which sets it apart from the lower one.
+    segments = F.array(F.col("fp").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("fp", 32) + F.lit(1 << 32))
+    table = prints.select("fp", F.explode(segments).alias("segment"))
+    ball = _flips(32 if distance == 2 else 0)
+
+    def around(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select(*others, "segment", F.explode(ball).alias("flip")).select(
+            *others, F.col("segment").bitwiseXOR(F.col("flip")).alias("segment"))
+
+    crowded = around(table.groupBy("segment").count().where(F.col("count") > crowd)).distinct()
+    listed = table.join(crowded.withColumn("crowded", F.lit(True)), "segment", "left").select(
+        "segment", F.when(F.col("crowded").isNull(), F.col("fp")).alias("anchor")).distinct()
+    matches = around(table, "fp").join(listed, "segment")
+    found = written(matches.where(F.col("anchor").isNull() | ((F.col("anchor") < F.col("fp")) & _near(distance)))
+                    .select("fp", "anchor").distinct(), "matches")
+    return found.where("anchor is not null").unionByName(
+        _links_of_whole(found.where("anchor is null").select("fp"), distance))
+
+
+def _links_of_whole(prints: DataFrame, distance: int) -> DataFrame:
+    """The same links for fingerprints in crowded segments, by entries of whole fingerprints."""
+    entries = prints.select("fp", F.explode(_flips(64)).alias("flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("entry"))
     if distance == 1:
-        return _within(entries.select("fp", F.col("entry").alias("anchor")).join(
-            prints.select(F.col("fp").alias("anchor")), "anchor"), distance)
-    anchors = entries.groupBy("entry").agg(F.min("fp").alias("anchor"), F.max("fp").alias("last")).where("anchor != last")
-    return _within(entries.join(anchors, "entry"), distance)
+        anchors = prints.select(F.col("fp").alias("entry"), F.col("fp").alias("anchor"))
+    else:
+        anchors = entries.groupBy("entry").agg(F.min("fp").alias("anchor"), F.max("fp").alias("last")).where("anchor != last")
+    return (entries.join(anchors, "entry").where((F.col("fp") != F.col("anchor")) & _near(distance))
+            .select("fp", "anchor").distinct())
 
 
-def _within(found: DataFrame, distance: int) -> DataFrame:
-    bits = F.bit_count(F.col("fp").bitwiseXOR(F.col("anchor")))
-    return found.where((F.col("fp") != F.col("anchor")) & (bits <= distance)).select("fp", "anchor").distinct()
+def _near(distance: int) -> F.Column:
+    return F.bit_count(F.col("fp").bitwiseXOR(F.col("anchor"))) <= distance
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:

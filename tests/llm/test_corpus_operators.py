@@ -247,6 +247,27 @@ def test_simhash_groups_match_all_pairs(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_fingerprint_links_when_many_share_a_segment(spark, distance):
+    rng = np.random.default_rng(5)
+    half = rng.integers(0, 1 << 32, 300, dtype=np.uint64)
+    near = half[:100] ^ (np.uint64(1) << rng.integers(0, 32, 100, dtype=np.uint64))
+    # Made-up fingerprints: 400 share their upper segment, some more are a bit or two from these.
+    prints = np.concatenate([half, near, half[:50] ^ np.uint64(1 << 40), near[:50] ^ np.uint64(1 << 63),
+                             rng.integers(0, 1 << 63, 100, dtype=np.uint64), np.array([0, 3, 1 << 63], np.uint64)])
+    prints = np.unique(prints)
+    close = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= distance
+    signed = prints.astype(np.int64)
+    group = signed.copy()
+    for _ in range(len(group)):  # the smallest member spreads over its group
+        group = np.where(close, group[None, :], np.iinfo(np.int64).max).min(axis=1)
+    expected = {int(fp): int(g) for fp, g in zip(signed, group) if fp != g}
+    frame = spark.createDataFrame([(int(fp),) for fp in signed], "fp bigint")
+    for crowd in (0, 64):
+        links = simhash.near_links(frame, distance, crowd)
+        assert {r.node: r.component for r in components(links).collect()} == expected
+
+
 def test_one_row_of_each_group_stays(spark, docs, empty):
     same, other = text(3, 131), text(77, 90)
     # Made-up repeats: an id with two texts, a repeated row, and rows without an id.
