@@ -74,6 +74,9 @@ def near_links(prints: DataFrame, distance: int = 2, crowd: int = 64) -> DataFra
     ``fp`` must be distinct. A segment that more than ``crowd`` fingerprints
     share is crowded, and so are those one bit from it; the links found
     connect the same fingerprints whatever the number.
+
+    Joins merge sorted rows: Spark's estimates leave out that balls multiply the
+    rows, so it would broadcast tables that are far from small.
     """
     if distance not in (1, 2):
         raise ValueError("balls of radius one find distances of 1 and 2")
@@ -87,9 +90,9 @@ def near_links(prints: DataFrame, distance: int = 2, crowd: int = 64) -> DataFra
             *others, F.col("segment").bitwiseXOR(F.col("flip")).alias("segment"))
 
     crowded = around(table.groupBy("segment").count().where(F.col("count") > crowd)).distinct()
-    listed = table.join(crowded.withColumn("crowded", F.lit(True)), "segment", "left").select(
+    listed = table.join(crowded.withColumn("crowded", F.lit(True)).hint("merge"), "segment", "left").select(
         "segment", F.when(F.col("crowded").isNull(), F.col("fp")).alias("anchor")).distinct()
-    matches = around(table, "fp").join(listed, "segment")
+    matches = around(table, "fp").join(listed.hint("merge"), "segment")
     found = written(matches.where(F.col("anchor").isNull() | ((F.col("anchor") < F.col("fp")) & _near(distance)))
                     .select("fp", "anchor").distinct(), "matches")
     return found.where("anchor is not null").unionByName(
@@ -104,7 +107,7 @@ def _links_of_whole(prints: DataFrame, distance: int) -> DataFrame:
         anchors = prints.select(F.col("fp").alias("entry"), F.col("fp").alias("anchor"))
     else:
         anchors = entries.groupBy("entry").agg(F.min("fp").alias("anchor"), F.max("fp").alias("last")).where("anchor != last")
-    return (entries.join(anchors, "entry").where((F.col("fp") != F.col("anchor")) & _near(distance))
+    return (entries.join(anchors.hint("merge"), "entry").where((F.col("fp") != F.col("anchor")) & _near(distance))
             .select("fp", "anchor").distinct())
 
 
