@@ -135,6 +135,8 @@ def match_winner(home_score: Column, away_score: Column, home: Column, away: Col
 
 # A decimal number, with an exponent or without.
 DECIMAL_TEXT = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+# An integer of any length, also with a fraction of zeros: its minus sign and its digits.
+WHOLE_TEXT = r"^(?:[+]|(-))?0*([0-9]+)(?:[.]0*)?$"
 
 
 def canonical_int_like(c: Column | str) -> Column:
@@ -142,10 +144,12 @@ def canonical_int_like(c: Column | str) -> Column:
     s = strip(col_of(c).cast("string"))
     # Casts alone would also read 2D or 1F as numbers.
     d = F.when(s.rlike(f"^{DECIMAL_TEXT}$"), s.try_cast("double"))
-    as_decimal_text = F.when(s.rlike(_INT_TEXT), s.try_cast("decimal(38,0)").cast("string"))
-    from_double = F.when(d.isNotNull() & ((d % 1) == 0), d.try_cast("decimal(38,0)").cast("string"))
+    # Long numbers would lose digits as doubles, so they stay text.
+    digits = F.regexp_replace(s, WHOLE_TEXT, "$1$2")
+    whole = F.when(s.rlike(WHOLE_TEXT), F.when(digits == "-0", "0").otherwise(digits))
+    scaled = F.when(((d % 1) == 0) & (s.rlike("[eE]") | (d == 0)), s.try_cast("decimal(38,0)").cast("string"))
     return F.when(s.isNull() | (s == ""), F.lit(None).cast("string")).otherwise(
-        F.coalesce(as_decimal_text, from_double, s)
+        F.coalesce(whole, scaled, s)
     )
 
 

@@ -274,12 +274,8 @@ def _check(name: str):
 
 
 def required_columns(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers.from_folder(spark, root)  # schemas only: nothing is computed
-    return quality.required_columns(spark, {
-        "event_log": layers.event_log, "dim_team": layers.dim_team, "fact_match": layers.fact_match,
-        "fact_match_event": layers.fact_match_event,
-        "source_contribution_report": layers.source_contribution,
-        "state_group_standings": layers.group_standings})
+    """Required columns that the tables last published for this input lack."""
+    return quality.required_columns(spark, {table: published.stored(spark, root, table) for table in quality.REQUIRED_COLUMNS})
 
 
 event_id_unique = _check("event_id_unique")
@@ -451,7 +447,7 @@ def live_standings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head_standings(spark: SparkSession, root: str) -> DataFrame:
     layers = _serving(spark, root)
-    return analysis.head_to_head_standings(layers.fact_match, layers.dim_team, layers.fact_match_event)
+    return analysis.head_to_head_standings(layers.fact_match, layers.dim_team, _final_incidents(layers.raw))
 
 
 def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from matchday import settings
 from matchday.operators import league
+from matchday.plans import incident_reports
 from matchday.plans import standings as st
 
-# Fair-play deductions per card, as in common competition rules.
-FAIR_PLAY_POINTS = {"YELLOW_CARD": -1, "RED_CARD": -4}
 
-
-def head_to_head_standings(fact_match: DataFrame, dim_team: DataFrame,
-                           fact_match_event: DataFrame) -> DataFrame:
+def head_to_head_standings(fact_match: DataFrame, dim_team: DataFrame, incidents: DataFrame) -> DataFrame:
     """Group tables where teams level on points, goal difference and goals
     for are separated by their matches against each other (points, goal
     difference, goals), then by fair-play points, then by name and id.
 
     A tie set is (group, points, difference, goals for). Each finished group
-    match whose two sides fall in the same tie set feeds a mini-table. Both
+    match whose two sides fall in the same tie set feeds a mini-table.
+    ``incidents`` holds each card once, in its latest version. Both
     lookups are equi-joins on the group key and team; no pairs of teams are
     ever enumerated.
     """
@@ -39,18 +37,7 @@ def head_to_head_standings(fact_match: DataFrame, dim_team: DataFrame,
         *key, "team_id", F.col("points").alias("h2h_points"),
         F.col("goal_difference").alias("h2h_goal_difference"), F.col("goals_for").alias("h2h_goals_for"))
 
-    group_of_match = st.group_matches(fact_match).select("match_id", *key)
-    cards = None
-    for etype, pts in FAIR_PLAY_POINTS.items():
-        expr = F.when(F.col("event_type") == etype, F.lit(pts))
-        cards = expr if cards is None else cards.when(F.col("event_type") == etype, F.lit(pts))
-    # Repeats and corrections of a card share its event id. Cards are summed per
-    # match before the join, so a match with very many events is one row a team.
-    per_match = (fact_match_event.where(F.col("event_type").isin(*FAIR_PLAY_POINTS) & F.col("team_id").isNotNull())
-                 .groupBy("match_id", "team_id", "event_type").agg(F.count_distinct("event_id").alias("n"))
-                 .groupBy("match_id", "team_id").agg(F.sum(cards * F.col("n")).alias("points")))
-    fair = (per_match.join(group_of_match, "match_id")
-            .groupBy(*key, "team_id").agg(F.sum("points").cast("bigint").alias("fair_play_points")))
+    fair = incident_reports.fair_play_table(incidents, fact_match, dim_team).select(*key, "team_id", "fair_play_points")
 
     full = (table.join(mini, [*key, "team_id"], "left").join(fair, [*key, "team_id"], "left")
             .fillna(0, subset=["h2h_points", "h2h_goal_difference", "h2h_goals_for", "fair_play_points"]))

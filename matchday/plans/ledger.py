@@ -1,17 +1,20 @@
 """The ingestion ledger: one row per source stage with status and count.
 
-All stage counts are computed in a single job (a union of one-row
-aggregates). A stage whose input is absent or empty is 'skipped'; one whose
-read raises is 'failed'; malformed documents only lose their own rows, and a
-stage whose documents give no record at all is still 'completed'.
+Each stage that reads raw tables is counted by itself, so a damaged file fails
+only its own stage. A stage whose input is absent or empty is 'skipped'; one
+whose read raises is 'failed'; malformed documents only lose their own rows, and
+a stage whose documents give no record at all is still 'completed'.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from matchday import settings
 from matchday.plans import providers
@@ -54,8 +57,13 @@ def _is_missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
-def _static(spark, name: str, status: str, detail: str, run: settings.RunParams) -> DataFrame:
-    return spark.createDataFrame([(name, status, 0, detail, run.batch_id, None, None, None)], LEDGER_SCHEMA)
+def _done(spark: SparkSession, names: list[str], plan: Callable[[], DataFrame], run: settings.RunParams) -> DataFrame:
+    """The ledger rows of the stages ``names``, counted now; an error becomes their status."""
+    try:
+        return spark.createDataFrame(plan().collect(), LEDGER_SCHEMA)
+    except (PySparkException, Py4JJavaError) as exc:
+        status = "skipped" if _is_missing(exc) else "failed"
+        return spark.createDataFrame([(name, status, 0, str(exc), run.batch_id, None, None, None) for name in names], LEDGER_SCHEMA)
 
 
 def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
@@ -63,13 +71,11 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
     parts: list[DataFrame] = []
 
     def stage(name: str, build, detail_fn=None, inputs_fn=None):
-        try:
-            counted = _count(build())
+        def plan() -> DataFrame:
             detail = detail_fn() if detail_fn else F.concat(F.col("n").cast("string"), F.lit(" records"))
-            parts.append(_stage(name, counted, detail, f"{raw.root}", run, inputs_fn and inputs_fn()))
-        except AnalysisException as exc:
-            parts.append(_static(spark, name, "skipped" if _is_missing(exc) else "failed",
-                                 str(exc), run))
+            return _stage(name, _count(build()), detail, raw.root, run, inputs_fn and inputs_fn())
+
+        parts.append(_done(spark, [name], plan, run))
 
     stage("sample_teams", lambda: raw.feed_teams)
     stage("sample_fixtures", lambda: raw.feed_fixtures)
@@ -97,8 +103,7 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
 
     stage("history", history_records)
 
-    # Both provider stages from one plan: records produced, counted per provider.
-    try:
+    def provider_stages() -> DataFrame:
         landed = raw.landed_files
         produced = (providers.standard_teams(landed, run).select("source_name")
                     .unionByName(providers.standard_matches(landed).select("source_name"))
@@ -109,17 +114,16 @@ def source_ingestion_ledger(raw: RawInputs, run: settings.RunParams = settings.D
         counted = expected.join(produced, "source_name", "left").join(documents, "source_name", "left").select(
             "documents", F.concat(F.col("source_name"), F.lit("_normalization")).alias("stage"),
             F.coalesce(F.col("n"), F.lit(0)).alias("n"))
-        parts.append(counted.select(
+        return counted.select(
             F.col("stage").alias("source_name"),
             F.when(F.col("documents") > 0, F.lit("completed")).otherwise(F.lit("skipped")).alias("status"),
             F.col("n").alias("record_count"),
             F.concat(F.col("n").cast("string"), F.lit(" standard records")).alias("detail"),
             F.lit(run.batch_id).alias("run_id"), F.lit(raw.root).alias("output_path"),
-            F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at")))
-    except AnalysisException as exc:
-        status = "skipped" if _is_missing(exc) else "failed"
-        for provider in settings.PROVIDER_SOURCES:
-            parts.append(_static(spark, f"{provider}_normalization", status, str(exc), run))
+            F.current_timestamp().alias("started_at"), F.current_timestamp().alias("completed_at"))
+
+    # Both from one plan: records produced, counted per provider.
+    parts.append(_done(spark, [f"{provider}_normalization" for provider in settings.PROVIDER_SOURCES], provider_stages, run))
 
     out = parts[0]
     for p in parts[1:]:
@@ -136,8 +140,8 @@ def raw_stages(raw: RawInputs, run: settings.RunParams = settings.DEFAULT_RUN) -
             out = out.unionByName(p)
         return out
 
-    rows = [_stage(stage, _count(tables(names)), F.concat(F.col("n").cast("string"), F.lit(" records")),
-                   raw.root, run)
+    rows = [_done(raw.spark, [stage], lambda stage=stage, names=names: _stage(
+                stage, _count(tables(names)), F.concat(F.col("n").cast("string"), F.lit(" records")), raw.root, run), run)
             for stage, names in (("sample_teams", ["feed_teams"]), ("sample_fixtures", ["feed_fixtures"]),
                                  ("sample_match_events", ["feed_incidents"]),
                                  ("history", ["history_teams", "history_players", "history_matches"]))]

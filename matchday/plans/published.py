@@ -63,6 +63,16 @@ class PublishedLayers(Layers):
         return refresh.Totals(*self.quality_report.select(*refresh.Totals._fields).first())
 
 
+def stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table last published for ``root``, with the columns it has. One that
+    no run has published is built and published first."""
+    try:
+        return spark.table(find(spark, root, table)[0])
+    except refresh.NotReadyError:
+        getattr(PublishedLayers.from_folder(spark, root, materialise="tables"), refresh.LAYER_OF[table])
+        return spark.table(find(spark, root, table)[0])
+
+
 def publish(layers: Layers, layer: str, df: DataFrame) -> DataFrame:
     """Replace a layer's own table of this input and return it read back."""
     root = layers.raw.root

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -29,22 +30,19 @@ def canonical_int_like_value(value: Any) -> str | None:
     s = str(value).strip()
     if s == "":
         return None
-    try:
-        return str(int(s)) if s.lstrip("+-").isdigit() else _float_text(s)
-    except ValueError:
-        return s
-
-
-def _float_text(s: str) -> str:
-    f = float(s) if re.fullmatch(text.DECIMAL_TEXT, s, re.ASCII) else float("nan")
-    return str(int(f)) if f.is_integer() else s
+    if whole := re.fullmatch(text.WHOLE_TEXT, s):
+        digits = (whole[1] or "") + whole[2]
+        return "0" if digits == "-0" else digits
+    f = float(s) if re.fullmatch(text.DECIMAL_TEXT, s) else float("nan")
+    # As in the column version, a number of more than 38 digits stays as it is.
+    return str(int(Decimal(s))) if f.is_integer() and abs(f) < 1e38 and ("e" in s.lower() or f == 0) else s
 
 
 def equals_canonical(df: DataFrame, column: str, value: Any) -> Column:
     target = canonical_int_like_value(value)
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.BooleanType):
-        return F.col(column) == F.lit(str(value).strip().lower()).try_cast("boolean")
+        return F.col(column) == F.lit({"true": True, "false": False}.get(str(value).strip().lower()))
     if isinstance(dtype, _INTEGRAL):
         try:
             return F.col(column) == F.lit(int(target))

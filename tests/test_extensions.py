@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from matchday import jobs
 from matchday.plans import analysis, crosswalk, ledger, providers
 from matchday.plans.layers import Layers
 from matchday.sources import landing
@@ -72,7 +73,7 @@ def test_crosswalk_one_row_per_team(layers):
 
 
 def test_head_to_head_keeps_rows_and_orders_ties(layers):
-    h2h = analysis.head_to_head_standings(layers.fact_match, layers.dim_team, layers.fact_match_event)
+    h2h = analysis.head_to_head_standings(layers.fact_match, layers.dim_team, jobs._final_incidents(layers.raw))
     base = layers.group_standings
     assert h2h.count() == base.count()
     groups = defaultdict(list)
