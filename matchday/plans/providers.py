@@ -68,7 +68,7 @@ def _c(name: str) -> Column:
 def provider_a_group_lookup(landed: DataFrame) -> DataFrame:
     """(document_set, team_id) -> last non-null group of the set's standings."""
     docs = landing.provider_documents(landed, A, "standings")
-    resp = docs.select("path", "document_set", F.posexplode(V.array_of(F.col("doc"), "response")).alias("i", "r"))
+    resp = docs.select("path", "document_set", F.posexplode(landing.elements("response")).alias("i", "r"))
     tables = resp.select("path", "document_set", "i",
                          F.posexplode(V.array_of(F.col("r"), "league.standings")).alias("j", "t"))
     rows = tables.select("path", "document_set", "i", "j",
@@ -96,7 +96,7 @@ def _join_group(teams: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def provider_a_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     docs = landing.provider_documents(landed, A, "teams")
-    el = _elements(docs, V.array_of(F.col("doc"), "response"))
+    el = _elements(docs, landing.elements("response"))
     t = _texts(el, "e", {"t_id": "team.id", "t_name": "team.name", "t_code": "team.code",
                          "t_country": "team.country"}, ["document_set", "position", "path"])
     teams = t.select(
@@ -127,7 +127,7 @@ _A_MATCH_PATHS = {
 
 def provider_a_matches(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, A, "fixtures")
-    el = _elements(docs, V.array_of(F.col("doc"), "response"))
+    el = _elements(docs, landing.elements("response"))
     t = _texts(el, "e", _A_MATCH_PATHS, ["position", "path"])
     c = t.select(
         "position", F.col("path").alias("raw_source_file"),
@@ -191,7 +191,7 @@ def provider_a_events(landed: DataFrame) -> DataFrame:
     surviving rows. The survivors are filtered inside the document's array,
     so the numbering needs no window or shuffle."""
     docs = landing.provider_documents(landed, A, "events")
-    arr = V.array_of(F.col("doc"), "response")
+    arr = landing.elements("response")
     kept = F.filter(arr, lambda x: V.is_object(x) & _event_kept(x))
     el = docs.select("path", F.posexplode(kept).alias("pos", "e"))
     t = _texts(el, "e", {"t_id": "id", "t_elapsed": "elapsed", "t_type": "type", "t_detail": "detail",
@@ -232,7 +232,7 @@ def provider_a_events(landed: DataFrame) -> DataFrame:
 def provider_b_group_lookup(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, B, "standings")
     groups = docs.select("path", "document_set",
-                         F.posexplode(V.array_of(F.col("doc"), "standings")).alias("i", "g"))
+                         F.posexplode(landing.elements("standings")).alias("i", "g"))
     rows = groups.select("path", "document_set", "i",
                          V.clean(F.col("g"), "group").alias("group_id"),
                          F.posexplode(V.array_of(F.col("g"), "table")).alias("k", "row"))
@@ -247,7 +247,7 @@ def provider_b_group_lookup(landed: DataFrame) -> DataFrame:
 
 def provider_b_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAULT_RUN) -> DataFrame:
     docs = landing.provider_documents(landed, B, "teams")
-    el = _elements(docs, V.array_of(F.col("doc"), "teams"))
+    el = _elements(docs, landing.elements("teams"))
     t = _texts(el, "e", {"t_id": "id", "t_name": "name", "t_tla": "tla", "t_area_code": "area.code",
                          "t_area_name": "area.name"}, ["document_set", "position", "path"])
     teams = t.select(
@@ -268,7 +268,7 @@ def provider_b_teams(landed: DataFrame, run: settings.RunParams = settings.DEFAU
 def provider_b_codes(landed: DataFrame) -> DataFrame:
     """The three-letter code each team document gives a team: team_id, team_name, code."""
     docs = landing.provider_documents(landed, B, "teams")
-    el = _elements(docs, V.array_of(F.col("doc"), "teams"))
+    el = _elements(docs, landing.elements("teams"))
     t = _texts(el, "e", {"t_id": "id", "t_name": "name", "t_tla": "tla"}, ["position"])
     return t.select(_prefixed(settings.FOOTBALL_DATA_TEAM_PREFIX, _c("t_id")).alias("team_id"),
                     _c("t_name").alias("team_name"), _c("t_tla").alias("code"))
@@ -284,11 +284,11 @@ _B_MATCH_PATHS = {
 
 def provider_b_matches(landed: DataFrame) -> DataFrame:
     docs = landing.provider_documents(landed, B, "matches")
-    docs = docs.select("path", "document_set", "doc",
+    docs = docs.select("path", "document_set", "doc", "parts",
                        V.scalar_text("doc", "competition.id").alias("t_comp"),
                        V.scalar_text("doc", "competition.name").alias("t_comp_name"))
     el = docs.select("path", "t_comp", "t_comp_name",
-                     F.posexplode(V.array_of(F.col("doc"), "matches")).alias("pos", "e"))
+                     F.posexplode(landing.elements("matches")).alias("pos", "e"))
     t = _texts(el, "e", _B_MATCH_PATHS, ["path", "pos", "t_comp", "t_comp_name"])
     c = t.select(
         (F.col("pos") + 1).cast("int").alias("position"), F.col("path").alias("raw_source_file"),
@@ -323,7 +323,7 @@ def provider_b_matches(landed: DataFrame) -> DataFrame:
 def _rejected(landed: DataFrame, provider: str, endpoint: str, key: str, id_path: str,
               events: bool = False) -> DataFrame:
     docs = landing.provider_documents(landed, provider, endpoint)
-    el = docs.select(F.explode(V.array_of(F.col("doc"), key)).alias("e"))
+    el = docs.select(F.explode(landing.elements(key)).alias("e"))
     e = F.col("e")
     ok = V.is_object(e) & V.clean(e, id_path).isNotNull()
     if events:

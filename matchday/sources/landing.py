@@ -2,6 +2,8 @@
 
 Documents are parsed in place with ``try_parse_json`` (VARIANT), so a file
 that does not parse, or a node of the wrong shape, loses only its own rows.
+A document too large for one VARIANT keeps each element of its main array as a
+value of its own.
 Each document is one row, so parsing is spread over the cluster by file;
 element positions come from ``posexplode`` inside the row and need no
 shuffle.
@@ -46,21 +48,68 @@ def _one_value(content: Column) -> Column:
     return F.get(checked, F.lit(0))
 
 
+# One VARIANT holds at most 128 MiB. Its offsets can take several times the
+# room of short numbers in the text, so smaller texts can pass that limit too.
+_FITS_ONE_VALUE = 16 * 1024 * 1024
+
+# What a large document is read for: its main array, under its key or as the
+# whole document, and the fields beside that array.
+_WHOLE = "list"
+_MAIN_ARRAYS = (_WHOLE, _MAIN_KEY_A, *_MAIN_KEYS_B)
+_BESIDE = ("name", "competition")
+_BROKEN = "_corrupt_record"
+_PARTS = ", ".join([f"{key} array<variant>" for key in _MAIN_ARRAYS]
+                   + [f"{key} variant" for key in _BESIDE] + [f"{_BROKEN} string"])
+
+
+def in_parts(content: Column) -> Column:
+    """A JSON text's main arrays and the fields beside them, one VARIANT for each
+    element and field; null unless the text is exactly one valid JSON value.
+
+    Only single elements have to fit a VARIANT. A text with a main key that
+    holds something other than an array gives null.
+    """
+    is_list = F.ltrim(content).startswith("[")
+    named = F.when(is_list, F.concat(F.lit(f'{{"{_WHOLE}":'), content, F.lit("}"))).otherwise(content)
+    parts = F.from_json(named, _PARTS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                                        "columnNameOfCorruptRecord": _BROKEN})
+    # Readers ignore what follows the first value. A text that ends an array early
+    # has the same length with and without one more element behind it.
+    alone = ((F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), content, F.lit(",0]"))) == 2))
+    read = F.transform(F.array(parts), lambda p: F.when(p[_BROKEN].isNull(), p))
+    return F.when(alone, F.get(read, F.lit(0)))
+
+
 def parsed(landed: DataFrame) -> DataFrame:
     """The landing table with each document parsed once into ``doc`` (VARIANT,
     null when it does not parse) in place of its text.
 
+    For a document too large for one VARIANT, ``doc`` holds only the fields
+    beside its main array, and ``parts`` the array's elements; it is null for
+    all others. :func:`elements` reads the array of either.
+
     Every function here accepts either form. A run that reads the landing
     zone many times (a full refresh plans about ten adapters over it) parses
     it once with this and checkpoints the result.
     """
     if "doc" in landed.columns:
         return landed
-    return landed.select("path", "modified_at", "size", _one_value(F.col("content")).alias("doc"))
+    once = landed.select("path", "modified_at", "size", "content", _one_value(F.col("content")).alias("whole"))
+    large = F.col("whole").isNull() & (F.octet_length("content") > _FITS_ONE_VALUE)
+    cut = once.select("path", "modified_at", "size", "whole", F.when(large, in_parts(F.col("content"))).alias("parts"))
+    beside = F.when(F.col("parts")[_WHOLE].isNotNull(), F.lit("[]")).otherwise(
+        F.to_json(F.struct(*[F.col("parts")[key].alias(key) for key in _BESIDE])))
+    return cut.select("path", "modified_at", "size", "parts", F.coalesce(
+        "whole", F.when(F.col("parts").isNotNull(), F.try_parse_json(beside))).alias("doc"))
 
 
-def _doc(landed: DataFrame) -> Column:
-    return F.col("doc") if "doc" in landed.columns else _one_value(F.col("content"))
+def elements(key: str = _WHOLE) -> Column:
+    """The array under a key of a parsed document, or the document itself as an
+    array, as array<variant>; anything else reads as null."""
+    whole = F.try_variant_get("doc", "$", "array<variant>") if key == _WHOLE else V.array_of(F.col("doc"), key)
+    cut = F.transform(F.col("parts")[key], lambda e: F.coalesce(e, F.parse_json(F.lit("null"))))
+    return F.coalesce(cut, whole)
 
 
 def with_path_parts(landed: DataFrame) -> DataFrame:
@@ -82,8 +131,8 @@ def _is_provider_json(path: Column) -> Column:
 
 def raw_payloads(landed: DataFrame) -> DataFrame:
     """Catalogue of provider documents: provider, set, endpoint, parses, shape."""
-    docs = with_path_parts(landed.where(_is_provider_json(F.col("path"))))
-    doc = _doc(landed)
+    docs = with_path_parts(parsed(landed).where(_is_provider_json(F.col("path"))))
+    doc = F.col("doc")
     k = V.kind(doc)
     top = F.when(k.isin("object", "array"), k).when(k.isNotNull(), F.lit("scalar"))
     return docs.select(
@@ -112,12 +161,15 @@ WHERE (starts_with(path, 'landing/api_football/') OR starts_with(path, 'landing/
 
 
 def provider_documents(landed: DataFrame, provider: str, endpoint: str) -> DataFrame:
-    """Parsing documents of one provider endpoint: path, document_set, doc."""
-    docs = with_path_parts(landed.where(
+    """Documents of one provider endpoint: path, document_set, doc, parts.
+
+    Those that don't parse have a null ``doc`` and no elements. A filter on it
+    would be pushed below the parsing and parse every text again.
+    """
+    docs = with_path_parts(parsed(landed).where(
         F.col("path").startswith(f"landing/{provider}/") & F.lower(F.col("path")).endswith(".json")))
     return (docs.where(F.col("endpoint") == endpoint)
-            .select("path", "document_set", _doc(landed).alias("doc"))
-            .where(F.col("doc").isNotNull()))
+            .select("path", "document_set", "doc", "parts"))
 
 
 def nested_elements(landed: DataFrame) -> DataFrame:
@@ -127,12 +179,11 @@ def nested_elements(landed: DataFrame) -> DataFrame:
     the file ('matches', 'teams', 'standings'). Documents of any other shape
     give no rows and leave the rest untouched.
     """
-    docs = with_path_parts(landed.where(_is_provider_json(F.col("path"))))
-    parsed = docs.select("path", "provider", "endpoint", _doc(landed).alias("doc"))
-    main_a = V.array_of(F.col("doc"), _MAIN_KEY_A)
-    main_b = F.coalesce(*[F.when(F.col("endpoint") == key, V.array_of(F.col("doc"), key)) for key in _MAIN_KEYS_B])
+    docs = with_path_parts(parsed(landed).where(_is_provider_json(F.col("path"))))
+    main_a = elements(_MAIN_KEY_A)
+    main_b = F.coalesce(*[F.when(F.col("endpoint") == key, elements(key)) for key in _MAIN_KEYS_B])
     arr = F.when(F.col("provider") == "api_football", main_a).otherwise(main_b)
-    exploded = parsed.select("path", F.posexplode(arr).alias("pos", "element"))
+    exploded = docs.select("path", F.posexplode(arr).alias("pos", "element"))
     return exploded.select(
         "path",
         (F.col("pos") + 1).alias("position"),
@@ -142,8 +193,8 @@ def nested_elements(landed: DataFrame) -> DataFrame:
 
 
 def _schedule_docs(landed: DataFrame, suffix: str) -> DataFrame:
-    return (landed.where(F.col("path").startswith(SCHEDULE_ROOT) & F.col("path").endswith(suffix))
-            .select("path", _doc(landed).alias("doc")))
+    return (parsed(landed).where(F.col("path").startswith(SCHEDULE_ROOT) & F.col("path").endswith(suffix))
+            .select("path", "doc", "parts"))
 
 
 SCHEDULE_TEAM_FIELDS = ("name", "name_normalised", "continent", "fifa_code", "group", "confed")
@@ -153,8 +204,7 @@ SCHEDULE_MATCH_FIELDS = ("round", "num", "date", "time", "team1", "team2", "grou
 def schedule_team_records(landed: DataFrame, keep_element: bool = False) -> DataFrame:
     """One row per object element of each schedule teams document (a JSON array)."""
     docs = _schedule_docs(landed, "/teams.json")
-    arr = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    rows = docs.select("path", F.posexplode(arr).alias("pos", "e")).where(V.is_object(F.col("e")))
+    rows = docs.select("path", F.posexplode(elements()).alias("pos", "e")).where(V.is_object(F.col("e")))
     cols = [F.col("path"), (F.col("pos") + 1).cast("int").alias("position")]
     cols += [V.scalar_text(F.col("e"), f).alias(f) for f in SCHEDULE_TEAM_FIELDS]
     if keep_element:
@@ -206,7 +256,7 @@ def report_schedule_team_errors(landed: DataFrame) -> int:
 
 def rejected_documents(landed: DataFrame) -> DataFrame:
     """JSON documents that give no records as a whole: path and reason."""
-    files = landed.where(F.lower("path").endswith(".json")).select("path", _doc(landed).alias("doc"))
+    files = parsed(landed).where(F.lower("path").endswith(".json")).select("path", "doc")
     no_list = (F.col("path").startswith(SCHEDULE_ROOT) & F.col("path").endswith("/teams.json")
                & F.try_variant_get("doc", "$", "array<variant>").isNull())
     reason = F.when(F.col("doc").isNull(), "not one valid JSON value").when(no_list, "not a JSON array")
@@ -216,7 +266,7 @@ def rejected_documents(landed: DataFrame) -> DataFrame:
 def schedule_match_records(landed: DataFrame) -> DataFrame:
     """One row per object element of each schedule document's 'matches' array."""
     docs = _schedule_docs(landed, "/matches.json")
-    arr = V.array_of(F.col("doc"), "matches")
+    arr = elements("matches")
     rows = (docs.select("path", V.scalar_text(F.col("doc"), "name").alias("name"),
                         F.posexplode(arr).alias("pos", "e"))
             .where(V.is_object(F.col("e"))))
