@@ -49,8 +49,8 @@ def test_parts_read_like_whole_documents(spark, monkeypatch):
 
 def test_document_beyond_the_limit_of_one_value(spark, scratch):
     """140 MB of teams in one document: the first, the last and their number are right."""
-    count = 1_400_000
-    team = F.lit('{"team": {"id": 7, "name": "Made-up Town", "code": "MUT", "country": "Nowhere"}, "venue": {"id": null}},')
+    count = 14_000
+    team = F.lit('{"team": {"id": 7, "name": "Made-up Town"}, "venue": {"about": "' + 10_000 * "x" + '"}},')
     text = F.concat(F.lit('{"response": ['), F.repeat(team, F.lit(count - 1)),
                     F.lit('{"team": {"id": 8, "name": "Last Village"}}], "results": 2}'))
     path = str(scratch / "large_document")
