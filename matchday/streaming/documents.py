@@ -29,7 +29,7 @@ from matchday.plans import events
 from matchday.plans.refresh import input_target
 from matchday.scratch import written_for_now
 from matchday.sources import landing
-from matchday.sources.tables import RawInputs
+from matchday.sources.tables import FILES_PER_BATCH, table_pattern
 
 LANDED = "path string, modified_at timestamp, size bigint, content string"
 SET_KEY = ["provider", "document_set"]
@@ -89,11 +89,11 @@ class DocumentStream:
 
     # ------------------------------------------------------------ driving
 
-    def run_available(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
-        """Consume every file of landed documents in ``source_dir`` that matches
-        ``file_glob``, then stop. Rerunning resumes from the saved offsets."""
+    def run_available(self, source_dir: str, pattern: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
+        """Consume every file of landed documents in ``source_dir`` that matches ``pattern``
+        or is in a folder that does, then stop. Rerunning resumes from the saved offsets."""
         stream = (self.spark.readStream.schema(LANDED).option("maxFilesPerTrigger", max_files_per_trigger)
-                  .option("pathGlobFilter", file_glob).parquet(source_dir))
+                  .parquet(f"{source_dir.rstrip('/')}/{pattern}"))
         (stream.writeStream.option("checkpointLocation", f"{self.target}/progress").foreachBatch(self.merge)
          .trigger(availableNow=True).start().awaitTermination())
 
@@ -119,5 +119,5 @@ class DocumentStream:
 def landed_documents_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest landed_files as a stream; the events of all its documents."""
     stream = DocumentStream(spark, target or input_target(spark, root, "documents"))
-    stream.run_available(root, "landed_files.parquet")
+    stream.run_available(root, table_pattern("landed_files"), FILES_PER_BATCH)
     return stream.events()

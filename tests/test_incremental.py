@@ -8,6 +8,7 @@ import shutil
 from collections import Counter
 
 import pytest
+from conftest import write_tables
 from pyspark.sql import functions as F
 
 from matchday import settings
@@ -72,6 +73,15 @@ def test_stream_with_restarts_equals_batch(spark, small, scratch, monkeypatch):
     assert rows(stream.standings()) == rows(expected)
 
 
+def test_streams_read_tables_of_one_file_or_many(spark, small, scratch):
+    raw = RawInputs(spark, small)
+    folder = scratch / "tables_in_parts"
+    write_tables(spark, folder, {name: raw.table(name).repartition(3) for name in ("feed_teams", "feed_fixtures", "feed_incidents", "landed_files")})
+    for job, name in ((documents.landed_documents_stream, "documents"),):
+        whole, parts = (job(spark, str(root), str(scratch / f"{name}_{kind}")) for kind, root in (("whole", small), ("parts", folder)))
+        assert rows(whole) == rows(parts) and whole.count() > 0
+
+
 def test_deciding_events_fold_like_the_whole_log(spark, small):
     log = written(events.event_log(RawInputs(spark, small)), "log")
     decided = canonical.deciding_events(log)
