@@ -32,7 +32,7 @@ from matchday.functions import text
 from matchday.plans import canonical, events, standings
 from matchday.plans.refresh import batch_numbers, input_target, path_exists
 from matchday.scratch import written
-from matchday.sources.tables import RawInputs
+from matchday.sources.tables import FILES_PER_BATCH, RawInputs, table_pattern
 
 INCIDENT_COLUMNS = [
     "source_event_id", "match_id", "event_type", "event_minute", "team_id", "player_id",
@@ -149,14 +149,14 @@ class IncidentStream:
 
     # ------------------------------------------------------------ driving
 
-    def run_available(self, source_dir: str, file_glob: str = "*.parquet",
+    def run_available(self, source_dir: str, pattern: str = "*.parquet",
                       max_files_per_trigger: int = 1) -> None:
         """Consume every file that has landed in ``source_dir`` (matching
-        ``file_glob``), then stop. Rerunning resumes from the saved offsets."""
+        ``pattern``, or in a folder that does), then stop. Rerunning resumes
+        from the saved offsets."""
         stream = (self.spark.readStream.schema(self.schemas["incidents"])
                   .option("maxFilesPerTrigger", max_files_per_trigger)
-                  .option("pathGlobFilter", file_glob)
-                  .parquet(source_dir))
+                  .parquet(f"{source_dir.rstrip('/')}/{pattern}"))
         query = (stream.writeStream
                  .option("checkpointLocation", f"{self.target}/progress")
                  .foreachBatch(self.merge)
@@ -186,7 +186,7 @@ def streaming_event_ingest(spark: SparkSession, root: str, target: str | None =
     """Ingest feed_incidents as a stream; the latest version of every event."""
     target = target or input_target(spark, root, "incidents")
     stream = IncidentStream(spark, root, target)
-    stream.run_available(root, "feed_incidents.parquet")
+    stream.run_available(root, table_pattern("feed_incidents"), FILES_PER_BATCH)
     return stream.incidents()
 
 
@@ -194,5 +194,5 @@ def live_standings_stream(spark: SparkSession, root: str, target: str | None = N
     """The flat feed's group tables, kept current as incidents stream in."""
     target = target or input_target(spark, root, "live_standings")
     stream = IncidentStream(spark, root, target)
-    stream.run_available(root, "feed_incidents.parquet")
+    stream.run_available(root, table_pattern("feed_incidents"), FILES_PER_BATCH)
     return stream.standings()

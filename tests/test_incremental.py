@@ -77,7 +77,8 @@ def test_streams_read_tables_of_one_file_or_many(spark, small, scratch):
     raw = RawInputs(spark, small)
     folder = scratch / "tables_in_parts"
     write_tables(spark, folder, {name: raw.table(name).repartition(3) for name in ("feed_teams", "feed_fixtures", "feed_incidents", "landed_files")})
-    for job, name in ((documents.landed_documents_stream, "documents"),):
+    for job, name in ((stream_mod.streaming_event_ingest, "ingest"), (stream_mod.live_standings_stream, "live"),
+                      (documents.landed_documents_stream, "documents")):
         whole, parts = (job(spark, str(root), str(scratch / f"{name}_{kind}")) for kind, root in (("whole", small), ("parts", folder)))
         assert rows(whole) == rows(parts) and whole.count() > 0
 
