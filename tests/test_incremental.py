@@ -93,6 +93,12 @@ def test_deciding_events_fold_like_the_whole_log(spark, small):
     assert decided.count() < 3 * sum(expected.values())
 
 
+def test_columns_of_a_match_compare_places_instead_of_payloads(spark, small):
+    plan = canonical.fact_match(events.event_log(RawInputs(spark, small)))._jdf.queryExecution().optimizedPlan().toString()
+    folds = [line for line in plan.splitlines() if "min_by(home_score" in line]
+    assert folds and all("_place" in line and "payload_json" not in line for line in folds)
+
+
 def test_fact_match_upsert_equals_full_fold(spark, small, scratch):
     raw = RawInputs(spark, small)
     full = canonical.fact_match(events.event_log(raw))
