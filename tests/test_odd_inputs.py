@@ -50,3 +50,11 @@ def test_required_columns_are_looked_up_in_the_tables(spark):
               for name, columns in quality.REQUIRED_COLUMNS.items()}
     missing = {tuple(r) for r in quality.required_columns(spark, tables).collect()}
     assert missing == {(name, "team_id") for name, columns in quality.REQUIRED_COLUMNS.items() if "team_id" in columns} != set()
+
+
+def test_csv_parts_are_bounded(spark, tmp_path, monkeypatch):
+    # A part is read by one task, so a partition of any size is written in several.
+    monkeypatch.setattr(files, "PART_ROWS", 10)
+    back = files.sink_csv(spark.range(95).coalesce(1), f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 10
+    assert sorted(row["id"] for row in back.collect()) == list(range(95))
