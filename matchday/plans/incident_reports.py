@@ -6,7 +6,7 @@ match before any join, so a match with very many of them is a few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import text
@@ -36,7 +36,9 @@ def fair_play_table(incidents: DataFrame, fact_match: DataFrame, dim_team: DataF
         F.count_if(F.col("event_type") == "RED_CARD").alias("red_cards"))
     cards = (per_match.join(matches.select("match_id", *key), "match_id").join(teams, [*key, "team_id"], "left_semi")
              .groupBy(*key, "team_id").agg(F.sum("yellow_cards").alias("yellow_cards"), F.sum("red_cards").alias("red_cards")))
-    table = (teams.join(cards.select(*key).distinct(), key, "left_semi").join(cards, [*key, "team_id"], "left")
+    # One pass over the cards: a group counts when any of its teams has a row of cards.
+    in_group = F.count("yellow_cards").over(Window.partitionBy(*key))
+    table = (teams.join(cards, [*key, "team_id"], "left").withColumn("_carded", in_group).where("_carded > 0").drop("_carded")
              .fillna(0, subset=["yellow_cards", "red_cards"]))
     return st.display_names(table, dim_team).select(
         *key, "team_id", "team_name", "yellow_cards", "red_cards",

@@ -52,21 +52,20 @@ def _bucket(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
 
-def latest_version_order() -> Column:
-    """Ascending key: latest received_at first, then each column smallest
-    first with nulls last."""
-    keys = [(-F.unix_micros(F.col("received_at"))).alias("k_received")]
-    keys += [text.nulls_last(F.col(c)).alias(f"k_{c}") for c in INCIDENT_COLUMNS
-             if c not in ("source_event_id", "received_at")]
-    return F.struct(*keys)
-
-
 def latest_versions(incidents: DataFrame) -> DataFrame:
-    """One row per source_event_id: its latest version."""
-    row = F.struct(*[F.col(c) for c in INCIDENT_COLUMNS if c != "source_event_id"])
-    best = (incidents.select("source_event_id", latest_version_order().alias("_order"), row.alias("_row"))
-            .groupBy("source_event_id").agg(F.min_by("_row", "_order").alias("_best")))
-    return best.select("source_event_id", *[F.col("_best")[c].alias(c) for c in INCIDENT_COLUMNS[1:]])
+    """One row per source_event_id: the version with the latest received_at.
+
+    Exact ties go by each column in turn, smallest first with nulls last. These
+    sort keys hold every column, so a row is carried once and read back from them.
+    """
+    keys = [(-F.unix_micros("received_at")).alias("received_at")]
+    for c in INCIDENT_COLUMNS:
+        if c not in ("source_event_id", "received_at"):
+            keys += [F.col(c).isNull().alias(f"no_{c}"), F.col(c)]
+    best = incidents.groupBy("source_event_id").agg(F.min(F.struct(*keys)).alias("_best"))
+    received = F.timestamp_micros(-F.col("_best.received_at"))
+    return best.select("source_event_id", *[(received if c == "received_at" else F.col("_best")[c]).alias(c)
+                                            for c in INCIDENT_COLUMNS[1:]])
 
 
 def _latest_matches(stored: DataFrame) -> DataFrame:

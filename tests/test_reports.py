@@ -62,6 +62,11 @@ def test_fair_play_counts_cards_of_the_groups_own_teams(matches, teams, incident
     assert got == {"AA": ("Alpha", 1, 0, -1), "BB": ("Beta", 0, 0, 0), "CC": ("CC", 0, 0, 0), "DD": ("DD", 0, 1, -4)}
 
 
+def test_fair_play_counts_cards_in_one_pass(matches, teams, incidents):
+    plan = incident_reports.fair_play_table(incidents.where("event_detail is null"), matches, teams)
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("isnull(event_detail") == 1
+
+
 def test_player_counts(spark, matches, incidents):
     players = spark.createDataFrame([("a1", "Ann", "AA")], "player_id string, player_name string, team_id string")
     rows = incident_reports.player_performance(incidents, matches, players).collect()
