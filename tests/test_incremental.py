@@ -99,6 +99,14 @@ def test_columns_of_a_match_compare_places_instead_of_payloads(spark, small):
     assert folds and all("_place" in line and "payload_json" not in line for line in folds)
 
 
+def test_fact_match_upsert_reads_its_sources_once(spark, small, scratch, monkeypatch):
+    logs, whole = [], events.event_log
+    monkeypatch.setattr(events, "event_log", lambda *args: logs.append(args) or whole(*args))
+    merged = refresh.fact_match_upsert(spark, small, "2018-01-01T00:00:00Z", str(scratch / "upsert_once"))
+    assert len(logs) == 1
+    assert rows(merged) == rows(canonical.fact_match(whole(RawInputs(spark, small))))
+
+
 def test_fact_match_upsert_equals_full_fold(spark, small, scratch):
     raw = RawInputs(spark, small)
     full = canonical.fact_match(events.event_log(raw))
