@@ -7,8 +7,8 @@ first words sums up its count, and texts are expanded once, not once for each
 length.
 
 Most windows occur once and belong to no frequent phrase. So a first pass counts
-pairs of neighbours by a hash, in a table of fixed size, and windows are padded
-from the first pair on that is surely too rare. Their shorter beginnings keep
+phrases of all lengths by a hash, in a table of fixed size, and windows are padded
+from where their beginning is surely too rare. Their shorter beginnings keep
 their counts. In a corpus of many billions of words the table fills up, and then
 more rare windows are counted than would be needed, with the same result.
 """
@@ -29,8 +29,8 @@ from matchday.scratch import written
 UNKNOWN = "und"
 #: Scores are fractions of this.
 SCALE = 1_000_000
-#: Pairs of words are counted in 2 ** PAIR_BITS places, and these in blocks of 2 ** BLOCK_BITS.
-PAIR_BITS, BLOCK_BITS = 27, 15
+#: Phrases are counted in 2 ** PLACE_BITS places, and these in blocks of 2 ** BLOCK_BITS, 16 at most.
+PLACE_BITS, BLOCK_BITS = 28, 16
 #: Bytes of text that a task counts at a time, about.
 PORTION = 6_000_000
 
@@ -65,15 +65,20 @@ class Tokens:
         """The word that stands so many steps behind each."""
         return np.concatenate((self.number[steps:], np.zeros(min(steps, len(self.number)), np.int64)))
 
-    def pairs(self) -> np.ndarray:
-        """The place in the table of pairs of each word and the next one, -1 where a piece ends."""
+    def places(self, longest: int) -> Iterator[np.ndarray]:
+        """For phrases of two words, three and so on up to ``longest``: the place in the table
+        of the one that starts at each word, -1 where the piece ends before it does."""
         def hashes(values: list) -> np.ndarray:
             return np.array([xxhash.xxh64_intdigest(v) for v in values], np.uint64)
 
-        own, after = hashes(self.words), self.ahead(1)
-        mixed = (own[self.number] * np.uint64(0x9E3779B97F4A7C15)) ^ own[after]
-        mixed = (mixed ^ hashes(self.languages.to_pylist())[self.language]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        return np.where((self.number > 0) & (after > 0), (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64), -1)
+        own, inside = hashes(self.words), self.number > 0
+        mixed = own[self.number] ^ hashes(self.languages.to_pylist())[self.language]
+        for steps in range(1, longest):
+            after = self.ahead(steps)
+            inside = inside & (after > 0)
+            mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ own[after]
+            place = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - PLACE_BITS)
+            yield np.where(inside, place.astype(np.int64), -1)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
@@ -90,56 +95,61 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place in the table of pairs: whether its pairs occur ``least`` times together."""
+def _slices(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Bytes, cut at ``ends`` (the first is 0), as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.astype(np.uint8))])
+
+
+def frequent_places(docs: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bit for each place in the table: whether its phrases occur ``least`` times together."""
     size = 1 << BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _portions(batches):
-            places, counts = np.unique(tokens.pairs(), return_counts=True)
-            places, counts = places[places >= 0], np.minimum(counts[places >= 0], least).astype("<u4")
+            places, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *tokens.places(longest)]), return_counts=True)
+            # Each place as often as it counts. Steps between them are small, so their high bytes take hardly any room.
+            places = np.repeat(places[places >= 0], np.minimum(counts[places >= 0], least))
             blocks, starts = np.unique(places >> BLOCK_BITS, return_index=True)
-            inner = (places & (size - 1)).astype("<u2")
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(blocks, pa.int32()),
-                "places": pa.array([part.tobytes() for part in np.split(inner, starts[1:])][:len(blocks)], pa.binary()),
-                "counts": pa.array([part.tobytes() for part in np.split(counts, starts[1:])][:len(blocks)], pa.binary())})
+            steps, ends = np.diff(places, prepend=0), np.append(starts, len(places))
+            steps[starts] = places[starts] & (size - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), _slices(steps & 255, ends), _slices(steps >> 8, ends)],
+                                             names=["block", "low", "high"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            for block, low, high in zip(*(column.to_pylist() for column in batch.columns)):
+                steps = np.frombuffer(low, np.uint8) + (np.frombuffer(high, np.uint8).astype(np.int64) << 8)
+                places, counts = np.unique(np.cumsum(steps), return_counts=True)
                 own = total.setdefault(block, np.zeros(size, np.uint32))
-                places = np.frombuffer(places, "<u2")
-                own[places] = np.minimum(own[places] + np.frombuffer(counts, "<u4"), least)
+                own[places] = np.minimum(own[places] + counts, least)
         bits = [np.packbits(own >= least).tobytes() for own in total.values()]
         yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()), "bits": pa.array(bits, pa.binary())})
 
-    parts = _texts(docs).mapInArrow(count, "block int, places binary, counts binary")
-    out = np.zeros((1 << PAIR_BITS - BLOCK_BITS, size // 8), np.uint8)
+    parts = _texts(docs).mapInArrow(count, "block int, low binary, high binary")
+    out = np.zeros((1 << PLACE_BITS - BLOCK_BITS, size // 8), np.uint8)
     for row in parts.repartition("block").mapInArrow(add, "block int, bits binary").toLocalIterator():
         out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
 
-def windows(docs: DataFrame, longest: int, pairs: np.ndarray) -> DataFrame:
+def windows(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
     """Every word of ``docs`` (text, lang) as ``w1`` with those that follow it in ``w2``, ``w3``...
 
     ``n`` counts equal windows of a portion of the texts. Words are empty from where
-    the piece of text has ended, or a pair has no bit in ``pairs``.
+    the piece of text has ended, or the phrase up to there has no bit in ``frequent``.
     """
-    shared, names = docs.sparkSession.sparkContext.broadcast(pairs), [f"w{k}" for k in range(1, longest + 1)]
+    shared, names = docs.sparkSession.sparkContext.broadcast(frequent), [f"w{k}" for k in range(1, longest + 1)]
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _portions(batches):
-            place = tokens.pairs()
-            follows = (place >= 0) & (shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 > 0)
-            start = np.flatnonzero(tokens.number)
+            start, places = np.flatnonzero(tokens.number), tokens.places(longest)
             key, columns = tokens.language[start], []
             open_ = np.ones(len(start), bool)
             for k in range(longest):
                 if k:
-                    open_ &= follows[np.minimum(start + k - 1, len(follows) - 1)]
+                    place = next(places)[start]
+                    open_ &= (place >= 0) & (shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 > 0)
                 columns.append(np.where(open_, tokens.ahead(k)[start], 0))
                 # The number of each different beginning, up to this word.
                 key = np.unique(key * len(tokens.words) + columns[-1], return_inverse=True)[1]
@@ -160,7 +170,7 @@ def counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     may be absent.
     """
     names = [f"w{k}" for k in range(1, longest + 1)]
-    found = windows(docs, longest, frequent_pairs(docs, least))
+    found = windows(docs, longest, frequent_places(docs, longest, least))
     top = written(found.groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
     shorter = top.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n")).where("lang is not null")
     every = shorter.withColumn(names[-1], F.lit(None).cast("string")).unionByName(top)

@@ -46,6 +46,14 @@ def test_collocations_match_a_plain_count(spark, monkeypatch):
     assert phrases.collocations(frame(spark, rows).where("false")).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted_as_windows(spark):
+    docs = frame(spark, [(0, "red fox. " * 10 + "fox den. " * 10 + "red fox den", "en"), (1, "old oak tree. " * 10, "en")],
+                 "doc_id bigint, text string, lang string")
+    found = {tuple(row) for row in phrases.windows(docs, 3, phrases.frequent_places(docs, 3, 10)).select("w1", "w2", "w3").collect()}
+    assert ("old", "oak", "tree") in found and ("red", "fox", "") in found
+    assert ("red", "fox", "den") not in found
+
+
 def test_counts_beyond_64_bits_are_exact(spark):
     big = 3_000_000_000_000
     frequent = spark.createDataFrame([("en", "a", 1, big + 1), ("en", "b", 1, big), ("en", "a b", 2, big - 1)],
