@@ -47,6 +47,16 @@ def test_parts_read_like_whole_documents(spark, monkeypatch):
     assert sum(row.parses for row in results[0][0]) == 3 and len(results[0][1]) == 10
 
 
+def test_documents_of_one_file_are_parsed_by_several_tasks(spark):
+    # Hashes in place of real content, as they don't compress.
+    noise = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda k: F.sha2(F.concat_ws("-", "id", k), 256)))
+    landed = spark.range(200, numPartitions=1).select(
+        F.format_string("landing/schedule/%d/teams.json", "id").alias("path"), F.lit(None).cast("timestamp").alias("modified_at"),
+        F.lit(1).alias("size"), F.concat(F.lit('["'), noise, F.lit('"]')).alias("content"))
+    rows = landing.parsed(landed).select(F.spark_partition_id().alias("task"), F.col("doc").isNotNull().alias("read")).collect()
+    assert len({row.task for row in rows}) > 1 and sum(row.read for row in rows) == 200
+
+
 def test_document_beyond_the_limit_of_one_value(spark, scratch):
     """140 MB of teams in one document: the first, the last and their number are right."""
     count = 14_000
