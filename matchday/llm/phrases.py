@@ -31,8 +31,8 @@ UNKNOWN = "und"
 SCALE = 1_000_000
 #: Phrases are counted in 2 ** PLACE_BITS places, and these in blocks of 2 ** BLOCK_BITS, 16 at most.
 PLACE_BITS, BLOCK_BITS = 28, 16
-#: Bytes of text that a task counts at a time, about.
-PORTION = 6_000_000
+#: Bytes of text that a task counts at a time, about. The arrays made of them take many times as much memory.
+PORTION = 2_000_000
 
 # A-Z become a-z, spaces and tabs a space, marks and line ends a byte that no text has.
 _BREAK = b"\xff"
@@ -116,12 +116,12 @@ def frequent_places(docs: DataFrame, longest: int, least: int) -> np.ndarray:
                                              names=["block", "low", "high"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+        total, kind = {}, np.min_scalar_type(least)
         for batch in batches:
             for block, low, high in zip(*(column.to_pylist() for column in batch.columns)):
                 steps = np.frombuffer(low, np.uint8) + (np.frombuffer(high, np.uint8).astype(np.int64) << 8)
                 places, counts = np.unique(np.cumsum(steps), return_counts=True)
-                own = total.setdefault(block, np.zeros(size, np.uint32))
+                own = total.setdefault(block, np.zeros(size, kind))
                 own[places] = np.minimum(own[places] + counts, least)
         bits = [np.packbits(own >= least).tobytes() for own in total.values()]
         yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()), "bits": pa.array(bits, pa.binary())})

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchday.llm import licenses, phrases, whitening
@@ -54,6 +55,12 @@ def test_rare_phrases_of_frequent_pairs_are_not_counted_as_windows(spark):
     assert ("red", "fox", "den") not in found
 
 
+def test_texts_are_counted_in_small_portions():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 1000, "text": ["some words " * 1000] * 1000})
+    sizes = [len(tokens.number) for tokens in phrases._portions(iter([batch]))]
+    assert sum(sizes) == 1000 * 2001 and max(sizes) < 400_000
+
+
 def test_counts_beyond_64_bits_are_exact(spark):
     big = 3_000_000_000_000
     frequent = spark.createDataFrame([("en", "a", 1, big + 1), ("en", "b", 1, big), ("en", "a b", 2, big - 1)],
