@@ -24,8 +24,9 @@ END_ID = 0
 # groups of this pattern.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?))?")
 
-# White space that runs on behind a space or before one is split in one go.
-_RUNS_ON = re.compile(r"\s |^ ").search
+# White space that runs on behind a space or before one is split in one go. The
+# pattern begins with the space, so that a search goes from space to space.
+_RUNS_ON = re.compile(r" (?<=\s )").search
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,7 +54,8 @@ class _Known(dict):
     """Word -> its ids as bytes, in two generations.
 
     Words that were not met since the last change of generation are forgotten
-    at the next one.
+    at the next one. Words with a line end in them hardly ever recur, so they
+    aren't kept.
     """
 
     def __init__(self, learn: Callable[[str], bytes]):
@@ -61,7 +63,8 @@ class _Known(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._before.get(word) or self._learn(word)
-        self[word] = ids
+        if "\n" not in word:
+            self[word] = ids
         return ids
 
     def age(self) -> None:
@@ -82,7 +85,7 @@ class WordEncoder:
     one piece: these tokens split a text before spaces do.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 750_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -145,7 +148,7 @@ class WordEncoder:
         if self._lower and _latin(text):
             text = text.lower()  # so that fewer words are different
         parts = text.split(" ")
-        if _RUNS_ON(text):
+        if not parts[0] or _RUNS_ON(text):
             joined = parts[:1]
             for part in parts[1:]:
                 if not joined[-1] or joined[-1][-1].isspace():

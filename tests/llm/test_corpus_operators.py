@@ -49,6 +49,17 @@ def test_words_are_encoded_as_in_the_whole_text(name):
         assert encoder.encode(joined).tolist() == plain.encode(joined, add_special_tokens=False).ids
 
 
+def test_words_of_a_large_vocabulary_are_learned_once(monkeypatch):
+    encoder, learned = WordEncoder(tokenizer_path("byte_bpe_50k.json")), []
+    monkeypatch.setattr(encoder._inner, "_learn", lambda word: learned.append(word) or b"")
+    texts = [" ".join(map(str, range(k, k + 1000))) for k in range(0, 300_000, 1000)]
+    for own in texts * 2:
+        encoder.encode(own)
+    assert len(learned) == len(set(learned))
+    encoder.encode("one line.\nAnother")
+    assert "line.\nAnother" in learned and "line.\nAnother" not in encoder._inner
+
+
 def test_packing_fills_sequences_without_gaps(docs, empty):
     path = tokenizer_path("word_bpe_49k.json")
     rows = packing.pack(docs, path, capacity=64).collect()
