@@ -25,3 +25,24 @@ def test_tasks_read_small_parts_of_a_table(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
         spark.conf.set(SETTING, before)
+
+
+def test_tasks_behind_a_shuffle_read_small_parts(spark, scratch):
+    settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.enabled": "true",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+    before = {name: spark.conf.get(name) for name in settings}
+
+    def tasks() -> int:
+        numbers = spark.range(4_000_000).select("id", F.rand(1).alias("x")).repartition("id")
+        return numbers.select("x", F.spark_partition_id().alias("task")).groupBy("task").agg(F.max("x")).count()
+
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert tasks() == 1
+        tables.RawInputs(spark, str(scratch))
+        assert tasks() >= 3
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
